@@ -1,0 +1,19 @@
+"""DataFrame -> DataFrame building blocks of the vote jobs.
+
+Some queries also carry an independent statement of their result as DuckDB
+SQL over the input tables (``<query>.sql`` beside this file); the tests run
+both and compare.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
+                  if p.name.endswith(".sql"))
+
+
+def reference_sql(name: str) -> str:
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
