@@ -179,3 +179,36 @@ def ingest(history: list[dict], feed: list[dict], files: list[str] | None = None
         ids = {r[0] for r in ready}
         current = [r for r in current if r[0] not in ids] + ready
     return current
+
+
+def archive_lines(folder: str) -> list[dict]:
+    import io
+    import tarfile
+    out = []
+    for r in table(folder, "dump_archives"):
+        with tarfile.open(fileobj=io.BytesIO(r["payload"]), mode="r:*") as tar:
+            for m in tar:
+                if m.isfile() and m.name.endswith(".jsonl"):
+                    text = tar.extractfile(m).read().decode("utf-8", errors="replace")
+                    for i, line in enumerate(text.split("\n"), start=1):
+                        out.append({"archive_name": r["archive_name"], "member_name": m.name,
+                                    "line_no": i, "line": line})
+    return out
+
+
+def archive_records(folder: str) -> list[dict]:
+    recs = []
+    for r in archive_lines(folder):
+        p = parse_line(r["line"])
+        if p == "blank":
+            continue
+        row = {k: r[k] for k in ("archive_name", "member_name", "line_no")}
+        row["is_malformed"] = p is None
+        row.update(p if p is not None else {c: None for c in SIX})
+        recs.append(row)
+    return recs
+
+
+def week_key(t):
+    _, iso_week, iso_day = t.isocalendar()
+    return (t.year, 0 if (t.month == 1 and t.day <= 7 and iso_day >= 4) else iso_week)
