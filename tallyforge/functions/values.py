@@ -23,8 +23,8 @@ from tallyforge.schema import VOTE_COLUMNS
 _ASCII_SPACE = "[ \\t\\n\\r\\f\\u000B]"
 BIGINT_PATTERN = r"^[+-]?[0-9]+$"
 TIMESTAMP_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?Z?$"
+    r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)?Z?$"
 )
 AMOUNT_PATTERN = r"^[+-]?[0-9]{1,15}(?:\.[0-9]{1,3})?$"
 
@@ -39,17 +39,11 @@ def parse_bigint(raw: Column) -> Column:
 
 
 def parse_timestamp(raw: Column) -> Column:
+    """The pattern fixes the accepted shapes; Spark's cast then checks the
+    calendar (no February 30, hour 24 or minute 60) and builds the value."""
     text = trim_ascii(raw)
-
-    def part(i: int, default: str) -> Column:
-        g = F.regexp_extract(text, TIMESTAMP_PATTERN, i)
-        return F.when(g == "", F.lit(default)).otherwise(g)
-
-    canonical = F.concat(
-        part(1, ""), F.lit(" "), part(2, "00"), F.lit(":"), part(3, "00"),
-        F.lit(":"), part(4, "00"), F.lit("."),
-        F.rpad(F.regexp_extract(text, TIMESTAMP_PATTERN, 5), 6, "0"))
-    return F.when(text.rlike(TIMESTAMP_PATTERN), canonical.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(TIMESTAMP_PATTERN),
+                  F.regexp_replace(text, "Z$", "").try_cast("timestamp_ntz"))
 
 
 def parse_amount(raw: Column, dtype: T.DecimalType = T.DecimalType(18, 3)) -> Column:

@@ -61,6 +61,7 @@ class FeedLoader:
         self.spark = warehouse.spark
         self.strict = strict
         self.hot_group_rows = hot_group_rows
+        self._next_run_id: int | None = None
 
     # ---- phase 1 ---------------------------------------------------------
     def stage(self, feed_lines: DataFrame, files: list[str]) -> None:
@@ -90,12 +91,13 @@ class FeedLoader:
 
     def record(self, file_name: str, started: dt.datetime, status: str,
                message: str | None) -> None:
-        log = self.wh.path("load_log")
-        next_id = 1
-        if path_exists(self.spark, log):
-            top = self.wh.read("load_log").agg(F.max("run_id")).first()[0]
-            next_id = (top or 0) + 1
-        row = [(next_id, file_name, started, dt.datetime.now(), status, message)]
+        if self._next_run_id is None:
+            self._next_run_id = 1
+            if path_exists(self.spark, self.wh.path("load_log")):
+                top = self.wh.read("load_log").agg(F.max("run_id")).first()[0]
+                self._next_run_id = (top or 0) + 1
+        row = [(self._next_run_id, file_name, started, dt.datetime.now(), status, message)]
+        self._next_run_id += 1
         self.wh.append("load_log", self.spark.createDataFrame(row, LOAD_LOG_SCHEMA))
 
     def succeeded_files(self) -> set[str]:

@@ -93,15 +93,16 @@ class Warehouse:
         return F.floor(F.col(id_col) / F.lit(self.range_width)).cast("bigint")
 
     def _laid_out(self, df: DataFrame) -> DataFrame:
-        """Rows with id_range, range-partitioned and sorted by (range, date, Id).
+        """Rows with id_range, grouped into write tasks by range and sorted by date.
 
-        Range partitioning splits a crowded key range over several tasks, so no
-        single range (or repeated key) lands in one task.
+        The rebalance hint lets adaptive execution split a crowded key range
+        (or a much repeated key) over several tasks and merge small ones, with
+        no sampling pass over the input.
         """
         if "DW_INSERT" not in df.columns:
             df = df.withColumn("DW_INSERT", F.lit(None).cast("timestamp_ntz"))
         df = df.select(*VOTES_TABLE_COLUMNS).withColumn("id_range", self.id_range())
-        return (df.repartitionByRange("id_range", "CreationDate", "Id")
+        return (df.hint("rebalance", "id_range")
                 .sortWithinPartitions("id_range", "CreationDate", "Id"))
 
     def create_votes(self, rows: DataFrame) -> None:
@@ -151,7 +152,8 @@ class Warehouse:
     # ---- batch layers ----------------------------------------------------
     def write_partitioned(self, table: str, df: DataFrame, by: str) -> None:
         """Replace the partitions of ``table`` present in ``df`` (one per batch)."""
-        (df.repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.hint("rebalance", by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(by).parquet(self.path(table)))
 
     def read(self, table: str) -> DataFrame:
