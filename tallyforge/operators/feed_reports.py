@@ -108,7 +108,8 @@ def load_reconciliation(feed_lines: DataFrame, parsed: DataFrame, audit: DataFra
         F.count(F.when(s == READY, 1)).alias("ready"))
     ready = ready_with_order(audit, files).select("Id", "file_name", "load_order")
     first_ready = ready.groupBy("Id").agg(F.min("load_order").alias("_first"))
-    stored = history.select("Id").distinct().withColumn("_in_history", F.lit(True))
+    stored = (history.select("Id").join(ready.select("Id").distinct(), "Id", "left_semi")
+              .distinct().withColumn("_in_history", F.lit(True)))
     judged = (ready.join(first_ready, "Id").join(stored, "Id", "left")
               .withColumn("_existed", F.coalesce("_in_history", F.lit(False))
                           | (F.col("_first") < F.col("load_order"))))
@@ -130,14 +131,30 @@ def net_effect(history: DataFrame, audit: DataFrame, files: DataFrame) -> DataFr
     return final
 
 
-def change_capture(history: DataFrame, final: DataFrame) -> DataFrame:
+def net_change(history: DataFrame, audit: DataFrame, files: DataFrame
+               ) -> tuple[DataFrame, DataFrame]:
+    """(stored rows that loading replaces, ready rows that survive).
+
+    Only Ids with a ready row can change, so every "what changes" report is
+    computed from these two sides instead of the whole table before and after.
+    The replaced side is a semi join of the table with the ready Ids, which
+    adaptive execution broadcasts when the ready Ids are small.
+    """
+    ready = ready_with_order(audit, files)
+    _, winners = apply_batches(history.select(*COLUMN_NAMES), ready)
+    replaced = history.select(*COLUMN_NAMES).join(ready.select("Id").distinct(), "Id", "left_semi")
+    return replaced, winners.select(*COLUMN_NAMES)
+
+
+def change_capture(replaced: DataFrame, winners: DataFrame) -> DataFrame:
     """Per Id whose bag of rows differs: insert/update and row counts.
 
     Bags are compared with signed counts per distinct whole row (nulls equal
-    to nulls): +1 for each stored row before, -1 for each after.
+    to nulls): +1 for each stored row before, -1 for each after. Ids without
+    a ready row keep their rows and are not looked at.
     """
-    before = history.select(*COLUMN_NAMES).withColumn("_side", F.lit(1))
-    after = final.select(*COLUMN_NAMES).withColumn("_side", F.lit(-1))
+    before = replaced.select(*COLUMN_NAMES).withColumn("_side", F.lit(1))
+    after = winners.select(*COLUMN_NAMES).withColumn("_side", F.lit(-1))
     per_row = (before.unionByName(after).groupBy(*COLUMN_NAMES)
                .agg(F.sum("_side").alias("_diff"),
                     F.count(F.when(F.col("_side") == 1, 1)).alias("_b"),
@@ -152,15 +169,23 @@ def change_capture(history: DataFrame, final: DataFrame) -> DataFrame:
                     "rows_before", "rows_after"))
 
 
-def weeks_changed(history: DataFrame, final: DataFrame) -> DataFrame:
-    """Weeks whose vote count differs before and after loading (missing = 0)."""
-    b = weekly_counts(history).withColumn("_a", F.lit(0)).withColumnRenamed("VoteCount", "_b")
-    a = weekly_counts(final).withColumn("_b", F.lit(0)).withColumnRenamed("VoteCount", "_a")
-    both = (b.unionByName(a).groupBy("Year", "WeekNumber")
+def weeks_changed(history: DataFrame, replaced: DataFrame, winners: DataFrame) -> DataFrame:
+    """Weeks whose vote count differs before and after loading (missing = 0).
+
+    count_after = count_before - replaced rows + surviving ready rows, per week.
+    """
+    before = weekly_counts(history).select("Year", "WeekNumber",
+                                           F.col("VoteCount").alias("_b"), F.lit(0).alias("_d"))
+    minus = weekly_counts(replaced).select("Year", "WeekNumber", F.lit(0).alias("_b"),
+                                           (-F.col("VoteCount")).alias("_d"))
+    plus = weekly_counts(winners).select("Year", "WeekNumber", F.lit(0).alias("_b"),
+                                         F.col("VoteCount").alias("_d"))
+    both = (before.unionByName(minus).unionByName(plus).groupBy("Year", "WeekNumber")
             .agg(F.sum("_b").cast("bigint").alias("count_before"),
-                 F.sum("_a").cast("bigint").alias("count_after")))
-    return (both.where(F.col("count_before") != F.col("count_after"))
-            .withColumn("delta", F.col("count_after") - F.col("count_before")))
+                 F.sum("_d").cast("bigint").alias("delta")))
+    return (both.where(F.col("delta") != 0)
+            .select("Year", "WeekNumber", "count_before",
+                    (F.col("count_before") + F.col("delta")).alias("count_after"), "delta"))
 
 
 def file_manifest(feed_lines: DataFrame, load_runs: DataFrame, files: DataFrame) -> DataFrame:

@@ -191,9 +191,14 @@ def typed_feed_values(spark, tables_dir):
     return typed_values_of(scan_feed(_feed(spark, tables_dir)), ["file_name", "line_no"])
 
 
-def _audit_of_feed(spark, tables_dir, strict: bool = False) -> DataFrame:
+def _audit_of_feed(spark, tables_dir, strict: bool = False,
+                   reuse: bool = False) -> DataFrame:
+    """Audit rows of every landed file; ``reuse`` checkpoints them (in the
+    shared checkpoint folder) for reports that read them more than once, so
+    the parse and the rank run once."""
     parsed = scan_feed(_feed(spark, tables_dir))
-    return audit_batch(parsed, ["file_name"], ["line_no"], strict=strict)
+    audited = audit_batch(parsed, ["file_name"], ["line_no"], strict=strict)
+    return audited.checkpoint() if reuse else audited
 
 
 def staging_audit(spark, tables_dir):
@@ -319,24 +324,30 @@ def resume_interrupted_load(spark, tables_dir):
 def _net(spark, tables_dir):
     feed = _feed(spark, tables_dir)
     history = _votes(spark, tables_dir)
-    audit = _audit_of_feed(spark, tables_dir)
+    audit = _audit_of_feed(spark, tables_dir, reuse=True)
     files = load_order_frame(feed)
     return feed, history, audit, files
 
 
 def layer_counts(spark, tables_dir):
-    """Rows of the raw, audit and typed layers after loading every file."""
+    """Rows of the raw, audit and typed layers after loading every file.
+
+    typed = stored rows - rows replaced + surviving ready rows, so the loaded
+    table is counted without being built.
+    """
     feed, history, audit, files = _net(spark, tables_dir)
-    parsed = scan_feed(feed)
-    typed = feed_reports.net_effect(history, audit, files)
-    parts = [parsed.agg(F.count(F.lit(1))).select(F.lit("raw").alias("layer"),
-                                                   F.col("count(1)").alias("row_count")),
-             audit.agg(F.count(F.lit(1))).select(F.lit("audit").alias("layer"),
-                                                  F.col("count(1)").alias("row_count")),
-             typed.agg(F.count(F.lit(1))).select(F.lit("typed").alias("layer"),
-                                                  F.col("count(1)").alias("row_count"))]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select("layer", F.col("row_count").cast("bigint"))
+    replaced, winners = feed_reports.net_change(history, audit, files)
+
+    def count_of(layer: str, df: DataFrame, sign: int = 1) -> DataFrame:
+        return df.agg((F.count(F.lit(1)) * sign).alias("row_count")).withColumn(
+            "layer", F.lit(layer))
+
+    parts = (count_of("raw", scan_feed(feed))
+             .unionByName(count_of("audit", audit))
+             .unionByName(count_of("typed", history))
+             .unionByName(count_of("typed", replaced, -1))
+             .unionByName(count_of("typed", winners)))
+    return parts.groupBy("layer").agg(F.sum("row_count").cast("bigint").alias("row_count"))
 
 
 def load_reconciliation(spark, tables_dir):
@@ -346,12 +357,12 @@ def load_reconciliation(spark, tables_dir):
 
 def feed_change_capture(spark, tables_dir):
     feed, history, audit, files = _net(spark, tables_dir)
-    return feed_reports.change_capture(history, feed_reports.net_effect(history, audit, files))
+    return feed_reports.change_capture(*feed_reports.net_change(history, audit, files))
 
 
 def weeks_changed_by_feed(spark, tables_dir):
     feed, history, audit, files = _net(spark, tables_dir)
-    return feed_reports.weeks_changed(history, feed_reports.net_effect(history, audit, files))
+    return feed_reports.weeks_changed(history, *feed_reports.net_change(history, audit, files))
 
 
 def rows_replaced_by_feed(spark, tables_dir):

@@ -24,7 +24,8 @@ def archive_lines(archives: DataFrame, batch_rows: int = 50_000) -> DataFrame:
     """Unpack every archive on the executors: one row per member line.
 
     The unpacking function is a closure, so it travels to the Python workers
-    by value and needs no installed copy of this package there.
+    by value and needs no installed copy of this package there. Each archive
+    must fit in one task's memory.
     """
 
     def member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -56,7 +57,11 @@ def archive_lines(archives: DataFrame, batch_rows: int = 50_000) -> DataFrame:
         if out["line"]:
             yield flush()
 
-    return archives.select("archive_name", "payload").mapInPandas(member_lines, MEMBER_LINES_SCHEMA)
+    # Arrow batches are capped by rows, not bytes: rebalancing first lets adaptive
+    # execution size tasks by payload bytes, so one task never gathers many
+    # large archives.
+    return (archives.select("archive_name", "payload").hint("rebalance")
+            .mapInPandas(member_lines, MEMBER_LINES_SCHEMA))
 
 
 def scan_archives(archives: DataFrame) -> DataFrame:
