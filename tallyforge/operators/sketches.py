@@ -71,6 +71,12 @@ def heavy_hitter_posts(votes: DataFrame, share: float = 0.01, support: float = 0
 def vote_sample(votes: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``fraction``.
 
-    Repeatable for the same seed over the same stored files.
+    ``votes`` must be a Parquet scan. A row's draw is a hash of its stored
+    position (file name and row index within the file) and the seed, so the
+    same seed on the same stored files keeps the same rows however the scan is
+    split into tasks, and exact copies are drawn independently.
     """
-    return votes.sample(withReplacement=False, fraction=fraction, seed=seed)
+    position = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"),
+                          F.lit(int(seed)))
+    uniform = (position.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53)))
+    return votes.where(uniform < F.lit(float(fraction))).select(*votes.columns)

@@ -416,7 +416,10 @@ def outlier_weeks_view(spark, tables_dir):
     """Define the stored outlier_weeks view over the votes table and read it."""
     wh = new_warehouse(spark, tables_dir, "view")
     define_outlier_view(wh)
-    return spark.table(f"`{wh.database}`.`outlier_weeks`")
+    view = spark.table(f"`{wh.database}`.`outlier_weeks`")
+    # The weekly report is bounded by the calendar, so printing it is cheap.
+    view.show(n=max(1, view.count()), truncate=False)
+    return view
 
 
 def define_outlier_view(wh: Warehouse) -> None:

@@ -92,25 +92,28 @@ class Warehouse:
     def id_range(self, id_col: str = "Id") -> F.Column:
         return F.floor(F.col(id_col) / F.lit(self.range_width)).cast("bigint")
 
-    def _laid_out(self, df: DataFrame) -> DataFrame:
+    def _laid_out(self, df: DataFrame, full: bool = False) -> DataFrame:
         """Rows with id_range, grouped into write tasks by range and sorted by date.
 
-        The rebalance hint lets adaptive execution split a crowded key range
-        (or a much repeated key) over several tasks and merge small ones, with
-        no sampling pass over the input.
+        A full write range-partitions on (id_range, CreationDate, Id): a crowded
+        range is split over consecutive tasks, so its files read in name order
+        are sorted. An incremental write uses the rebalance hint instead: no
+        sampling pass, and adaptive execution still splits a crowded range;
+        each file is sorted by date.
         """
         if "DW_INSERT" not in df.columns:
             df = df.withColumn("DW_INSERT", F.lit(None).cast("timestamp_ntz"))
         df = df.select(*VOTES_TABLE_COLUMNS).withColumn("id_range", self.id_range())
-        return (df.hint("rebalance", "id_range")
-                .sortWithinPartitions("id_range", "CreationDate", "Id"))
+        grouped = (df.repartitionByRange("id_range", "CreationDate", "Id") if full
+                   else df.hint("rebalance", "id_range"))
+        return grouped.sortWithinPartitions("id_range", "CreationDate", "Id")
 
     def create_votes(self, rows: DataFrame) -> None:
         """Create the votes table from ``rows`` when it does not exist yet."""
         self.ensure_namespace()
         if self.has_votes():
             return
-        self._laid_out(rows).write.mode("errorifexists").partitionBy("id_range") \
+        self._laid_out(rows, full=True).write.mode("errorifexists").partitionBy("id_range") \
             .parquet(self.votes_path)
 
     def votes_with_range(self) -> DataFrame:
