@@ -52,6 +52,11 @@ def calendar_year(ts: Column) -> Column:
     return F.year(ts).cast("bigint")
 
 
+def iso_year(ts: Column) -> Column:
+    """The ISO-8601 week-numbering year (2024-12-30 belongs to 2025)."""
+    return F.extract(F.lit("YEAROFWEEK"), ts).cast("bigint")
+
+
 def monday_start(ts: Column) -> Column:
     """Monday 00:00 of the week holding ``ts``, as timestamp_ntz."""
     return F.date_trunc("week", ts).cast("timestamp_ntz")

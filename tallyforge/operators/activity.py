@@ -142,32 +142,58 @@ def hot_post_weekly_share(votes: DataFrame) -> DataFrame:
                     (F.col("_top.n") / F.col("VoteCount")).alias("top_share")))
 
 
+def _repeated_ids(votes: DataFrame) -> DataFrame:
+    """Ids with more than one row and their row count.
+
+    Counting rows per Id shuffles one narrow pre-aggregated row per (task, Id),
+    not whole rows.
+    """
+    return (votes.groupBy("Id").agg(F.count(F.lit(1)).alias("n_rows"))
+            .where(F.col("n_rows") > 1))
+
+
+def _versions_of(votes: DataFrame, ids: DataFrame) -> DataFrame:
+    """Distinct whole rows (nulls equal to nulls) of the given Ids, with counts."""
+    subset = votes.join(ids.select("Id"), "Id", "left_semi")
+    return subset.groupBy(*votes.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def duplicate_ids(votes: DataFrame) -> DataFrame:
     """Ids stored more than once, with row and distinct-version counts.
 
-    Whole rows are grouped first (nulls equal to nulls), so each Id's
-    versions arrive pre-counted.
+    Only the repeated Ids' rows are grouped into versions.
     """
-    versions = votes.groupBy(*votes.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = _repeated_ids(votes)
+    versions = _versions_of(votes, repeated)
     return (versions.groupBy("Id")
             .agg(F.sum("_n").cast("bigint").alias("n_rows"),
                  F.count(F.lit(1)).cast("bigint").alias("n_versions"),
                  F.min("CreationDate").alias("first_date"),
-                 F.max("CreationDate").alias("last_date"))
-            .where(F.col("n_rows") > 1))
+                 F.max("CreationDate").alias("last_date")))
 
 
 def key_uniqueness(votes: DataFrame) -> DataFrame:
-    versions = votes.groupBy(*votes.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = versions.groupBy("Id").agg(F.sum("_n").alias("_rows"),
-                                        F.count(F.lit(1)).alias("_versions"))
-    return per_id.agg(
+    """Rows, distinct Ids, repeated Ids and exact copies in one row.
+
+    exact_copies = rows - distinct whole rows; an Id with one row adds
+    nothing, so versions are counted for the repeated Ids only.
+    """
+    per_id = votes.groupBy("Id").agg(F.count(F.lit(1)).alias("_rows"))
+    zero = F.lit(0).cast("bigint")
+    ids = per_id.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_ids"),
         F.count(F.when(F.col("_rows") > 1, F.lit(1))).cast("bigint").alias("repeated_ids"),
-        (F.coalesce(F.sum("_rows"), F.lit(0)) - F.coalesce(F.sum("_versions"), F.lit(0)))
-        .cast("bigint").alias("exact_copies"),
-    ).withColumn("is_unique", F.col("distinct_ids") == F.col("total_rows"))
+        zero.alias("exact_copies"))
+    versions = _versions_of(votes, per_id.where(F.col("_rows") > 1))
+    copies = versions.agg(
+        zero.alias("total_rows"), zero.alias("distinct_ids"), zero.alias("repeated_ids"),
+        (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("exact_copies"))
+    # Two single-row aggregates folded into one row.
+    both = ids.unionByName(copies).agg(*[F.sum(c).cast("bigint").alias(c) for c in
+                                         ["total_rows", "distinct_ids", "repeated_ids",
+                                          "exact_copies"]])
+    return both.withColumn("is_unique", F.col("distinct_ids") == F.col("total_rows"))
 
 
 def newest_per_id(votes: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.functions.weeks import calendar_year, week_number
+from tallyforge.functions.weeks import calendar_year, iso_year, week_number
 
 LOW = 0.8
 HIGH = 1.2
@@ -24,9 +24,14 @@ HIGH = 1.2
 
 def weekly_counts(votes: DataFrame, rule: str = "outlier", by: list[str] | None = None,
                   date_col: str = "CreationDate") -> DataFrame:
-    """(by..., Year, WeekNumber, VoteCount) for every week that has votes."""
+    """(by..., Year, WeekNumber, VoteCount) for every week that has votes.
+
+    Year is the calendar year, except under the ``iso`` rule, where it is the
+    ISO week-numbering year so that each ISO week is one group.
+    """
     ts = F.col(date_col)
-    return (votes.select(*(by or []), calendar_year(ts).alias("Year"),
+    year = iso_year(ts) if rule == "iso" else calendar_year(ts)
+    return (votes.select(*(by or []), year.alias("Year"),
                          week_number(ts, rule).alias("WeekNumber"))
             .groupBy(*(by or []), "Year", "WeekNumber")
             .agg(F.count(F.lit(1)).alias("VoteCount")))

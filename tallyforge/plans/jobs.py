@@ -9,7 +9,7 @@ vote_history, so runs never interfere with each other or with the inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.operators import activity, feed_reports, models, outliers, sketches
@@ -24,7 +24,7 @@ from tallyforge.plans.warehouse import Warehouse
 from tallyforge.schema import COLUMN_NAMES
 from tallyforge.session import fresh_path
 from tallyforge.sources.archives import scan_archives
-from tallyforge.sources.jsonl import scan_feed
+from tallyforge.sources.jsonl import is_blank, scan_feed
 from tallyforge.sources.tables import VOTE_TABLES, read_table
 
 
@@ -65,6 +65,11 @@ def outlier_weeks_monday_rule(spark, tables_dir):
     return outliers.outlier_weeks(_votes(spark, tables_dir), rule="monday")
 
 
+def outlier_weeks_iso_year(spark, tables_dir):
+    """Outlier weeks over ISO-8601 (week-year, week) pairs: no split or borrowed weeks."""
+    return outliers.outlier_weeks(_votes(spark, tables_dir), rule="iso")
+
+
 def outlier_weeks_by_vote_type(spark, tables_dir):
     """Outlier weeks of each vote type against that type's own mean."""
     return outliers.outlier_weeks_by_type(_votes(spark, tables_dir))
@@ -211,11 +216,24 @@ def staging_audit(spark, tables_dir):
 
 
 def staging_preview(spark, tables_dir, n: int = 50):
-    """The first ``n`` audit rows in landing, file and line order."""
-    audit = audit_view(_audit_of_feed(spark, tables_dir), ["file_name", "line_no"])
-    files = load_order_frame(_feed(spark, tables_dir)).select("file_name", "landed_at")
-    return (audit.join(files, "file_name").orderBy("landed_at", "file_name", "line_no")
-            .limit(n).drop("landed_at"))
+    """The first ``n`` audit rows in landing, file and line order.
+
+    Only the first landed files that together hold ``n`` records are
+    audited; ranking is per file, so later files cannot change these rows.
+    """
+    feed = _feed(spark, tables_dir)
+    files = load_order_frame(feed)
+    records = (feed.where(~is_blank(F.col("line"))).groupBy("file_name")
+               .agg(F.count(F.lit(1)).alias("records")))
+    sized = (files.join(records, "file_name", "left").fillna(0, ["records"])
+             .withColumn("_before", F.sum("records").over(
+                 Window.orderBy("load_order").rowsBetween(Window.unboundedPreceding, -1))))
+    # One row per landed file: the window above runs over file metadata only.
+    needed = sized.where(F.coalesce(F.col("_before"), F.lit(0)) < n).select("file_name")
+    parsed = scan_feed(feed.join(needed, "file_name", "left_semi"))
+    audit = audit_view(audit_batch(parsed, ["file_name"], ["line_no"]), ["file_name", "line_no"])
+    return (audit.join(files.select("file_name", "landed_at"), "file_name")
+            .orderBy("landed_at", "file_name", "line_no").limit(n).drop("landed_at"))
 
 
 def row_verdict_job(spark, tables_dir):
