@@ -49,7 +49,8 @@ def _reasons(rn: Column) -> Column:
 
 
 def audit_batch(parsed: DataFrame, group_cols: list[str], tiebreak: list[str],
-                strict: bool = False, hot_group_rows: int | None = None) -> DataFrame:
+                strict: bool = False, hot_group_rows: int | None = None,
+                total_rows: int | None = None) -> DataFrame:
     """Audit rows for a parsed batch.
 
     ``group_cols`` are the batch columns that scope ranking (e.g. the file),
@@ -62,7 +63,7 @@ def audit_batch(parsed: DataFrame, group_cols: list[str], tiebreak: list[str],
     if not strict:
         ranked = row_number_in_groups(
             t, group_cols + ["Id"], [F.col("CreationDate").desc_nulls_last(), *ties],
-            hot_group_rows=hot_group_rows)
+            hot_group_rows=hot_group_rows, total_rows=total_rows)
         ok = _all_ok()
         status = (F.when(~ok, F.lit(FAILED))
                   .when(F.col("rn") > 1, F.lit(DUPLICATE))
@@ -75,7 +76,7 @@ def audit_batch(parsed: DataFrame, group_cols: list[str], tiebreak: list[str],
     ranked = row_number_in_groups(
         valid, group_cols + [TYPED_PREFIX + "Id"],
         [F.col(TYPED_PREFIX + "CreationDate").desc_nulls_last(), *ties],
-        hot_group_rows=hot_group_rows)
+        hot_group_rows=hot_group_rows, total_rows=total_rows)
     ranked = ranked.withColumns({
         "staging_status": F.when(F.col("rn") > 1, F.lit(DUPLICATE)).otherwise(F.lit(READY)),
         "error_description": _reasons(F.col("rn"))})
@@ -86,9 +87,9 @@ def audit_batch(parsed: DataFrame, group_cols: list[str], tiebreak: list[str],
     return ranked.unionByName(failed)
 
 
-def audit_view(audited: DataFrame, keys: list[str]) -> DataFrame:
+def audit_view(audited: DataFrame, keys: list[str], extra: list[str] | None = None) -> DataFrame:
     """The stored audit columns: keys, six raw strings, rn, status, reasons."""
-    return audited.select(*keys, *AUDIT_COLUMNS)
+    return audited.select(*keys, *AUDIT_COLUMNS, *(extra or []))
 
 
 def ready_rows(audited: DataFrame, extra: list[str] | None = None) -> DataFrame:

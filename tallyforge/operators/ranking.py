@@ -25,6 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyforge.session import shared_dir
+
 HOT_GROUP_ROWS_CONF = "tallyforge.rank.hotGroupRows"
 ROWS_PER_TASK_CONF = "tallyforge.rank.rowsPerTask"
 DEFAULT_HOT_GROUP_ROWS = 2_000_000
@@ -43,10 +45,17 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
 
 
 def row_number_in_groups(df: DataFrame, keys: list[str], order: list[Column],
-                         out: str = "rn", hot_group_rows: int | None = None) -> DataFrame:
-    """Add ``out`` = row_number() over (partition by keys order by order)."""
+                         out: str = "rn", hot_group_rows: int | None = None,
+                         total_rows: int | None = None) -> DataFrame:
+    """Add ``out`` = row_number() over (partition by keys order by order).
+
+    ``total_rows``, when known, skips the group-size pass for inputs too
+    small to hold a hot group.
+    """
     hot_limit = hot_group_rows or _conf_int(df, HOT_GROUP_ROWS_CONF, DEFAULT_HOT_GROUP_ROWS)
     window = Window.partitionBy(*keys).orderBy(*order)
+    if total_rows is not None and total_rows <= hot_limit:
+        return df.withColumn(out, F.row_number().over(window).cast("bigint"))
 
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_rows"))
     hot = sizes.where(F.col("_group_rows") > hot_limit)
@@ -62,6 +71,7 @@ def row_number_in_groups(df: DataFrame, keys: list[str], order: list[Column],
     cold = cold.withColumn(out, F.row_number().over(window).cast("bigint"))
 
     hot_rows = df.join(hot_keys, _null_safe_on(df, hot_keys, keys), "left_semi")
+    shared_dir(df.sparkSession)  # checkpoints go to the shared folder
     per_task = _conf_int(df, ROWS_PER_TASK_CONF, DEFAULT_ROWS_PER_TASK)
     n_tasks = max(2, math.ceil(summary["rows"] / per_task))
     sliced = (hot_rows.repartitionByRange(n_tasks, *[F.col(k) for k in keys], *order)

@@ -65,14 +65,19 @@ class FeedLoader:
 
     # ---- phase 1 ---------------------------------------------------------
     def stage(self, feed_lines: DataFrame, files: list[str]) -> None:
-        """Write the raw and audit partitions of ``files``."""
+        """Parse, rank and check ``files`` and store one audit partition per file.
+
+        The audit rows keep the six raw strings and the malformed flag, so the
+        raw layer is a view over them and the batch is parsed and written once.
+        The batch's line count (a narrow scan) bounds every group, so a batch
+        too small to hold a hot group skips the group-size pass.
+        """
         batch = feed_lines.where(F.col("file_name").isin(files))
-        self.wh.write_partitioned("staging_votes_load", scan_feed(batch), "file_name")
-        raw = self.wh.read("staging_votes_load").where(F.col("file_name").isin(files))
-        audited = audit_batch(raw, ["file_name"], ["line_no"], strict=self.strict,
-                              hot_group_rows=self.hot_group_rows)
-        self.wh.write_partitioned("staging_votes", audit_view(audited, ["file_name", "line_no"]),
-                                  "file_name")
+        lines = batch.select("file_name").count()
+        audited = audit_batch(scan_feed(batch), ["file_name"], ["line_no"], strict=self.strict,
+                              hot_group_rows=self.hot_group_rows, total_rows=lines)
+        stored = audit_view(audited, ["file_name", "line_no"], extra=["is_malformed"])
+        self.wh.write_partitioned("staging_votes", stored, "file_name")
 
     def audit_of(self, file_name: str) -> DataFrame:
         return self.wh.read("staging_votes").where(F.col("file_name") == F.lit(file_name))

@@ -22,7 +22,7 @@ from tallyforge.plans.ingest import (FeedLoader, landed_files, load_order_frame,
 from tallyforge.plans.views import outlier_weeks_view_sql
 from tallyforge.plans.warehouse import Warehouse
 from tallyforge.schema import COLUMN_NAMES
-from tallyforge.session import fresh_path
+from tallyforge.session import fresh_path, shared_dir
 from tallyforge.sources.archives import scan_archives
 from tallyforge.sources.jsonl import is_blank, scan_feed
 from tallyforge.sources.tables import VOTE_TABLES, read_table
@@ -203,7 +203,10 @@ def _audit_of_feed(spark, tables_dir, strict: bool = False,
     the parse and the rank run once."""
     parsed = scan_feed(_feed(spark, tables_dir))
     audited = audit_batch(parsed, ["file_name"], ["line_no"], strict=strict)
-    return audited.checkpoint() if reuse else audited
+    if not reuse:
+        return audited
+    shared_dir(spark)  # checkpoints go to the shared folder
+    return audited.checkpoint()
 
 
 def staging_audit(spark, tables_dir):

@@ -6,10 +6,10 @@ Tables (folders under ``root``):
   sorted by date within each range, so a key lookup or an upsert reads and
   rewrites only the ranges it touches (dynamic partition overwrite).
   ``DW_INSERT`` stamps the landing time of the file that last wrote a row.
-* ``staging_votes_load``: the raw layer, six strings per parsed line.
-* ``staging_votes``: the audit layer, one row per parsed line with rank,
-  status and reasons. Both layers are partitioned by batch (file) so that a
-  reload of one file replaces only its own partition.
+* ``staging_votes``: the audit layer, one row per parsed line: the six raw
+  strings, the malformed flag, rank, status and reasons, partitioned by batch
+  (file) so that a reload of one file replaces only its own partition. The
+  raw layer ``staging_votes_load`` is a view of its raw columns.
 * ``load_log``: one row per load attempt (append only).
 * ``malformed_lines``: quarantined lines that are not one JSON object.
 
@@ -81,9 +81,13 @@ class Warehouse:
         if self.has_votes():
             cols = ", ".join(f"`{c}`" for c in VOTES_TABLE_COLUMNS)
             self.define_view("votes", f"SELECT {cols} FROM parquet.`{self.votes_path}`")
-        for table in ("staging_votes_load", "staging_votes", "load_log", "malformed_lines"):
+        for table in ("staging_votes", "load_log", "malformed_lines"):
             if path_exists(self.spark, self.path(table)):
                 self.define_view(table, f"SELECT * FROM parquet.`{self.path(table)}`")
+        if path_exists(self.spark, self.path("staging_votes")):
+            raw = ", ".join(["file_name", "line_no", *COLUMN_NAMES, "is_malformed"])
+            self.define_view("staging_votes_load",
+                             f"SELECT {raw} FROM parquet.`{self.path('staging_votes')}`")
 
     # ---- votes table -----------------------------------------------------
     def has_votes(self) -> bool:
