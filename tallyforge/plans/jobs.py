@@ -287,9 +287,9 @@ def ingest_feed_file(spark, tables_dir, file_name: str | None = None):
     """Load one landed file (default: the first in landing order) over vote_history."""
     feed = _feed(spark, tables_dir)
     files = landed_files(feed)
-    target = require_landed(feed, file_name) if file_name else files[0]
+    target = require_landed(feed, file_name) if file_name else files[:1]
     wh = new_warehouse(spark, tables_dir, "ingest-file")
-    FeedLoader(wh).load(feed, [target])
+    FeedLoader(wh).load(feed, [target] if file_name else target)
     return wh.votes()
 
 
@@ -437,14 +437,16 @@ def outlier_weeks_view(spark, tables_dir):
     """Define the stored outlier_weeks view over the votes table and read it."""
     wh = new_warehouse(spark, tables_dir, "view")
     define_outlier_view(wh)
-    view = spark.table(f"`{wh.database}`.`outlier_weeks`")
+    view = spark.table(wh.table_name("outlier_weeks"))
     # The weekly report is bounded by the calendar, so printing it is cheap.
     view.show(n=max(1, view.count()), truncate=False)
     return view
 
 
 def define_outlier_view(wh: Warehouse) -> None:
-    wh.define_view("outlier_weeks", outlier_weeks_view_sql(f"parquet.`{wh.votes_path}`"))
+    """Stored view over the warehouse's votes table, recomputed on every read."""
+    wh.register_tables()
+    wh.define_view("outlier_weeks", outlier_weeks_view_sql(wh.table_name("votes")))
 
 
 DEFAULT_ADHOC_SQL = ("SELECT o.Year, o.WeekNumber, o.VoteCount, count(a.Id) AS feed_rows "
@@ -459,7 +461,6 @@ def adhoc_sql(spark, tables_dir, sql: str = DEFAULT_ADHOC_SQL):
     feed = _feed(spark, tables_dir)
     wh = new_warehouse(spark, tables_dir, "adhoc")
     FeedLoader(wh).stage(feed, [f.file_name for f in landed_files(feed)])
-    wh.register_tables()
     define_outlier_view(wh)
     return spark.sql(sql)
 

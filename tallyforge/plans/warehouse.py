@@ -13,9 +13,9 @@ Tables (folders under ``root``):
 * ``load_log``: one row per load attempt (append only).
 * ``malformed_lines``: quarantined lines that are not one JSON object.
 
-The namespace holds views over these folders and the ``outlier_weeks`` view.
-View definitions are stored in the root too, so :meth:`Warehouse.open` in a
-new process registers them again.
+The namespace holds a table over each folder (declared with its schema) and
+the stored views, such as ``outlier_weeks``. View definitions are stored in
+the root too, so :meth:`Warehouse.open` in a new process registers them again.
 """
 
 from __future__ import annotations
@@ -31,6 +31,20 @@ from tallyforge.session import path_exists
 VOTES_TABLE_COLUMNS = COLUMN_NAMES + ["DW_INSERT"]
 LOAD_LOG_SCHEMA = ("run_id bigint, file_name string, started_at timestamp_ntz, "
                    "ended_at timestamp_ntz, status string, message string")
+_RAW = ", ".join(f"{c} string" for c in COLUMN_NAMES)
+_AUDIT_COLS = f"line_no bigint, {_RAW}, rn bigint, staging_status string, error_description string"
+# Declared schemas of the stored tables (partition columns last), so a table
+# that a batch left without data files still reads as empty.
+TABLE_SCHEMAS = {
+    "votes": ("Id bigint, PostId bigint, VoteTypeId bigint, CreationDate timestamp_ntz, "
+              "UserId bigint, BountyAmount decimal(18,3), DW_INSERT timestamp_ntz, id_range bigint"),
+    "staging_votes": f"{_AUDIT_COLS}, is_malformed boolean, file_name string",
+    "malformed_lines": "line_no bigint, landed_at timestamp_ntz, line string, file_name string",
+    "archive_lines_load": (f"member_name string, line_no bigint, {_RAW}, is_malformed boolean, "
+                           "archive_name string"),
+    "archive_audit": f"member_name string, {_AUDIT_COLS}, archive_name string",
+}
+CATALOG_TABLES = ("votes", "staging_votes", "load_log", "malformed_lines")
 LOAD_LOG_STRUCT = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("file_name", T.StringType()),
     T.StructField("started_at", T.TimestampNTZType()), T.StructField("ended_at", T.TimestampNTZType()),
@@ -56,9 +70,9 @@ class Warehouse:
     # ---- namespace -------------------------------------------------------
     @classmethod
     def open(cls, spark: SparkSession, root: str, **kw) -> Warehouse:
-        """Open (or create) a warehouse and register its views in the catalog."""
+        """Open (or create) a warehouse and register its tables and views."""
         wh = cls(spark, root, **kw)
-        wh.ensure_namespace()
+        wh.register_tables()
         if path_exists(spark, wh.path("_views")):
             for row in spark.read.json(wh.path("_views")).collect():
                 spark.sql(row["ddl"])
@@ -68,26 +82,39 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                        f"LOCATION '{self.path('_catalog')}'")
 
+    def table_name(self, table: str) -> str:
+        return f"`{self.database}`.`{table}`"
+
     def define_view(self, name: str, select_sql: str) -> None:
         """Create or replace a stored view and record its definition."""
-        ddl = f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS {select_sql}"
+        ddl = f"CREATE OR REPLACE VIEW {self.table_name(name)} AS {select_sql}"
         self.spark.sql(ddl)
         (self.spark.createDataFrame([(name, ddl)], "name string, ddl string")
          .write.mode("overwrite").json(f"{self.path('_views')}/name={name}"))
 
     def register_tables(self) -> None:
-        """Views named after the stored tables, over their folders."""
+        """Catalog tables over the stored folders, declared with their schemas.
+
+        The tables are not declared partitioned, so every read lists the
+        folder and sees key ranges written since; the declared schema lets an
+        empty table read as empty. The raw layer is a view of the audit layer.
+        """
         self.ensure_namespace()
-        if self.has_votes():
-            cols = ", ".join(f"`{c}`" for c in VOTES_TABLE_COLUMNS)
-            self.define_view("votes", f"SELECT {cols} FROM parquet.`{self.votes_path}`")
-        for table in ("staging_votes", "load_log", "malformed_lines"):
+        for table in CATALOG_TABLES:
             if path_exists(self.spark, self.path(table)):
-                self.define_view(table, f"SELECT * FROM parquet.`{self.path(table)}`")
+                schema = TABLE_SCHEMAS.get(table, LOAD_LOG_SCHEMA)
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(table)}")
+                self.spark.sql(f"CREATE TABLE {self.table_name(table)} ({schema}) "
+                               f"USING parquet LOCATION '{self.path(table)}'")
         if path_exists(self.spark, self.path("staging_votes")):
             raw = ", ".join(["file_name", "line_no", *COLUMN_NAMES, "is_malformed"])
             self.define_view("staging_votes_load",
-                             f"SELECT {raw} FROM parquet.`{self.path('staging_votes')}`")
+                             f"SELECT {raw} FROM {self.table_name('staging_votes')}")
+
+    def _refresh(self, table: str) -> None:
+        name = f"{self.database}.{table}"
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
 
     # ---- votes table -----------------------------------------------------
     def has_votes(self) -> bool:
@@ -119,10 +146,10 @@ class Warehouse:
             return
         self._laid_out(rows, full=True).write.mode("errorifexists").partitionBy("id_range") \
             .parquet(self.votes_path)
+        self._refresh("votes")
 
     def votes_with_range(self) -> DataFrame:
-        df = self.spark.read.parquet(self.votes_path)
-        return df.withColumn("id_range", F.col("id_range").cast("bigint"))
+        return self.read("votes")
 
     def votes(self, stamped: bool = False) -> DataFrame:
         cols = VOTES_TABLE_COLUMNS if stamped else COLUMN_NAMES
@@ -137,6 +164,7 @@ class Warehouse:
         (self._laid_out(rows).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("id_range").parquet(self.votes_path))
+        self._refresh("votes")
 
     def upsert(self, ready: DataFrame, stamp=None) -> None:
         """Delete stored rows whose Id has a ready row, then insert the ready rows.
@@ -162,9 +190,16 @@ class Warehouse:
         (df.hint("rebalance", by).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(by).parquet(self.path(table)))
+        self._refresh(table)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        reader = self.spark.read
+        if table in TABLE_SCHEMAS:
+            reader = reader.schema(TABLE_SCHEMAS[table])
+        elif table == "load_log":
+            reader = reader.schema(LOAD_LOG_STRUCT)
+        return reader.parquet(self.path(table))
 
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))
+        self._refresh(table)
