@@ -92,6 +92,14 @@ def audit_view(audited: DataFrame, keys: list[str], extra: list[str] | None = No
     return audited.select(*keys, *AUDIT_COLUMNS, *(extra or []))
 
 
+def project_typed(df: DataFrame, mapping: dict[str, str],
+                  types: dict | None = None) -> DataFrame:
+    """Select ``target <- SQL expression`` pairs, each cast to the target's declared type."""
+    from tallyforge.schema import VOTE_COLUMNS
+    types = types or VOTE_COLUMNS
+    return df.select(*[F.expr(e).cast(types[t]).alias(t) for t, e in mapping.items()])
+
+
 def ready_rows(audited: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """READYTOLOAD lines as six typed columns (plus ``extra`` columns)."""
     return (audited.where(F.col("staging_status") == READY)

@@ -144,3 +144,18 @@ def require_landed(feed_lines: DataFrame, file_name: str) -> LandedFile:
         if f.file_name == file_name:
             return f
     raise FileNotFoundError(f"no landed file named {file_name!r}")
+
+
+def ingest_jsonl_path(warehouse: Warehouse, path: str, strict: bool = False) -> list[LandedFile]:
+    """Load JSON Lines files at ``path`` (a file, folder or glob) into the warehouse.
+
+    Each file is one batch, applied in order of modification time, then
+    name, with the same audit and upsert as a landed file. A path that does
+    not exist raises FileNotFoundError before anything is written.
+    """
+    from tallyforge.sources.jsonl import read_jsonl_files
+    spark = warehouse.spark
+    if not any(ch in path for ch in "*?[") and not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    lines = read_jsonl_files(spark, path)
+    return FeedLoader(warehouse, strict=strict).load(lines)

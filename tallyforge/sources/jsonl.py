@@ -76,17 +76,20 @@ def parse_key_maps(lines: DataFrame, line_col: str = "line",
 
 
 def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of JSON Lines files under ``path``: file_name, line_no, line.
+    """Lines of JSON Lines files under ``path``: file_name, line_no, landed_at, line.
 
     Each file is read whole by one task (``wholetext``) so that 1-based line
-    numbers are exact; files are spread over tasks.
+    numbers are exact; files are spread over tasks. landed_at is the file's
+    modification time.
     """
     text = (spark.read.option("wholetext", "true").text(path)
-            .select(F.input_file_name().alias("file_name"), "value"))
+            .select(F.col("_metadata.file_path").alias("file_name"),
+                    F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+                    .alias("landed_at"), "value"))
     return text.select(
-        "file_name",
+        "file_name", "landed_at",
         F.posexplode(F.split("value", "\n")).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "landed_at", "line")
 
 
 def declared_columns() -> list[str]:
