@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyforge.schema import VOTE_COLUMNS
+from tallyforge.schema import REQUIRED, VOTE_COLUMNS
 
 _ASCII_SPACE = "[ \\t\\n\\r\\f\\u000B]"
 BIGINT_PATTERN = r"^[+-]?[0-9]+$"
@@ -77,7 +77,7 @@ def typed_columns(prefix: str = "") -> dict[str, Column]:
 
 
 def check_flags(typed: dict[str, Column], prefix: str = "",
-                required: tuple[str, ...] = ("Id", "CreationDate")) -> dict[str, Column]:
+                required: tuple[str, ...] = REQUIRED) -> dict[str, Column]:
     """Validity flag per column.
 
     A required column is valid only when present and parsable; an optional

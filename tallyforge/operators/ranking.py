@@ -44,6 +44,18 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def slice_groups(rows: DataFrame, keys: list[str], order: list[Column],
+                 n_tasks: int) -> DataFrame:
+    """Range-partition ``rows`` on (keys, order) into ``n_tasks`` slices and number
+    each slice's rows per group: adds _slice, _local_rn and _slice_rows."""
+    sliced = (rows.repartitionByRange(n_tasks, *[F.col(k) for k in keys], *order)
+              .withColumn("_slice", F.spark_partition_id()))
+    slice_window = Window.partitionBy("_slice", *keys)
+    return (sliced
+            .withColumn("_local_rn", F.row_number().over(slice_window.orderBy(*order)))
+            .withColumn("_slice_rows", F.count(F.lit(1)).over(slice_window)))
+
+
 def row_number_in_groups(df: DataFrame, keys: list[str], order: list[Column],
                          out: str = "rn", hot_group_rows: int | None = None,
                          total_rows: int | None = None) -> DataFrame:
@@ -74,13 +86,7 @@ def row_number_in_groups(df: DataFrame, keys: list[str], order: list[Column],
     shared_dir(df.sparkSession)  # checkpoints go to the shared folder
     per_task = _conf_int(df, ROWS_PER_TASK_CONF, DEFAULT_ROWS_PER_TASK)
     n_tasks = max(2, math.ceil(summary["rows"] / per_task))
-    sliced = (hot_rows.repartitionByRange(n_tasks, *[F.col(k) for k in keys], *order)
-              .withColumn("_slice", F.spark_partition_id()))
-    slice_window = Window.partitionBy("_slice", *keys)
-    sliced = (sliced
-              .withColumn("_local_rn", F.row_number().over(slice_window.orderBy(*order)))
-              .withColumn("_slice_rows", F.count(F.lit(1)).over(slice_window))
-              .checkpoint())
+    sliced = slice_groups(hot_rows, keys, order, n_tasks).checkpoint()
     # One row per (slice, group): bounded by tasks x groups per task.
     offsets = (sliced.select("_slice", *keys, "_slice_rows").distinct()
                .withColumn("_offset", F.coalesce(F.sum("_slice_rows").over(

@@ -98,89 +98,110 @@ def week_numbers_of_days(spark, tables_dir):
 # ---- activity reports ---------------------------------------------------
 
 def post_vote_totals(spark, tables_dir):
+    """Per post: votes, upvotes, downvotes and net score, over every stored row."""
     return activity.post_vote_totals(_votes(spark, tables_dir))
 
 
 def top_posts_by_week(spark, tables_dir):
+    """The ten most voted posts of each week, ties to the smaller PostId."""
     return activity.top_posts_by_week(_votes(spark, tables_dir))
 
 
 def hot_post_weekly_share(spark, tables_dir):
+    """Per week, the busiest post and its share of the week's votes."""
     return activity.hot_post_weekly_share(_votes(spark, tables_dir))
 
 
 def bounty_summary(spark, tables_dir):
+    """Per post: bounties opened and awarded, with exact decimal totals."""
     return activity.bounty_summary(_votes(spark, tables_dir))
 
 
 def user_vote_activity(spark, tables_dir):
+    """Per known voter: votes, favourites, bounties, distinct posts, first and last vote."""
     return activity.user_vote_activity(_votes(spark, tables_dir))
 
 
 def votes_by_type_name(spark, tables_dir):
+    """Votes per vote type code with its stored label; unlabelled codes kept."""
     return activity.votes_by_type_name(_votes(spark, tables_dir),
                                        read_table(spark, tables_dir, "vote_types"))
 
 
 def post_vote_span(spark, tables_dir):
+    """Per post: first and last vote, distinct voting days and the span in days."""
     return activity.post_vote_span(_votes(spark, tables_dir))
 
 
 def monthly_counts_by_type(spark, tables_dir):
+    """Votes per calendar month and vote type, with the type's share of the month."""
     return activity.monthly_counts_by_type(_votes(spark, tables_dir))
 
 
 def daily_vote_counts(spark, tables_dir):
+    """Votes per calendar day with the running total since the first day."""
     return activity.daily_vote_counts(_votes(spark, tables_dir))
 
 
 def weekday_profile(spark, tables_dir):
+    """Per calendar year, votes per ISO weekday and their share of the year."""
     return activity.weekday_profile(_votes(spark, tables_dir))
 
 
 def duplicate_ids_in_history(spark, tables_dir):
+    """Ids stored more than once, with rows, distinct versions and date range."""
     return activity.duplicate_ids(_votes(spark, tables_dir))
 
 
 def key_uniqueness(spark, tables_dir):
+    """One row comparing distinct Ids with stored rows, repeats and exact copies."""
     return activity.key_uniqueness(_votes(spark, tables_dir))
 
 
 # ---- sketches and models ------------------------------------------------
 
 def approx_distinct_ids(spark, tables_dir):
+    """Exact row count and a one-pass HyperLogLog estimate of distinct Ids."""
     return sketches.approx_distinct_ids(_votes(spark, tables_dir))
 
 
 def approx_distinct_voters_per_week(spark, tables_dir):
+    """Exact weekly vote counts with estimated distinct voters."""
     return sketches.approx_distinct_voters_per_week(_votes(spark, tables_dir))
 
 
 def approx_weekly_count_quantiles(spark, tables_dir):
+    """Approximate median, 90th and 99th percentile of weekly counts."""
     return sketches.approx_weekly_count_quantiles(_votes(spark, tables_dir))
 
 
 def heavy_hitter_posts(spark, tables_dir):
+    """Posts drawing at least 1% of all votes, found with a frequent-items sketch."""
     return sketches.heavy_hitter_posts(_votes(spark, tables_dir))
 
 
 def vote_sample(spark, tables_dir, fraction: float = 0.01, seed: int = 42):
+    """A repeatable 1% Bernoulli sample of the votes table."""
     return sketches.vote_sample(_votes(spark, tables_dir), fraction, seed)
 
 
 def weekly_trend_model(spark, tables_dir):
+    """OLS coefficients of weekly counts on a trend and a yearly season."""
     return models.weekly_trend_model(_votes(spark, tables_dir))
 
 
 def weekly_count_forecast(spark, tables_dir):
+    """Forecast of the eight Monday weeks after the last voted week."""
     return models.weekly_count_forecast(_votes(spark, tables_dir))
 
 
 def learned_anomaly_weeks(spark, tables_dir):
+    """Weeks whose count departs from the fitted trend-and-season model."""
     return models.learned_anomaly_weeks(_votes(spark, tables_dir))
 
 
 def vote_type_mix_clusters(spark, tables_dir):
+    """Weeks clustered by their mix of vote types, with each week's dominant type."""
     return models.vote_type_mix_clusters(_votes(spark, tables_dir))
 
 
@@ -240,6 +261,7 @@ def staging_preview(spark, tables_dir, n: int = 50):
 
 
 def row_verdict_job(spark, tables_dir):
+    """The lenient per-row verdict of every parsed line (key and date format only)."""
     parsed = scan_feed(_feed(spark, tables_dir))
     ranked = row_number_in_groups(parsed, ["file_name", "Id"],
                                   [F.col("CreationDate").desc_nulls_last(), F.col("line_no").asc()])
@@ -247,20 +269,24 @@ def row_verdict_job(spark, tables_dir):
 
 
 def invalid_value_profile(spark, tables_dir):
+    """Per file and column: absent, valid and invalid value counts."""
     return feed_reports.invalid_value_profile(scan_feed(_feed(spark, tables_dir)))
 
 
 def rejection_reasons_by_file(spark, tables_dir):
+    """Per file, audit rows carrying each rejection reason."""
     return feed_reports.rejection_reasons(_audit_of_feed(spark, tables_dir))
 
 
 def late_votes(spark, tables_dir):
+    """Ready lines that landed a week or more after their vote day, with the delay."""
     feed = _feed(spark, tables_dir)
     ready = feed_reports.ready_with_order(_audit_of_feed(spark, tables_dir), load_order_frame(feed))
     return feed_reports.late_votes(ready)
 
 
 def feed_undeclared_keys(spark, tables_dir):
+    """Keys outside the declared schema per file, with line counts and longest value."""
     return feed_reports.undeclared_keys(_feed(spark, tables_dir))
 
 
@@ -276,6 +302,7 @@ def malformed_lines_quarantine(spark, tables_dir):
 
 
 def file_manifest(spark, tables_dir):
+    """Landed files with size, landing time, attempts, last status and load order."""
     feed = _feed(spark, tables_dir)
     return feed_reports.file_manifest(feed, read_table(spark, tables_dir, "load_runs"),
                                       load_order_frame(feed))
@@ -372,16 +399,19 @@ def layer_counts(spark, tables_dir):
 
 
 def load_reconciliation(spark, tables_dir):
+    """Per file, lines at every load stage: blank, malformed, statuses, inserted, replaced."""
     feed, history, audit, files = _net(spark, tables_dir)
     return feed_reports.load_reconciliation(feed, scan_feed(feed), audit, history, files)
 
 
 def feed_change_capture(spark, tables_dir):
+    """Per vote Id, the net change loading all files makes: insert or update."""
     feed, history, audit, files = _net(spark, tables_dir)
     return feed_reports.change_capture(*feed_reports.net_change(history, audit, files))
 
 
 def weeks_changed_by_feed(spark, tables_dir):
+    """Weeks whose vote count changes when all landed files are loaded."""
     feed, history, audit, files = _net(spark, tables_dir)
     return feed_reports.weeks_changed(history, *feed_reports.net_change(history, audit, files))
 
@@ -468,6 +498,7 @@ def adhoc_sql(spark, tables_dir, sql: str = DEFAULT_ADHOC_SQL):
 # ---- archives -------------------------------------------------------------
 
 def archive_scan(spark, tables_dir):
+    """Vote records inside the compressed export archives, unpacked on the executors."""
     return scan_archives(read_table(spark, tables_dir, "dump_archives"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyforge.schema import COLUMN_NAMES, RAW_SCHEMA
+from tallyforge.schema import RAW_SCHEMA
 
 # Strict JSON: no single quotes, no NaN/Infinity, no comments, no unquoted names.
 JSON_OPTIONS = {
@@ -91,6 +91,3 @@ def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
         F.posexplode(F.split("value", "\n")).alias("pos", "line"),
     ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "landed_at", "line")
 
-
-def declared_columns() -> list[str]:
-    return list(COLUMN_NAMES)
