@@ -121,7 +121,9 @@ class Warehouse:
         return path_exists(self.spark, self.votes_path)
 
     def id_range(self, id_col: str = "Id") -> F.Column:
-        return F.floor(F.col(id_col) / F.lit(self.range_width)).cast("bigint")
+        """floor(Id / W), exact for every 64-bit Id (decimal, not double, division)."""
+        exact = F.col(id_col).cast("decimal(20,0)") / F.lit(self.range_width).cast("decimal(20,0)")
+        return F.floor(exact).cast("bigint")
 
     def _laid_out(self, df: DataFrame, full: bool = False) -> DataFrame:
         """Rows with id_range, grouped into write tasks by range and sorted by date.

@@ -97,3 +97,27 @@ def test_audit_drops_nothing(spark, sf_odd):
     assert audited.count() == parsed.count()
     statuses = {r[0] for r in audited.select("staging_status").distinct().collect()}
     assert statuses <= {"FAILED", "DUPLICATE", "READYTOLOAD"}
+
+
+def test_load_stamp_is_landing_time_of_last_writer(spark, sf_small):
+    history = bf.table(sf_small, "vote_history")
+    feed = bf.table(sf_small, "vote_feed_lines")
+    landed = {r["file_name"]: r["landed_at"] for r in feed}
+    audited = bf.audit(bf.scan(feed))
+    current = [tuple(r[c] for c in bf.SIX) + (None,) for r in history]
+    for f in bf.landed_order(feed):
+        ready = [tuple(r["_vals"][c] for c in bf.SIX) + (landed[f],) for r in audited
+                 if r["file_name"] == f and r["staging_status"] == "READYTOLOAD"]
+        ids = {r[0] for r in ready}
+        current = [r for r in current if r[0] not in ids] + ready
+    assert_same_bag(rows_of(jobs.load_stamped(spark, sf_small)), [_n(r) for r in current])
+
+
+def test_id_range_is_exact_for_large_and_negative_ids(spark):
+    from tallyforge.plans.warehouse import Warehouse
+    wh = Warehouse(spark, "/unused", range_width=1_000_000)
+    ids = [9_223_372_036_854_775_807, 9_007_199_254_740_993_000, -1, -1_000_000, -1_000_001, 0,
+           999_999, 1_000_000]
+    df = spark.createDataFrame([(i,) for i in ids], "Id bigint")
+    got = [r[0] for r in df.select(wh.id_range()).collect()]
+    assert got == [i // 1_000_000 for i in ids]
