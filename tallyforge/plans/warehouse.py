@@ -53,11 +53,12 @@ LOAD_LOG_STRUCT = T.StructType([
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str = "blog_analysis",
-                 range_width: int = DEFAULT_RANGE_WIDTH):
+                 range_width: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self.range_width = int(range_width)
+        self.range_width = int(range_width or DEFAULT_RANGE_WIDTH)
+        self._width_given = range_width is not None
 
     # ---- paths -----------------------------------------------------------
     def path(self, table: str) -> str:
@@ -72,12 +73,23 @@ class Warehouse:
     def open(cls, spark: SparkSession, root: str, **kw) -> Warehouse:
         """Open (or create) a warehouse and register its tables and views."""
         wh = cls(spark, root, **kw)
+        wh._load_settings()
         wh.register_tables()
         if path_exists(spark, wh.path("_views")):
             for row in spark.read.json(wh.path("_views")).collect():
                 spark.sql(row["ddl"])
         return wh
 
+    def _load_settings(self) -> None:
+        """Use the key-range width the votes table was written with."""
+        if not path_exists(self.spark, self.path("_settings")):
+            return
+        stored = int(self.spark.read.json(self.path("_settings")).first()["range_width"])
+        if self._width_given and stored != self.range_width:
+            raise ValueError(f"votes table is laid out with range width {stored}, "
+                             f"not {self.range_width}")
+        self.range_width = stored
+
     def ensure_namespace(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                        f"LOCATION '{self.path('_catalog')}'")
@@ -146,6 +158,8 @@ class Warehouse:
         self.ensure_namespace()
         if self.has_votes():
             return
+        (self.spark.createDataFrame([(self.range_width,)], "range_width bigint")
+         .write.mode("overwrite").json(self.path("_settings")))
         self._laid_out(rows, full=True).write.mode("errorifexists").partitionBy("id_range") \
             .parquet(self.votes_path)
         self._refresh("votes")

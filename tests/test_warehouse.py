@@ -92,3 +92,13 @@ def test_clustered_write_keeps_every_row(spark, sf_odd):
     history = read_table(spark, sf_odd, "vote_history")
     assert_same_bag([r[:6] for r in rows_of(out)], rows_of(history))
     assert out.where(F.col("id_range") != F.floor(F.col("Id") / 1000)).count() == 0
+
+
+def test_reopen_keeps_range_width(spark, sf_small):
+    import pytest
+    root = fresh_path(spark, "width")
+    wh = Warehouse.open(spark, root, range_width=700)
+    wh.create_votes(read_table(spark, sf_small, "vote_history"))
+    assert Warehouse.open(spark, root).range_width == 700
+    with pytest.raises(ValueError):
+        Warehouse.open(spark, root, range_width=1000)
