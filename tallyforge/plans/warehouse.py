@@ -113,7 +113,8 @@ class Warehouse:
         """
         self.ensure_namespace()
         for table in CATALOG_TABLES:
-            if path_exists(self.spark, self.path(table)):
+            done = self.has_votes() if table == "votes" else path_exists(self.spark, self.path(table))
+            if done:
                 schema = TABLE_SCHEMAS.get(table, LOAD_LOG_SCHEMA)
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(table)}")
                 self.spark.sql(f"CREATE TABLE {self.table_name(table)} ({schema}) "
@@ -130,7 +131,9 @@ class Warehouse:
 
     # ---- votes table -----------------------------------------------------
     def has_votes(self) -> bool:
-        return path_exists(self.spark, self.votes_path)
+        """True once the votes table was completely created (its settings are
+        written after the data)."""
+        return path_exists(self.spark, self.path("_settings"))
 
     def id_range(self, id_col: str = "Id") -> F.Column:
         """floor(Id / W), exact for every 64-bit Id (decimal, not double, division)."""
@@ -158,10 +161,13 @@ class Warehouse:
         self.ensure_namespace()
         if self.has_votes():
             return
-        (self.spark.createDataFrame([(self.range_width,)], "range_width bigint")
-         .write.mode("overwrite").json(self.path("_settings")))
+        if path_exists(self.spark, self.votes_path):
+            raise RuntimeError(f"{self.votes_path} exists but its creation did not complete; "
+                               "remove it or open another warehouse root")
         self._laid_out(rows, full=True).write.mode("errorifexists").partitionBy("id_range") \
             .parquet(self.votes_path)
+        (self.spark.createDataFrame([(self.range_width,)], "range_width bigint")
+         .write.mode("errorifexists").json(self.path("_settings")))
         self._refresh("votes")
 
     def votes_with_range(self) -> DataFrame:
