@@ -2,10 +2,10 @@
 
 A load has two phases:
 
-1. **Stage** every file of the batch at once: parse lines into the raw layer,
-   then rank, check and store one audit partition per file. Ranking works
-   within a file only, so this does not depend on the votes table and runs
-   as one parallel job for all files.
+1. **Stage** every file of the batch at once: parse, rank and check the
+   lines and store one audit partition per file (the raw layer is a view of
+   its raw columns). Ranking works within a file only, so this does not
+   depend on the votes table and runs as one parallel job for all files.
 2. **Apply** the files one by one in landing order (landed_at, file_name):
    each file's ready rows replace all stored rows of their Ids, rewriting
    only the key ranges that hold those Ids. The table is stored after each
