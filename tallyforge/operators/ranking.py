@@ -93,7 +93,11 @@ def row_number_in_groups(df: DataFrame, keys: list[str], order: list[Column],
                    Window.partitionBy(*keys).orderBy("_slice")
                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .drop("_slice_rows"))
-    offsets = F.broadcast(offsets.withColumnsRenamed({k: f"_o_{k}" for k in keys}))
+    offsets = offsets.withColumnsRenamed({k: f"_o_{k}" for k in keys})
+    # Each slice holds at most per_task / hot_limit + 2 groups; broadcast the
+    # offsets only while that bound stays small, else join them by shuffle.
+    if n_tasks * (per_task // hot_limit + 2) <= MAX_BROADCAST_KEYS:
+        offsets = F.broadcast(offsets)
     on = (sliced["_slice"] == offsets["_slice"])
     for k in keys:
         on = on & sliced[k].eqNullSafe(offsets[f"_o_{k}"])
