@@ -14,7 +14,7 @@ TEXTS = [
     "2021-02-29", "2024-02-29T23:59:59.999999", "2022-01-02T24:00:00", "2022-01-02T23:60",
     "0000-01-01", "20220-01-01", "2022-1-2", "unknown", "2022-00-10", "2022-01-02  03:04",
     "50", "50.25", "50.255", "50.2555", " 50", "lots", "123456789012345", "1234567890123456",
-    "-0.5", ".5", "5.",
+    "-0.5", ".5", "5.", "+5", "-0", "0000000000000000000007", "2022-01-02T03:04:05.123456Z",
 ]
 
 
