@@ -10,10 +10,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
                   if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.values import FLAG_NAMES, check_flags, typed_columns
 from tallyforge.operators.ranking import row_number_in_groups
 from tallyforge.schema import (CHECK_ORDER, COLUMN_NAMES, DUPLICATE, DUPLICATE_REASON,
-                               FAILED, READY)
+                               FAILED, INVALID_REASON, READY)
 
 AUDIT_COLUMNS = COLUMN_NAMES + ["rn", "staging_status", "error_description"]
 TYPED_PREFIX = "typed_"
@@ -43,7 +43,7 @@ def _all_ok() -> Column:
 
 
 def _reasons(rn: Column) -> Column:
-    parts = [F.when(~F.col(FLAG_NAMES[c]), F.lit(f"Invalid {c}")) for c in CHECK_ORDER]
+    parts = [F.when(~F.col(FLAG_NAMES[c]), F.lit(INVALID_REASON[c])) for c in CHECK_ORDER]
     parts.append(F.when(rn > 1, F.lit(DUPLICATE_REASON)))
     return F.concat_ws("; ", *parts)
 
@@ -129,8 +129,8 @@ def row_verdict(ranked: DataFrame) -> DataFrame:
     d_bad = d.isNotNull() & (d != "") & ~(d.rlike(LENIENT_DATE_PATTERN) & d_value.isNotNull())
     dup = F.col("rn") > 1
     errors = F.concat_ws("; ",
-                         F.when(id_bad, F.lit("Invalid Id")),
-                         F.when(d_bad, F.lit("Invalid CreationDate")),
+                         F.when(id_bad, F.lit(INVALID_REASON["Id"])),
+                         F.when(d_bad, F.lit(INVALID_REASON["CreationDate"])),
                          F.when(dup, F.lit(DUPLICATE_REASON)))
     any_error = id_bad | d_bad | dup
     return ranked.withColumns({

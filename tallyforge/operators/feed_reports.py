@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from tallyforge.operators.audit import TYPED_PREFIX, add_typed_values
 from tallyforge.operators.merge import apply_batches
 from tallyforge.operators.outliers import weekly_counts
-from tallyforge.schema import (CHECK_ORDER, COLUMN_NAMES, DUPLICATE, DUPLICATE_REASON, FAILED,
-                               READY)
+from tallyforge.schema import COLUMN_NAMES, DUPLICATE, FAILED, READY, REASONS
 from tallyforge.sources.jsonl import is_blank, parse_key_maps
 
 
@@ -48,10 +47,6 @@ def invalid_value_profile(parsed: DataFrame) -> DataFrame:
                                                     ["absent", "valid", "invalid"]])
 
 
-# Rejection reasons in the order an audit row lists them.
-REASONS = [f"Invalid {c}" for c in CHECK_ORDER] + [DUPLICATE_REASON]
-
-
 def rejection_reasons(audit: DataFrame) -> DataFrame:
     """Per file, audit rows carrying each reason (rows with several count under each)."""
     reasons = F.split(F.col("error_description"), "; ")

@@ -1,4 +1,4 @@
-"""SQL text of the stored views, written against a votes table reference."""
+"""SQL text of the stored views, written against the name of a votes table."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The vote record contract: declared columns, types, key and recency column.
+"""The vote record schema: declared columns, types, key and recency column.
 
 One ordered mapping drives the raw read (all strings), the checks, the casts
 and the typed table, so a column added here flows through every layer.
@@ -24,7 +24,12 @@ REQUIRED = ("Id", "CreationDate")
 
 # The order in which failed checks are listed in an audit row's reasons.
 CHECK_ORDER = ("Id", "CreationDate", "PostId", "VoteTypeId", "UserId", "BountyAmount")
-DUPLICATE_REASON = "Duplicate record"
+# Rejection reason texts of the audit layer, in the order a row lists them
+# (one per failed check above, then the duplicate reason).
+REASONS = ("Invalid Id", "Invalid CreationDate", "Invalid PostId", "Invalid VoteTypeId",
+           "Invalid UserId", "Invalid BountyAmount", "Duplicate record")
+INVALID_REASON = dict(zip(CHECK_ORDER, REASONS[:6]))
+DUPLICATE_REASON = REASONS[6]
 
 READY = "READYTOLOAD"
 DUPLICATE = "DUPLICATE"
