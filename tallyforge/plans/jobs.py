@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.operators import activity, feed_reports, models, outliers, sketches
-from tallyforge.operators.audit import (add_typed_values, audit_batch, audit_view, ready_rows,
-                                        row_verdict)
+from tallyforge.operators.audit import add_typed_values, audit_batch, audit_view, ready_rows
+from tallyforge.operators.audit import row_verdict as lenient_verdict
 from tallyforge.operators.audit import typed_feed_values as typed_values_of
 from tallyforge.operators.ranking import row_number_in_groups
 from tallyforge.plans.ingest import (FeedLoader, landed_files, load_order_frame, pending_files,
@@ -261,12 +261,13 @@ def staging_preview(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFr
             .orderBy("landed_at", "file_name", "line_no").limit(n).drop("landed_at"))
 
 
-def row_verdict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def row_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lenient per-row verdict of every parsed line (key and date format only)."""
     parsed = scan_feed(_feed(spark, tables_dir))
     ranked = row_number_in_groups(parsed, ["file_name", "Id"],
                                   [F.col("CreationDate").desc_nulls_last(), F.col("line_no").asc()])
-    return row_verdict(ranked).select("file_name", "line_no", "rn", "status", "error_description")
+    return lenient_verdict(ranked).select("file_name", "line_no", "rn", "status",
+                                          "error_description")
 
 
 def invalid_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

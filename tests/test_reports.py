@@ -49,7 +49,7 @@ def test_row_verdict(spark, small, feed):
             errs.append("Duplicate record")
         want.append((r["file_name"], r["line_no"], r["rn"], "FAILED" if errs else "READYTOLOAD",
                      "; ".join(errs) if errs else None))
-    assert_same_bag(rows_of(jobs.row_verdict_job(spark, small)), want)
+    assert_same_bag(rows_of(jobs.row_verdict(spark, small)), want)
 
 
 def test_archive_scan(spark, small):
