@@ -24,7 +24,7 @@ from tallyforge.plans.warehouse import Warehouse
 from tallyforge.schema import COLUMN_NAMES
 from tallyforge.session import fresh_path, shared_dir
 from tallyforge.sources.archives import scan_archives
-from tallyforge.sources.jsonl import is_blank, scan_feed
+from tallyforge.sources.jsonl import is_blank, parse_records, scan_feed
 from tallyforge.sources.tables import VOTE_TABLES, read_table
 
 
@@ -294,10 +294,11 @@ def feed_undeclared_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def malformed_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store lines that are not one JSON object in their own table and return it."""
-    feed = _feed(spark, tables_dir)
-    flagged = scan_feed(feed).where("is_malformed").select("file_name", "line_no")
-    bad = feed.join(flagged, ["file_name", "line_no"], "left_semi") \
-        .select("file_name", "line_no", "landed_at", "line")
+    feed = _feed(spark, tables_dir).select("file_name", "line_no", "landed_at", "line")
+    # Parse a copy of the text so the original line travels with its verdict.
+    flagged = parse_records(feed.withColumn("_text", F.col("line")), line_col="_text",
+                            keep=["file_name", "line_no", "landed_at", "line"])
+    bad = flagged.where("is_malformed").select("file_name", "line_no", "landed_at", "line")
     wh = Warehouse.open(spark, fresh_path(spark, "quarantine"))
     wh.write_partitioned("malformed_lines", bad, "file_name")
     return wh.read("malformed_lines").select("file_name", "line_no", "landed_at", "line")
