@@ -131,15 +131,16 @@ def top_posts_by_week(votes: DataFrame, k: int = 10) -> DataFrame:
 def hot_post_weekly_share(votes: DataFrame) -> DataFrame:
     """Per week the busiest post (ties to the smaller id) and its share of votes."""
     per_post = weekly_counts(votes, by=["PostId"])
-    top = F.max(F.when(F.col("PostId").isNotNull(),
-                       F.struct(F.col("VoteCount").alias("n"), (-F.col("PostId")).alias("neg_id"))))
+    # Smallest (-votes, PostId): most votes first, ties to the smaller PostId.
+    top = F.min(F.when(F.col("PostId").isNotNull(),
+                       F.struct((-F.col("VoteCount")).alias("neg_n"), F.col("PostId").alias("id"))))
     weekly = (per_post.groupBy("Year", "WeekNumber")
               .agg(F.sum("VoteCount").cast("bigint").alias("VoteCount"), top.alias("_top")))
     return (weekly.where(F.col("_top").isNotNull())
             .select("Year", "WeekNumber", "VoteCount",
-                    (-F.col("_top.neg_id")).alias("top_post"),
-                    F.col("_top.n").cast("bigint").alias("top_votes"),
-                    (F.col("_top.n") / F.col("VoteCount")).alias("top_share")))
+                    F.col("_top.id").alias("top_post"),
+                    (-F.col("_top.neg_n")).cast("bigint").alias("top_votes"),
+                    (-F.col("_top.neg_n") / F.col("VoteCount")).alias("top_share")))
 
 
 def _repeated_ids(votes: DataFrame) -> DataFrame:
