@@ -514,17 +514,28 @@ def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_archives(read_table(spark, tables_dir, "dump_archives"))
 
 
-def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every export archive as one batch over vote_history."""
-    wh = new_warehouse(spark, tables_dir, "archive")
+def _stage_archives(spark: SparkSession, tables_dir: str, wh: Warehouse) -> DataFrame:
+    """Unpack every archive once (stored lines), audit them as one batch, store the audit."""
     keys = ["archive_name", "member_name", "line_no"]
     wh.write_partitioned("archive_lines_load",
                          scan_archives(read_table(spark, tables_dir, "dump_archives")),
                          "archive_name")
-    raw = wh.read("archive_lines_load")
-    audited = audit_batch(raw, [], keys)
+    audited = audit_batch(wh.read("archive_lines_load"), [], keys)
     wh.write_partitioned("archive_audit", audit_view(audited, keys), "archive_name")
-    ready = ready_rows(add_typed_values(wh.read("archive_audit")))
+    return wh.read("archive_audit")
+
+
+def archive_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit rows of the export archives loaded as one batch: rank, status and reasons."""
+    wh = Warehouse.open(spark, fresh_path(spark, "archive-audit"))
+    audit = _stage_archives(spark, tables_dir, wh)
+    return audit.select("archive_name", "member_name", "line_no", *COLUMN_NAMES, "rn",
+                        "staging_status", "error_description")
+
+
+def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every export archive as one batch over vote_history."""
+    wh = new_warehouse(spark, tables_dir, "archive")
+    ready = ready_rows(add_typed_values(_stage_archives(spark, tables_dir, wh)))
     wh.upsert(ready)
     return wh.votes()
-

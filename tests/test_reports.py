@@ -70,6 +70,17 @@ def test_archive_ingest(spark, small, history):
     assert_same_bag(rows_of(jobs.archive_ingest(spark, small)), [_n(r) for r in want])
 
 
+def test_archive_audit(spark, small):
+    recs = bf.archive_records(small)
+    for r in recs:
+        r["file_name"] = "batch"
+        r["_pos"] = (r["archive_name"], r["member_name"], r["line_no"])
+        r["line_no"], r["_line"] = r["_pos"], r["line_no"]
+    want = [_n((r["archive_name"], r["member_name"], r["_line"], *[r[c] for c in bf.SIX], r["rn"],
+                r["staging_status"], r["error_description"])) for r in bf.audit(recs)]
+    assert_same_bag(rows_of(jobs.archive_audit(spark, small)), want)
+
+
 def test_load_reconciliation_and_layers(spark, small, feed, history):
     order = bf.landed_order(feed)
     parsed = bf.scan(feed)
