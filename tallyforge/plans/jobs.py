@@ -435,8 +435,10 @@ def history_dedup_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = wh.votes_with_range()
     repeated = (stored.groupBy("id_range", "Id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1).select("id_range").distinct())
-    affected = stored.join(repeated, "id_range", "left_semi").select(*COLUMN_NAMES)
-    wh.rewrite_ranges(activity.newest_per_id(affected))
+    ranges = [r[0] for r in repeated.collect()]
+    if ranges:
+        affected = wh.read_ranges(ranges).select(*COLUMN_NAMES)
+        wh.rewrite_ranges(activity.newest_per_id(affected))
     return wh.votes()
 
 

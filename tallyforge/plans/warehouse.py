@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from tallyforge.operators.merge import upsert
 from tallyforge.schema import COLUMN_NAMES, DEFAULT_RANGE_WIDTH
-from tallyforge.session import path_exists
+from tallyforge.session import list_dir_names, path_exists
 
 VOTES_TABLE_COLUMNS = COLUMN_NAMES + ["DW_INSERT"]
 LOAD_LOG_SCHEMA = ("run_id bigint, file_name string, started_at timestamp_ntz, "
@@ -59,6 +59,7 @@ class Warehouse:
         self.database = database
         self.range_width = int(range_width or DEFAULT_RANGE_WIDTH)
         self._width_given = range_width is not None
+        self._ranges: set[int] | None = None  # stored key ranges; one writer assumed
 
     # ---- paths -----------------------------------------------------------
     def path(self, table: str) -> str:
@@ -166,6 +167,7 @@ class Warehouse:
                                "remove it or open another warehouse root")
         self._laid_out(rows, full=True).write.mode("errorifexists").partitionBy("id_range") \
             .parquet(self.votes_path)
+        self._ranges = None
         (self.spark.createDataFrame([(self.range_width,)], "range_width bigint")
          .write.mode("errorifexists").json(self.path("_settings")))
         self._refresh("votes")
@@ -173,6 +175,29 @@ class Warehouse:
     def votes_with_range(self) -> DataFrame:
         return self.read("votes")
 
+    def stored_ranges(self) -> set[int]:
+        """Key ranges present in the votes table: one listing of its top folder,
+        then kept up to date by this warehouse's own upserts."""
+        if self._ranges is None:
+            self._ranges = {int(name.split("=", 1)[1])
+                            for name in list_dir_names(self.spark, self.votes_path)
+                            if name.startswith("id_range=")}
+        return self._ranges
+
+    def read_ranges(self, ranges) -> DataFrame:
+        """Rows of the given key ranges only: just their folders are listed and read."""
+        present = sorted(set(int(r) for r in ranges) & self.stored_ranges())
+        reader = self.spark.read.schema(TABLE_SCHEMAS["votes"])
+        if not present:
+            return self.spark.createDataFrame([], TABLE_SCHEMAS["votes"])
+        paths = [f"{self.votes_path}/id_range={r}" for r in present]
+        return reader.option("basePath", self.votes_path).parquet(*paths)
+
+    def touched_ranges(self, rows: DataFrame) -> list[int]:
+        """Distinct key ranges of ``rows``: at most one value per stored range."""
+        return [r[0] for r in rows.select(self.id_range().alias("r")).distinct().collect()
+                if r[0] is not None]
+
     def votes(self, stamped: bool = False) -> DataFrame:
         cols = VOTES_TABLE_COLUMNS if stamped else COLUMN_NAMES
         return self.votes_with_range().select(*cols)
@@ -191,20 +216,20 @@ class Warehouse:
     def upsert(self, ready: DataFrame, stamp=None) -> None:
         """Delete stored rows whose Id has a ready row, then insert the ready rows.
 
-        Only the key ranges holding a ready Id are read and rewritten.
+        Only the key ranges holding a ready Id are listed, read and rewritten;
+        the list of those ranges is small (one entry per touched range).
         """
-        ready = ready.withColumn("DW_INSERT", F.lit(stamp).cast("timestamp_ntz")
-                                 if stamp is not None else F.lit(None).cast("timestamp_ntz"))
-        touched = ready.select(self.id_range().alias("id_range")).distinct()
-        current = self.votes_with_range().join(touched, "id_range", "left_semi")
+        ready = ready.withColumn("DW_INSERT", F.lit(stamp).cast("timestamp_ntz"))
+        touched = self.touched_ranges(ready)
+        current = self.read_ranges(touched)
         merged = upsert(current.select(*VOTES_TABLE_COLUMNS), ready.select(*VOTES_TABLE_COLUMNS))
         self.rewrite_ranges(merged)
+        self.stored_ranges().update(touched)
 
     def point_lookup(self, key: int) -> DataFrame:
-        """Rows with Id = key, reading only the one range that can hold it."""
+        """Rows with Id = key, listing and reading only the one range that can hold it."""
         rng = int(key) // self.range_width
-        return (self.votes_with_range().where(F.col("id_range") == F.lit(rng))
-                .where(F.col("Id") == F.lit(key)).select(*COLUMN_NAMES))
+        return self.read_ranges([rng]).where(F.col("Id") == F.lit(key)).select(*COLUMN_NAMES)
 
     # ---- batch layers ----------------------------------------------------
     def write_partitioned(self, table: str, df: DataFrame, by: str) -> None:
