@@ -80,7 +80,8 @@ class FeedLoader:
         self.wh.write_partitioned("staging_votes", stored, "file_name")
 
     def audit_of(self, file_name: str) -> DataFrame:
-        return self.wh.read("staging_votes").where(F.col("file_name") == F.lit(file_name))
+        """The stored audit rows of one file (only its partition is listed)."""
+        return self.wh.read_partition("staging_votes", "file_name", file_name)
 
     # ---- phase 2 ---------------------------------------------------------
     def apply(self, f: LandedFile) -> None:

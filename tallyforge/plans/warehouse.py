@@ -20,6 +20,8 @@ the root too, so :meth:`Warehouse.open` in a new process registers them again.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -239,6 +241,20 @@ class Warehouse:
          .partitionBy(by).parquet(self.path(table)))
         self._refresh(table)
 
+    def read_partition(self, table: str, column: str, value: str) -> DataFrame:
+        """Rows of one partition of ``table``, listing only that partition's folder.
+
+        Partition folder names carry %-escaped values; one listing of the
+        table's top folder maps the value to its folder.
+        """
+        prefix = f"{column}="
+        for name in list_dir_names(self.spark, self.path(table)):
+            if name.startswith(prefix) and unquote(name[len(prefix):]) == value:
+                return (self.spark.read.schema(TABLE_SCHEMAS[table])
+                        .option("basePath", self.path(table))
+                        .parquet(f"{self.path(table)}/{name}"))
+        return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
+
     def read(self, table: str) -> DataFrame:
         reader = self.spark.read
         if table in TABLE_SCHEMAS:
