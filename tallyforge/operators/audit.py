@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.values import FLAG_NAMES, check_flags, typed_columns
 from tallyforge.operators.ranking import row_number_in_groups
 from tallyforge.schema import (CHECK_ORDER, COLUMN_NAMES, DUPLICATE, DUPLICATE_REASON,
-                               FAILED, INVALID_REASON, READY)
+                               FAILED, INVALID_REASON, KEY, READY, RECENCY)
 
 AUDIT_COLUMNS = COLUMN_NAMES + ["rn", "staging_status", "error_description"]
 TYPED_PREFIX = "typed_"
@@ -62,7 +62,7 @@ def audit_batch(parsed: DataFrame, group_cols: list[str], tiebreak: list[str],
     ties = [F.col(c).asc() for c in tiebreak]
     if not strict:
         ranked = row_number_in_groups(
-            t, group_cols + ["Id"], [F.col("CreationDate").desc_nulls_last(), *ties],
+            t, group_cols + [KEY], [F.col(RECENCY).desc_nulls_last(), *ties],
             hot_group_rows=hot_group_rows, total_rows=total_rows)
         ok = _all_ok()
         status = (F.when(~ok, F.lit(FAILED))
@@ -74,8 +74,8 @@ def audit_batch(parsed: DataFrame, group_cols: list[str], tiebreak: list[str],
     valid = t.where(_all_ok())
     invalid = t.where(~_all_ok())
     ranked = row_number_in_groups(
-        valid, group_cols + [TYPED_PREFIX + "Id"],
-        [F.col(TYPED_PREFIX + "CreationDate").desc_nulls_last(), *ties],
+        valid, group_cols + [TYPED_PREFIX + KEY],
+        [F.col(TYPED_PREFIX + RECENCY).desc_nulls_last(), *ties],
         hot_group_rows=hot_group_rows, total_rows=total_rows)
     ranked = ranked.withColumns({
         "staging_status": F.when(F.col("rn") > 1, F.lit(DUPLICATE)).otherwise(F.lit(READY)),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_bag, rows_of
 from tallyforge.plans import jobs
-from tallyforge.plans.ingest import FeedLoader, landed_files, pending_files, seed_load_log
+from tallyforge.plans.ingest import FeedLoader, pending_files, seed_load_log
 from tallyforge.plans.warehouse import Warehouse
 from tallyforge.session import fresh_path
 from tallyforge.sources.tables import read_table
