@@ -446,7 +446,7 @@ def clustered_write(spark: SparkSession, tables_dir: str, range_width: int | Non
     """Rewrite vote_history partitioned by Id range, sorted by date within ranges."""
     kw = {"range_width": range_width} if range_width else {}
     wh = Warehouse.open(spark, fresh_path(spark, "clustered"), **kw)
-    wh.create_votes(_votes(spark, tables_dir))
+    wh.create_votes(_votes(spark, tables_dir), ordered=True)
     return wh.votes_with_range().select(*COLUMN_NAMES, "id_range")
 
 

@@ -146,11 +146,10 @@ class Warehouse:
     def _laid_out(self, df: DataFrame, full: bool = False) -> DataFrame:
         """Rows with id_range, grouped into write tasks by range and sorted by date.
 
-        A full write range-partitions on (id_range, CreationDate, Id): a crowded
+        ``full`` range-partitions on (id_range, CreationDate, Id): a crowded
         range is split over consecutive tasks, so its files read in name order
-        are sorted. An incremental write uses the rebalance hint instead: no
-        sampling pass, and adaptive execution still splits a crowded range;
-        each file is sorted by date.
+        are sorted. Otherwise the rebalance hint is used: no sampling pass, and
+        adaptive execution still splits a crowded range; each file is sorted.
         """
         if "DW_INSERT" not in df.columns:
             df = df.withColumn("DW_INSERT", F.lit(None).cast("timestamp_ntz"))
@@ -159,15 +158,20 @@ class Warehouse:
                    else df.hint("rebalance", "id_range"))
         return grouped.sortWithinPartitions("id_range", "CreationDate", "Id")
 
-    def create_votes(self, rows: DataFrame) -> None:
-        """Create the votes table from ``rows`` when it does not exist yet."""
+    def create_votes(self, rows: DataFrame, ordered: bool = False) -> None:
+        """Create the votes table from ``rows`` when it does not exist yet.
+
+        ``ordered`` range-partitions the write so that the files of a crowded
+        range, read in name order, are sorted as a whole; otherwise each file is
+        sorted and no sampling pass over ``rows`` is needed.
+        """
         self.ensure_namespace()
         if self.has_votes():
             return
         if path_exists(self.spark, self.votes_path):
             raise RuntimeError(f"{self.votes_path} exists but its creation did not complete; "
                                "remove it or open another warehouse root")
-        self._laid_out(rows, full=True).write.mode("errorifexists").partitionBy("id_range") \
+        self._laid_out(rows, full=ordered).write.mode("errorifexists").partitionBy("id_range") \
             .parquet(self.votes_path)
         self._ranges = None
         (self.spark.createDataFrame([(self.range_width,)], "range_width bigint")
