@@ -102,3 +102,21 @@ def test_reopen_keeps_range_width(spark, sf_small):
     assert Warehouse.open(spark, root).range_width == 700
     with pytest.raises(ValueError):
         Warehouse.open(spark, root, range_width=1000)
+
+
+def test_clustered_layout_sorts_each_range_by_date_then_id(spark, sf_odd):
+    import pyarrow.parquet as pq
+    wh = Warehouse.open(spark, fresh_path(spark, "sorted"), range_width=20_000)
+    wh.create_votes(read_table(spark, sf_odd, "vote_history"), ordered=True)
+    root = wh.votes_path.removeprefix("file:")
+    checked = 0
+    for d in sorted(os.listdir(root)):
+        if not d.startswith("id_range="):
+            continue
+        keys = []
+        for f in sorted(x for x in os.listdir(os.path.join(root, d)) if x.endswith(".parquet")):
+            t = pq.read_table(os.path.join(root, d, f), columns=["CreationDate", "Id"])
+            keys += list(zip(t.column("CreationDate").to_pylist(), t.column("Id").to_pylist()))
+        assert keys == sorted(keys)
+        checked += 1
+    assert checked > 1
