@@ -12,6 +12,7 @@ Layout:
   plans/      multi-step jobs with side effects: the warehouse, ingestion
               and the per-query entry points
   streaming/  Structured Streaming versions of the feed jobs
+  cli.py      ``python -m tallyforge``: ingest-data, detect-outliers, run-query
 """
 
 __version__ = "0.1.0"
