@@ -1,6 +1,6 @@
 """Command line: load JSON Lines files, define and print outlier weeks, run SQL.
 
-    python -m tallyforge ingest-data  --warehouse DIR PATH [--history PARQUET] [--strict]
+    python -m tallyforge [--range-width W] ingest-data --warehouse DIR PATH [--history PARQUET] [--strict]
     python -m tallyforge detect-outliers --warehouse DIR
     python -m tallyforge run-query    --warehouse DIR "SELECT ..."
 
@@ -25,6 +25,9 @@ from tallyforge.session import build_session
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tallyforge", description=__doc__.split("\n\n")[0])
     p.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
+    p.add_argument("--range-width", type=int, default=None,
+                   help="Ids per stored key range when the votes table is first created "
+                        "(an existing table keeps its own)")
     sub = p.add_subparsers(dest="command", required=True)
 
     ingest = sub.add_parser("ingest-data", help="load JSON Lines vote files into the votes table")
@@ -49,6 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session("tallyforge", master=args.master)
     wh = Warehouse.open(spark, args.warehouse)
+    if args.range_width and not wh.has_votes():
+        wh.range_width = int(args.range_width)
     if args.command == "ingest-data":
         start = (spark.read.parquet(args.history) if args.history
                  else spark.createDataFrame([], TYPED_SCHEMA))

@@ -22,8 +22,9 @@ def test_cli_round_trip(spark, capsys):
     with open(src, "w") as fh:
         fh.write("\n".join(lines) + "\n")
     wh = os.path.join(folder, "warehouse")
+    assert main(["--range-width", "4", "ingest-data", "--warehouse", wh, src]) == 0
     assert main(["ingest-data", "--warehouse", wh, src]) == 0
-    assert main(["ingest-data", "--warehouse", wh, src]) == 0
+    assert len([d for d in os.listdir(os.path.join(wh, "votes")) if d.startswith("id_range=")]) == 5
     assert "16 rows" in capsys.readouterr().out
     assert main(["detect-outliers", "--warehouse", wh]) == 0
     out = capsys.readouterr().out
