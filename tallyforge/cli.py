@@ -25,6 +25,8 @@ from tallyforge.session import build_session
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tallyforge", description=__doc__.split("\n\n")[0])
     p.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
+    p.add_argument("--database", default="blog_analysis",
+                   help="catalog namespace for the warehouse's tables and views")
     p.add_argument("--range-width", type=int, default=None,
                    help="Ids per stored key range when the votes table is first created "
                         "(an existing table keeps its own)")
@@ -51,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session("tallyforge", master=args.master)
-    wh = Warehouse.open(spark, args.warehouse)
+    wh = Warehouse.open(spark, args.warehouse, database=args.database)
     if args.range_width and not wh.has_votes():
         wh.range_width = int(args.range_width)
     if args.command == "ingest-data":

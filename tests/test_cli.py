@@ -33,3 +33,6 @@ def test_cli_round_trip(spark, capsys):
     assert main(["run-query", "--warehouse", wh,
                  "SELECT count(*) AS n FROM blog_analysis.votes"]) == 0
     assert "|16 |" in capsys.readouterr().out
+    assert main(["--database", "votes_copy", "run-query", "--warehouse", wh,
+                 "SELECT count(*) AS n FROM votes_copy.votes"]) == 0
+    assert "|16 |" in capsys.readouterr().out
