@@ -7,6 +7,7 @@ not grow with the table.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,9 +64,11 @@ def heavy_hitter_posts(votes: DataFrame, share: float = 0.01, support: float = 0
         raise RuntimeError("frequent-items sketch returned more candidates than its bound")
     cand = spark.createDataFrame([(p,) for p in candidates], "PostId bigint")
     total_rows = posts.count()
+    # Counts are whole numbers: count >= share * N exactly when count >= ceil(share * N).
+    threshold = math.ceil(Fraction(str(share)) * total_rows)
     counted = (posts.join(F.broadcast(cand), "PostId", "left_semi")
                .groupBy("PostId").agg(F.count(F.lit(1)).cast("bigint").alias("est_votes")))
-    return counted.where(F.col("est_votes") >= F.lit(total_rows * share))
+    return counted.where(F.col("est_votes") >= F.lit(threshold))
 
 
 def vote_sample(votes: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
