@@ -56,7 +56,7 @@ class ShardWords:
         at = np.flatnonzero(np.isin(self.position % PERIOD, COVER)[:len(hashes)]
                             & (self.left[:len(hashes)] >= length)
                             & (self.counts[self.doc[:len(hashes)]] >= window))
-        return at, hashes[at]
+        return at, hashes[at] >> np.uint64(16)  # 48 bits do: anchors only narrow the search
 
     def windows(self, window: int, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Positions and both hashes of the windows that start at most six words
@@ -100,7 +100,7 @@ def _shard_windows(window: int):
         if not docs.num_rows or not anchors.num_rows:
             none = np.zeros(0, np.int64)
             return pa.table({"shard": none.astype(np.int32), "hash": none,
-                             "check": none.astype(np.int32), "first_id": none, "last_id": none})
+                             "check": none.astype(np.int32), "first_id": none, "spread": none})
         shard = ShardWords(docs)
         at, first, second = shard.windows(window, anchors["anchor"].to_numpy().view(np.uint64))
         ids = shard.ids[shard.doc[at]]
@@ -112,7 +112,7 @@ def _shard_windows(window: int):
         return pa.table({"shard": np.full(len(starts), docs["shard"][0].as_py(), np.int32),
                          "hash": first[starts].view(np.int64),
                          "check": second[starts].astype(np.uint32).view(np.int32),
-                         "first_id": lowest, "last_id": highest})
+                         "first_id": lowest, "spread": highest - lowest})
     return emit
 
 
@@ -174,7 +174,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         F.pmod(F.xxhash64(id_order), F.lit(4 * partitions)).cast("int").alias("shard"),
         id_order.alias("id_order"), F.col("text").cast("binary").alias("text"),
         F.struct(*kept).alias("row"))
-    words = rows.select("shard", "id_order", "text").groupBy("shard")
+    words = rows.groupBy("shard")  # one shuffle of the texts serves all three passes
 
     of_anchor = Window.partitionBy("anchor")
     anchors = (words.applyInArrow(_shard_anchors(window), "shard int, anchor long, several boolean")
@@ -184,12 +184,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     of_window = Window.partitionBy("hash", "check")
     repeated = (words.cogroup(anchors.groupBy("shard"))
                 .applyInArrow(_shard_windows(window),
-                              "shard int, hash long, check int, first_id long, last_id long")
+                              "shard int, hash long, check int, first_id long, spread long")
+                .withColumn("last_id", F.col("first_id") + F.col("spread"))
                 .withColumn("first_id", F.min("first_id").over(of_window))
-                .where(F.col("first_id") < F.col("last_id")).drop("last_id"))
+                .where(F.col("first_id") < F.col("last_id")).drop("last_id", "spread"))
 
     row_type = rows.schema["row"].dataType.simpleString()
-    cleaned = rows.groupBy("shard").cogroup(repeated.groupBy("shard")).applyInArrow(
+    cleaned = words.cogroup(repeated.groupBy("shard")).applyInArrow(
         _shard_texts(window), f"row {row_type}, text binary, n_words long, n_removed long")
     return cleaned.select(
         *[F.col("row").getField(c).alias(c) if c != "text" else F.col("text").cast("string").alias(c)
