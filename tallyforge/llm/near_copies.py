@@ -26,7 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.llm.components import connected_components
@@ -100,7 +100,7 @@ def _links_beside_centres(compared: DataFrame, percent: int) -> DataFrame:
     parts = family.select("centre", "doc", "linked", "size", F.size("difference").alias("differs"),
                           F.explode("difference").alias("part"))
     shared = (parts.groupBy("centre", "part").agg(F.count(F.lit(1)).alias("holders"))
-              .where("holders > 1").drop("holders"))
+              .where("holders > 1"))
     parts = parts.join(shared, ["centre", "part"])
     kind = ["centre", "linked", "size", "differs", "common"]
     members = parts.groupBy("centre", "doc", "linked", "size", "differs").agg(
@@ -110,25 +110,36 @@ def _links_beside_centres(compared: DataFrame, percent: int) -> DataFrame:
     # least what remains if they have all common parts of the smaller one in common.
     # A family has few kinds of members by these sizes, however many members it has.
     share = (100 - percent) / (100 + percent)
-    kinds = members.select(*kind).distinct()
-    one, other = kinds.where(~F.col("linked")).alias("one"), kinds.alias("other")
-    able = one.join(other, (F.col("one.centre") == F.col("other.centre"))
+    within_bound = ((F.col("one.centre") == F.col("other.centre"))
                     & (F.col("one.differs") + F.col("other.differs")
                        - 2 * F.least("one.common", "other.common")
                        <= share * (F.col("one.size") + F.col("other.size")) + 1e-6))
+    kinds = members.select(*kind).distinct()
+    able = kinds.where(~F.col("linked")).alias("one").join(kinds.alias("other"), within_bound)
     able = able.select("one.*").unionByName(able.select("other.*")).distinct()
-    parts = (parts.join(members.join(able, kind, "left_semi").select("centre", "doc"), ["centre", "doc"])
-             .select("centre", "part", "doc", "linked", "size", "differs"))
+    rarest_first = Window.partitionBy("centre", "doc").orderBy("holders", "part")
+    parts = (parts.select("centre", "doc", "part", "holders")
+             .join(members.join(able, kind, "left_semi"), ["centre", "doc"])
+             .withColumn("rank", F.row_number().over(rarest_first)))
 
+    # Two members with n parts in common share one among the first of each that
+    # leave fewer than n behind, so a few rare parts are enough to find the pair.
     one, other = parts.where(~F.col("linked")).alias("one"), parts.alias("other")
-    meet = one.join(other, (F.col("one.centre") == F.col("other.centre"))
-                    & (F.col("one.part") == F.col("other.part")) & (F.col("one.doc") != F.col("other.doc")))
-    pairs = (meet.groupBy("one.centre", F.col("one.doc").alias("a"), F.col("other.doc").alias("b"))
-             .agg((F.first("one.size") + F.first("other.size")).alias("sizes"),
-                  (F.first("one.differs") + F.first("other.differs")
-                   - 2 * F.count(F.lit(1))).alias("difference")))
-    return pairs.where(100 * (F.col("sizes") - F.col("difference"))
-                       >= percent * (F.col("sizes") + F.col("difference"))).select("a", "b")
+    least = F.greatest(F.lit(1), F.ceil((
+        F.col("one.differs") + F.col("other.differs")
+        - share * (F.col("one.size") + F.col("other.size")) - 1e-6) / 2))
+    pairs = one.join(other, within_bound & (F.col("one.part") == F.col("other.part"))
+                     & (F.col("one.doc") != F.col("other.doc"))
+                     & (F.col("one.rank") <= F.col("one.common") - least + 1)
+                     & (F.col("other.rank") <= F.col("other.common") - least + 1))
+    pairs = pairs.select("one.centre", F.col("one.doc").alias("a"), F.col("other.doc").alias("b")).distinct()
+    sides = {side: family.select("centre", F.col("doc").alias(side), F.col("size").alias(f"size_{side}"),
+                                 F.col("difference").alias(f"parts_{side}")) for side in "ab"}
+    sizes = F.col("size_a") + F.col("size_b")
+    difference = (F.size("parts_a") + F.size("parts_b")
+                  - 2 * F.size(F.array_intersect("parts_a", "parts_b")))
+    return (pairs.join(sides["a"], ["centre", "a"]).join(sides["b"], ["centre", "b"])
+            .where(100 * (sizes - difference) >= percent * (sizes + difference)).select("a", "b"))
 
 
 def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
