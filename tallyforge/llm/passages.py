@@ -10,11 +10,13 @@ The cover {0, 1, 3} modulo 7 holds two members at every distance modulo 7, so
 wherever two documents share a window, one of its first seven positions is a
 cover position in both, and the anchor there (``window - 6`` words) is the same.
 The windows around shared anchors are then extended to their full length and
-compared exactly by a 96-bit hash.
+compared by a 64-bit hash, which takes two different ones for equal about once in
+10^19 comparisons.
 
 Documents are grouped into shards by id. A shard sends each anchor and window
 once, however many of its documents hold it, so a passage that stands in a
-third of all documents arrives as one row per shard.
+third of all documents arrives as one row per shard. The texts travel compressed,
+since their one shuffle is among the largest.
 """
 
 from __future__ import annotations
@@ -24,10 +26,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.llm.text import SECOND_MULTIPLIER, hash_runs, hash_words, words_of
+from tallyforge.llm.text import hash_runs, hash_words, words_of
 
 PERIOD = 7
 COVER = (0, 1, 3)
@@ -40,7 +43,8 @@ class ShardWords:
 
     def __init__(self, docs: pa.Table):
         self.ids = docs["id_order"].to_numpy()
-        self.texts = docs["text"].to_pylist()
+        unpack = zstandard.ZstdDecompressor().decompress
+        self.texts = [text and unpack(text) for text in docs["text"].to_pylist()]
         words = [words_of(text) for text in self.texts]
         self.counts = np.fromiter(map(len, words), np.int64, len(words))
         self.starts = np.cumsum(self.counts) - self.counts
@@ -58,61 +62,50 @@ class ShardWords:
                             & (self.counts[self.doc[:len(hashes)]] >= window))
         return at, hashes[at] >> np.uint64(16)  # 48 bits do: anchors only narrow the search
 
-    def windows(self, window: int, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Positions and both hashes of the windows that start at most six words
+    def windows(self, window: int, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and hashes of the windows that start at most six words
         before one of the given ``anchors``."""
         at, hashes = self.anchors(window)
         near = np.zeros(len(self.hashes) + PERIOD, np.int64)
         near[at[np.isin(hashes, anchors)] + 1] = 1
         near = np.cumsum(near)
-        first = hash_runs(self.hashes, window)
-        n = len(first)
+        hashes = hash_runs(self.hashes, window)
+        n = len(hashes)
         found = np.flatnonzero((near[PERIOD:PERIOD + n] > near[:n]) & (self.left[:n] >= window))
-        second = hash_runs(self.hashes, window, SECOND_MULTIPLIER) >> np.uint64(32)
-        return found, first[found], second[found]
+        return found, hashes[found]
 
 
-def _group_starts(*sorted_keys: np.ndarray) -> np.ndarray:
-    new = np.zeros(len(sorted_keys[0]), bool)
-    new[:1] = True
-    for key in sorted_keys:
-        new[1:] |= key[1:] != key[:-1]
-    return np.flatnonzero(new)
+def _by_hash(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes, with the least and the greatest of the ids that have each."""
+    if not len(hashes):
+        return hashes, ids, ids
+    order = np.argsort(hashes, kind="stable")
+    hashes, ids = hashes[order], ids[order]
+    starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+    return hashes[starts], np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts)
+
+
+def _shard_of(docs: pa.Table, rows: int) -> np.ndarray:
+    return np.full(rows, docs["shard"][0].as_py() if rows else 0, np.int32)
 
 
 def _shard_anchors(window: int):
     def emit(docs: pa.Table) -> pa.Table:
         shard = ShardWords(docs)
         at, hashes = shard.anchors(window)
-        ids = shard.ids[shard.doc[at]]
-        order = np.argsort(hashes, kind="stable")
-        hashes, ids = hashes[order], ids[order]
-        starts = _group_starts(hashes)
-        several = (np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
-                   if len(ids) else np.zeros(0, bool))
-        return pa.table({"shard": np.full(len(starts), docs["shard"][0].as_py(), np.int32),
-                         "anchor": hashes[starts].view(np.int64), "several": several})
+        hashes, first, last = _by_hash(hashes, shard.ids[shard.doc[at]])
+        return pa.table({"shard": _shard_of(docs, len(hashes)), "anchor": hashes.view(np.int64),
+                         "several": first != last})
     return emit
 
 
 def _shard_windows(window: int):
     def emit(docs: pa.Table, anchors: pa.Table) -> pa.Table:
-        if not docs.num_rows or not anchors.num_rows:
-            none = np.zeros(0, np.int64)
-            return pa.table({"shard": none.astype(np.int32), "hash": none,
-                             "check": none.astype(np.int32), "first_id": none, "spread": none})
         shard = ShardWords(docs)
-        at, first, second = shard.windows(window, anchors["anchor"].to_numpy().view(np.uint64))
-        ids = shard.ids[shard.doc[at]]
-        order = np.lexsort((second, first))
-        first, second, ids = first[order], second[order], ids[order]
-        starts = _group_starts(first, second)
-        lowest = np.minimum.reduceat(ids, starts) if len(ids) else ids
-        highest = np.maximum.reduceat(ids, starts) if len(ids) else ids
-        return pa.table({"shard": np.full(len(starts), docs["shard"][0].as_py(), np.int32),
-                         "hash": first[starts].view(np.int64),
-                         "check": second[starts].astype(np.uint32).view(np.int32),
-                         "first_id": lowest, "spread": highest - lowest})
+        at, hashes = shard.windows(window, anchors["anchor"].to_numpy().view(np.uint64))
+        hashes, first, last = _by_hash(hashes, shard.ids[shard.doc[at]])
+        return pa.table({"shard": _shard_of(docs, len(hashes)), "hash": hashes.view(np.int64),
+                         "first_id": first, "spread": last - first})
     return emit
 
 
@@ -132,15 +125,12 @@ def _shard_texts(window: int):
         shard = ShardWords(docs)
         removed = np.zeros(len(shard.hashes), bool)
         if repeated.num_rows and len(removed):
-            first = hash_runs(shard.hashes, window)
-            second = (hash_runs(shard.hashes, window, SECOND_MULTIPLIER)
-                      >> np.uint64(32)).astype(np.uint32)
+            hashes = hash_runs(shard.hashes, window)
             known = repeated["hash"].to_numpy().view(np.uint64)
             order = np.argsort(known, kind="stable")
-            row = order[np.minimum(np.searchsorted(known[order], first), len(known) - 1)]
-            n = len(first)
-            again = ((known[row] == first)
-                     & (repeated["check"].to_numpy().view(np.uint32)[row] == second)
+            row = order[np.minimum(np.searchsorted(known[order], hashes), len(known) - 1)]
+            n = len(hashes)
+            again = ((known[row] == hashes)
                      & (repeated["first_id"].to_numpy()[row] < shard.ids[shard.doc[:n]])
                      & (shard.left[:n] >= window))
             change = np.zeros(len(removed) + 1, np.int64)
@@ -170,9 +160,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
     id_order = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+
+    @F.arrow_udf("binary")
+    def compressed(texts: pa.Array) -> pa.Array:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        return pa.array([text and pack(text) for text in texts.to_pylist()], pa.binary())
+
     rows = docs.select(
         F.pmod(F.xxhash64(id_order), F.lit(4 * partitions)).cast("int").alias("shard"),
-        id_order.alias("id_order"), F.col("text").cast("binary").alias("text"),
+        id_order.alias("id_order"), compressed(F.col("text").cast("binary")).alias("text"),
         F.struct(*kept).alias("row"))
     words = rows.groupBy("shard")  # one shuffle of the texts serves all three passes
 
@@ -181,10 +177,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
                .withColumn("shards", F.count(F.lit(1)).over(of_anchor))
                .where((F.col("shards") > 1) | F.col("several")).select("shard", "anchor"))
 
-    of_window = Window.partitionBy("hash", "check")
+    of_window = Window.partitionBy("hash")
     repeated = (words.cogroup(anchors.groupBy("shard"))
                 .applyInArrow(_shard_windows(window),
-                              "shard int, hash long, check int, first_id long, spread long")
+                              "shard int, hash long, first_id long, spread long")
                 .withColumn("last_id", F.col("first_id") + F.col("spread"))
                 .withColumn("first_id", F.min("first_id").over(of_window))
                 .where(F.col("first_id") < F.col("last_id")).drop("last_id", "spread"))

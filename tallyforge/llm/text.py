@@ -10,7 +10,6 @@ import numpy as np
 import xxhash
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-SECOND_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -28,14 +27,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def hash_runs(hashes: np.ndarray, length: int, multiplier: np.uint64 = MULTIPLIER) -> np.ndarray:
+def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     """One hash for each run of ``length`` consecutive word hashes."""
     count = len(hashes) - length + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
     total = hashes[:count].copy()
     for k in range(1, length):
-        total *= multiplier
+        total *= MULTIPLIER
         total += hashes[k:k + count]
     return mix(total)
 
