@@ -100,7 +100,8 @@ def line_verdicts(text: Column, rules: LineRules = LineRules()) -> Column:
     def judge(texts: pa.Array) -> pa.Array:
         return pa.array([judge_text(text or "", rules) for text in texts.to_pylist()],
                         type=JUDGED_ARROW)
-    return judge(text)
+    # Else a filter on the verdict would be moved below it and judge every text twice.
+    return judge.asNondeterministic()(text)
 
 
 JUDGED_ARROW = pa.struct([(name, {"long": pa.int64(), "boolean": pa.bool_(),
