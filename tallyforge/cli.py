@@ -15,6 +15,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import DataFrame
+
 from tallyforge.plans.ingest import ingest_jsonl_path
 from tallyforge.plans.jobs import define_outlier_view
 from tallyforge.plans.warehouse import Warehouse
@@ -45,11 +47,18 @@ def _parser() -> argparse.ArgumentParser:
 
     query = sub.add_parser("run-query", help="run Spark SQL over the warehouse and print it")
     query.add_argument("--warehouse", required=True)
-    query.add_argument("--limit", type=int, default=1000, help="rows to print")
+    query.add_argument("--limit", type=int, default=None, help="rows to print (default: all)")
     query.add_argument("sql")
     return p
 
 
+def _print_rows(rows: DataFrame, limit: int | None) -> None:
+    """Print the column names and the rows, tab-separated, a partition at a time."""
+    print("\t".join(rows.columns))
+    for row in (rows if limit is None else rows.limit(limit)).toLocalIterator():
+        print("\t".join("NULL" if value is None else str(value) for value in row))
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session("tallyforge", master=args.master)
@@ -69,7 +78,7 @@ def main(argv: list[str] | None = None) -> int:
         view.show(n=max(1, view.count()), truncate=False)
     else:
         wh.register_tables()
-        spark.sql(args.sql).show(n=args.limit, truncate=False)
+        _print_rows(spark.sql(args.sql), args.limit)
     return 0
 
 

@@ -14,6 +14,8 @@ Accepted forms, after trimming ASCII white space:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,11 @@ TIMESTAMP_PATTERN = (
 AMOUNT_PATTERN = r"^[+-]?[0-9]{1,15}(?:\.[0-9]{1,3})?$"
 
 
+def naive_timestamp(value: dt.datetime | None) -> Column:
+    """A literal that keeps the clock reading of ``value`` whatever the local time zone."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def trim_ascii(c: Column) -> Column:
     return F.regexp_replace(c, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")
 

@@ -108,7 +108,7 @@ def ready_rows(audited: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 # Lenient per-row verdict: only the key and the date format are checked.
 LENIENT_ID_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
-LENIENT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}$"
+LENIENT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}\z"
 
 
 def row_verdict(ranked: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyforge.operators.audit import TYPED_PREFIX, add_typed_values
 from tallyforge.operators.merge import apply_batches
 from tallyforge.operators.outliers import weekly_counts
 from tallyforge.schema import COLUMN_NAMES, DUPLICATE, FAILED, READY, REASONS
-from tallyforge.sources.jsonl import is_blank, parse_key_maps
+from tallyforge.sources.jsonl import is_blank, json_text, parse_key_maps
 
 
 def _unpivot(df: DataFrame, keys: list[str], pairs: dict[str, list[str]], name_col: str,
@@ -68,15 +68,16 @@ def late_votes(ready: DataFrame, min_lag_days: int = 7) -> DataFrame:
 
 def undeclared_keys(feed_lines: DataFrame) -> DataFrame:
     """Keys outside the declared schema (case-sensitive), per file."""
-    maps = parse_key_maps(feed_lines.select("file_name", "line"), keep=["file_name"])
-    entries = maps.select("file_name", F.explode("fields").alias("key_name", "value"))
+    maps = parse_key_maps(feed_lines.select("file_name", "line_no", "line"), keep=["file_name", "line_no"])
+    entries = maps.select("file_name", "line_no", F.explode("fields").alias("key_name", "value"))
     declared = F.lit(COLUMN_NAMES)
     extra = entries.where(~F.array_contains(declared, F.col("key_name")))
     # A JSON null has no text in the map; its JSON text is "null".
-    length = F.coalesce(F.length("value"), F.lit(4))
-    return (extra.groupBy("file_name", "key_name")
+    length = F.coalesce(F.length(json_text(F.col("value"))), F.lit(4))
+    by_line = extra.groupBy("file_name", "line_no", "key_name").agg(F.max(length).alias("length"))
+    return (by_line.groupBy("file_name", "key_name")
             .agg(F.count(F.lit(1)).cast("bigint").alias("line_count"),
-                 F.max(length).cast("bigint").alias("max_value_length")))
+                 F.max("length").cast("bigint").alias("max_value_length")))
 
 
 def ready_with_order(audit: DataFrame, files: DataFrame) -> DataFrame:

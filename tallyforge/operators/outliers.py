@@ -13,6 +13,8 @@ per calendar year, so windows over it with no or coarse partitioning
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,18 +110,17 @@ def outlier_weeks_trailing(votes: DataFrame, span: int = 8,
             .select("Year", "WeekNumber", "VoteCount", "trailing_mean"))
 
 
-def robust_outlier_weeks(votes: DataFrame, low: float = LOW, high: float = HIGH,
-                         max_rounds: int = 1000) -> DataFrame:
+def robust_outlier_weeks(votes: DataFrame, low: float = LOW, high: float = HIGH) -> DataFrame:
     """Flag outliers repeatedly against the mean of the weeks not yet flagged.
 
     Round 1 equals :func:`outlier_weeks`; each further round recomputes the
     mean over unflagged weeks and flags unflagged weeks outside its band,
-    until a round flags nothing or no week is left. Each round is one small
-    job over the cached weekly table.
+    until a round flags nothing or no week is left. Every other round flags a
+    week, so the rounds end. Each is one small job over the cached weekly table.
     """
     state = weekly_counts(votes).withColumn("flag_round", F.lit(None).cast("bigint")).cache()
     mean = None
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         mean = state.where(F.col("flag_round").isNull()).agg(
             F.avg(F.col("VoteCount").cast("double")).alias("m")).first()["m"]
         if mean is None:

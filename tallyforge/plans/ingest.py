@@ -91,7 +91,7 @@ class FeedLoader:
             ready = ready_rows(add_typed_values(self.audit_of(f.file_name)))
             self.wh.upsert(ready, stamp=f.landed_at)
         except Exception as exc:
-            self.record(f.file_name, started, FAILED_RUN, str(exc)[:4000])
+            self.record(f.file_name, started, FAILED_RUN, str(exc))
             raise
         self.record(f.file_name, started, SUCCEEDED, None)
 

@@ -20,7 +20,7 @@ from tallyforge.operators.ranking import row_number_in_groups
 from tallyforge.plans.ingest import (FeedLoader, landed_files, load_order_frame, pending_files,
                                      require_landed, seed_load_log)
 from tallyforge.plans.views import outlier_weeks_view_sql
-from tallyforge.plans.warehouse import Warehouse
+from tallyforge.plans.warehouse import VOTES_TABLE_COLUMNS, Warehouse
 from tallyforge.schema import COLUMN_NAMES
 from tallyforge.session import fresh_path, shared_dir
 from tallyforge.sources.archives import scan_archives
@@ -317,9 +317,9 @@ def ingest_feed_file(spark: SparkSession, tables_dir: str, file_name: str | None
     """Load one landed file (default: the first in landing order) over vote_history."""
     feed = _feed(spark, tables_dir)
     files = landed_files(feed)
-    target = require_landed(feed, file_name) if file_name else files[:1]
+    chosen = files[:1] if file_name is None else [require_landed(feed, file_name)]
     wh = new_warehouse(spark, tables_dir, "ingest-file")
-    FeedLoader(wh).load(feed, [target] if file_name else target)
+    FeedLoader(wh).load(feed, chosen)
     return wh.votes()
 
 
@@ -437,7 +437,7 @@ def history_dedup_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .where(F.col("n") > 1).select("id_range").distinct())
     ranges = [r[0] for r in repeated.collect()]
     if ranges:
-        affected = wh.read_ranges(ranges).select(*COLUMN_NAMES)
+        affected = wh.read_ranges(ranges).select(*VOTES_TABLE_COLUMNS)
         wh.rewrite_ranges(activity.newest_per_id(affected))
     return wh.votes()
 

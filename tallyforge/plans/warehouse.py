@@ -13,6 +13,12 @@ Tables (folders under ``root``):
 * ``load_log``: one row per load attempt (append only).
 * ``malformed_lines``: quarantined lines that are not one JSON object.
 
+Replaced key ranges are published whole. The new ranges are first written beside
+the table, under ``_swaps``, and moved in when they are complete. If that stops
+half-way, opening the warehouse again moves the old ranges back, so the table is
+as it was before the load. One process at a time may write to a warehouse, and
+none may open it meanwhile.
+
 The namespace holds a table over each folder (declared with its schema) and
 the stored views, such as ``outlier_weeks``. View definitions are stored in
 the root too, so :meth:`Warehouse.open` in a new process registers them again.
@@ -20,15 +26,18 @@ the root too, so :meth:`Warehouse.open` in a new process registers them again.
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyforge.functions.sql_functions import register_sql_functions
+from tallyforge.functions.values import naive_timestamp
 from tallyforge.operators.merge import upsert
 from tallyforge.schema import COLUMN_NAMES, DEFAULT_RANGE_WIDTH
-from tallyforge.session import list_dir_names, path_exists
+from tallyforge.session import file_system, list_dir_names, path_exists
 
 VOTES_TABLE_COLUMNS = COLUMN_NAMES + ["DW_INSERT"]
 LOAD_LOG_SCHEMA = ("run_id bigint, file_name string, started_at timestamp_ntz, "
@@ -62,6 +71,7 @@ class Warehouse:
         self.range_width = int(range_width or DEFAULT_RANGE_WIDTH)
         self._width_given = range_width is not None
         self._ranges: set[int] | None = None  # stored key ranges; one writer assumed
+        self._written: set[str] = set()  # folders of key ranges that this object wrote
 
     # ---- paths -----------------------------------------------------------
     def path(self, table: str) -> str:
@@ -74,10 +84,12 @@ class Warehouse:
     # ---- namespace -------------------------------------------------------
     @classmethod
     def open(cls, spark: SparkSession, root: str, **kw) -> Warehouse:
-        """Open (or create) a warehouse and register its tables and views."""
+        """Open (or create) a warehouse and register its tables, views and SQL functions."""
         wh = cls(spark, root, **kw)
+        wh._undo_swaps()
         wh._load_settings()
         wh.register_tables()
+        register_sql_functions(spark)
         if path_exists(spark, wh.path("_views")):
             for row in spark.read.json(wh.path("_views")).collect():
                 spark.sql(row["ddl"])
@@ -174,6 +186,7 @@ class Warehouse:
         self._laid_out(rows, full=ordered).write.mode("errorifexists").partitionBy("id_range") \
             .parquet(self.votes_path)
         self._ranges = None
+        self._written = set(list_dir_names(self.spark, self.votes_path))
         (self.spark.createDataFrame([(self.range_width,)], "range_width bigint")
          .write.mode("errorifexists").json(self.path("_settings")))
         self._refresh("votes")
@@ -209,23 +222,54 @@ class Warehouse:
         return self.votes_with_range().select(*cols)
 
     def rewrite_ranges(self, rows: DataFrame) -> None:
-        """Replace exactly the id ranges present in ``rows`` (dynamic overwrite).
+        """Replace exactly the id ranges present in ``rows``, all or none of them.
 
-        The new files are staged and swapped in when the write job commits;
-        ranges absent from ``rows`` keep their files untouched.
+        Ranges absent from ``rows`` keep their files untouched. Replaced files are
+        deleted if this object wrote them, else they stay in the swap's folder.
         """
-        (self._laid_out(rows).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("id_range").parquet(self.votes_path))
+        swap = f"{self.path('_swaps')}/{uuid.uuid4().hex}"
+        self._laid_out(rows).write.partitionBy("id_range").parquet(f"{swap}/new")
+        fs, path = file_system(self.spark, self.root)
+        fs.mkdirs(path(f"{swap}/old"))
+        names = [n for n in list_dir_names(self.spark, f"{swap}/new") if n.startswith("id_range=")]
+        for name in names:
+            self._move(f"{self.votes_path}/{name}", f"{swap}/old/{name}")
+            self._move(f"{swap}/new/{name}", f"{self.votes_path}/{name}")
+        fs.create(path(f"{swap}/done")).close()
+        for name in self._written.intersection(names):
+            fs.delete(path(f"{swap}/old/{name}"), True)
+        self._written.update(names)
         self._refresh("votes")
 
+    def _move(self, source: str, target: str) -> None:
+        """Move a folder; one that doesn't exist is moved as an empty one."""
+        fs, path = file_system(self.spark, self.root)
+        if not fs.exists(path(source)):
+            fs.mkdirs(path(target))
+        elif not fs.rename(path(source), path(target)):
+            raise OSError(f"{source} can't be moved to {target}")
+
+    def _undo_swaps(self) -> None:
+        """Move back the key ranges of swaps that stopped before all were in place."""
+        fs, path = file_system(self.spark, self.root)
+        for swap in (f"{self.path('_swaps')}/{n}" for n in list_dir_names(self.spark, self.path("_swaps"))):
+            if fs.exists(path(f"{swap}/done")):
+                continue
+            fs.mkdirs(path(f"{swap}/undone"))
+            for name in list_dir_names(self.spark, f"{swap}/old"):
+                if fs.exists(path(f"{self.votes_path}/{name}")):
+                    self._move(f"{self.votes_path}/{name}", f"{swap}/undone/{name}")
+                if list_dir_names(self.spark, f"{swap}/old/{name}"):
+                    self._move(f"{swap}/old/{name}", f"{self.votes_path}/{name}")
+            fs.create(path(f"{swap}/done")).close()
+
     def upsert(self, ready: DataFrame, stamp=None) -> None:
         """Delete stored rows whose Id has a ready row, then insert the ready rows.
 
         Only the key ranges holding a ready Id are listed, read and rewritten;
         the list of those ranges is small (one entry per touched range).
         """
-        ready = ready.withColumn("DW_INSERT", F.lit(stamp).cast("timestamp_ntz"))
+        ready = ready.withColumn("DW_INSERT", naive_timestamp(stamp))
         touched = self.touched_ranges(ready)
         current = self.read_ranges(touched)
         merged = upsert(current.select(*VOTES_TABLE_COLUMNS), ready.select(*VOTES_TABLE_COLUMNS))

@@ -57,11 +57,9 @@ def archive_lines(archives: DataFrame, batch_rows: int = 50_000) -> DataFrame:
         if out["line"]:
             yield flush()
 
-    # Arrow batches are capped by rows, not bytes: rebalancing first lets adaptive
-    # execution size tasks by payload bytes, so one task never gathers many
-    # large archives.
-    return (archives.select("archive_name", "payload").hint("rebalance")
-            .mapInPandas(member_lines, MEMBER_LINES_SCHEMA))
+    # Spark bounds the batches by bytes as well as rows (maxBytesPerBatch), so a task
+    # holds few large archives at a time and each is unpacked where it is read.
+    return archives.select("archive_name", "payload").mapInPandas(member_lines, MEMBER_LINES_SCHEMA)
 
 
 def scan_archives(archives: DataFrame) -> DataFrame:

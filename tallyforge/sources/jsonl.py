@@ -1,12 +1,18 @@
 """JSON Lines parsing with a declared all-string schema.
 
 A line is *well formed* when, ignoring surrounding white space, it is
-exactly one JSON object. The check wraps the line in ``[...]`` and parses
-it as an array of records: two objects in a row, trailing comments, a bare
-``null``, an array, single quotes or a cut-off object all fail to give a
-one-element array of objects. Non-string values keep their JSON text, keys
-match case-sensitively and absent keys give null. Malformed lines become
-all-null records flagged ``is_malformed`` instead of failing the read.
+exactly one JSON object. The check puts the line in an array before a closing
+mark, an object that holds the line's hash, and asks for exactly these two
+elements: two objects in a row, trailing text or comments, a bare ``null``, an
+array, single quotes or a cut-off object all fail it. A line cannot hold its
+own hash, so it cannot close the array early either. Non-string values keep
+their JSON text, keys match case-sensitively and absent keys give null.
+Malformed lines become all-null records flagged ``is_malformed`` instead of
+failing the read.
+
+The JSON parser would write the number ``1e3`` as ``1000.0``. Bare numbers are
+therefore quoted before parsing, between two characters that Unicode keeps out
+of texts, and these marks are taken off the values again.
 """
 
 from __future__ import annotations
@@ -30,6 +36,12 @@ JSON_OPTIONS = {
 }
 
 BLANK_PATTERN = r"^\s*$"
+END_KEY = "_end"
+# The stretch up to the next bare number, stepping over strings, and the number.
+BARE_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+               r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)")
+MAYBE_BARE_NUMBER = r"[:\[,]\s*-?[0-9]"
+OPEN, CLOSE = "\ufdd0", "\ufdd1"
 
 
 def is_blank(line: Column) -> Column:
@@ -37,9 +49,22 @@ def is_blank(line: Column) -> Column:
     return line.rlike(BLANK_PATTERN)
 
 
-def _single_object(line: Column, element_type: T.DataType) -> Column:
-    wrapped = F.concat(F.lit("["), line, F.lit("]"))
-    return F.from_json(wrapped, T.ArrayType(element_type), JSON_OPTIONS)
+def _single_object(line: Column, element_type: T.DataType) -> tuple[Column, Column]:
+    """The line's record, and whether the line is exactly one object."""
+    quoted = F.when(line.rlike(MAYBE_BARE_NUMBER), F.regexp_replace(
+        line, BARE_NUMBER, f'$1"{OPEN}$2{CLOSE}"')).otherwise(line)
+    end = F.md5(line.cast("binary"))
+    wrapped = F.concat(F.lit("["), quoted, F.lit(f',{{"{END_KEY}":"'), end, F.lit('"}]'))
+    elements = F.from_json(wrapped, T.ArrayType(element_type), JSON_OPTIONS)
+    ok = ((F.size(elements) == 2) & F.get(elements, 0).isNotNull()
+          & (F.get(elements, 1)[END_KEY] == end))
+    return F.get(elements, 0), F.coalesce(ok, F.lit(False))
+
+
+def json_text(value: Column) -> Column:
+    """A parsed value without the marks around its numbers."""
+    return F.when(value.contains(OPEN), F.regexp_replace(
+        value, f'"?{OPEN}([^{CLOSE}]*){CLOSE}"?', "$1")).otherwise(value)
 
 
 def parse_records(lines: DataFrame, line_col: str = "line",
@@ -47,13 +72,12 @@ def parse_records(lines: DataFrame, line_col: str = "line",
     """One row per non-blank line: ``keep`` columns, the declared string
     columns and ``is_malformed``."""
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    arr = _single_object(F.col(line_col), schema)
-    rec = F.get(arr, 0)
-    well_formed = F.coalesce(F.size(arr) == 1, F.lit(False)) & rec.isNotNull()
+    rec, well_formed = _single_object(
+        F.col(line_col), T.StructType([*schema.fields, T.StructField(END_KEY, T.StringType())]))
     parsed = (lines.where(~is_blank(F.col(line_col)))
               .select(*keep, F.when(well_formed, rec).alias("_rec"),
                       (~well_formed).alias("is_malformed")))
-    return parsed.select(*keep, *[F.col("_rec")[c].alias(c) for c in schema.fieldNames()],
+    return parsed.select(*keep, *[json_text(F.col("_rec")[c]).alias(c) for c in schema.fieldNames()],
                          "is_malformed")
 
 
@@ -65,11 +89,12 @@ def scan_feed(feed_lines: DataFrame) -> DataFrame:
 
 def parse_key_maps(lines: DataFrame, line_col: str = "line",
                    keep: list[str] | None = None) -> DataFrame:
-    """Well-formed lines as ``map<string,string>`` of every key they hold."""
+    """Well-formed lines as ``map<string,string>`` of every key they hold.
+
+    A key that a line repeats stands in its map as often.
+    """
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    arr = _single_object(F.col(line_col), T.MapType(T.StringType(), T.StringType()))
-    rec = F.get(arr, 0)
-    ok = F.coalesce(F.size(arr) == 1, F.lit(False)) & rec.isNotNull()
+    rec, ok = _single_object(F.col(line_col), T.MapType(T.StringType(), T.StringType()))
     return (lines.where(~is_blank(F.col(line_col)))
             .select(*keep, rec.alias("fields"), ok.alias("_ok"))
             .where("_ok").drop("_ok"))
