@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tallyforge.llm.text import mix
 
 WORD = re.compile(r" *[^ ]+| +")
-ROWS_AT_ONCE = 2500
+CHARACTERS_AT_ONCE = 5_000_000  # of the texts sampled together; bounds a task's memory
 SPACE = "▁"  # how the vocabulary writes a space
 
 
@@ -76,11 +76,12 @@ class PieceSampler:
         self.piece_at = np.array([pieces.get(text, -1) for text in prefixes])
 
     def _edges(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
-        """First and last character and piece of every piece that the words hold.
+        """First and last character and piece of every piece that the words hold, and
+        how many shorter pieces end at the same character.
 
         A character that is no piece itself gets a number beyond the vocabulary.
         """
-        found = []
+        found, ending = [], np.zeros(len(codes), np.int64)
         at, prefix, length = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0
         while len(at):
             step = prefix << 21 | codes[at + length]
@@ -89,12 +90,15 @@ class PieceSampler:
             at, prefix = at[known], self.step_to[row[known]]
             piece = self.piece_at[prefix]
             whole = piece >= 0
-            found.append((at[whole], at[whole] + length, piece[whole]))
+            last = at[whole] + length
+            found.append((at[whole], last, piece[whole], ending[last]))
+            ending[last] += 1
             if not length:
                 lacking = np.ones(len(codes), bool)
                 lacking[at[whole]] = False
                 lacking = np.flatnonzero(lacking)
-                found.append((lacking, lacking, self.size + codes[lacking]))
+                found.append((lacking, lacking, self.size + codes[lacking], ending[lacking]))
+                ending[lacking] += 1
             length += 1
             longer = left[at] > length
             at, prefix = at[longer], prefix[longer]
@@ -116,12 +120,14 @@ class PieceSampler:
         node = np.empty(len(codes), np.int64)
         node[np.argsort(place, kind="stable")] = np.arange(len(codes))
 
-        first, last, piece = self._edges(codes, np.repeat(lengths, lengths) - place)
-        order = np.argsort(node[last], kind="stable")
-        first, target, piece = first[order], node[last[order]], piece[order]
+        first, last, piece, rank = self._edges(codes, np.repeat(lengths, lengths) - place)
+        target = node[last]
+        group = np.concatenate(([0], np.cumsum(np.bincount(target, minlength=len(codes)))))
+        order = np.empty(len(target), np.int64)
+        order[group[target] + rank] = np.arange(len(target))
+        first, target, piece, rank = first[order], target[order], piece[order], rank[order]
         source = np.where(place[first] > 0, node[first - 1], -1)
         chance = self.chance[np.minimum(piece, self.size)]
-        group = np.concatenate(([0], np.cumsum(np.bincount(target, minlength=len(codes)))))
         total = np.zeros(len(codes) + 1)  # logarithms; the last one belongs to source -1
         level = np.concatenate(([0], np.cumsum(np.bincount(place)))) if len(codes) else [0]
         for low, high in zip(level[:-1], level[1:]):
@@ -133,7 +139,6 @@ class PieceSampler:
             total[low:high] = top + np.log(np.add.reduceat(
                 np.exp(chance[begin:end] - np.repeat(top, size)), starts))
         share = np.exp(chance - total[target])
-        rank = np.arange(len(target)) - group[target]
         for k in range(1, rank.max() + 1):  # add up within each node alone
             at = np.flatnonzero(rank == k)
             share[at] += share[at - 1]
@@ -203,13 +208,18 @@ def sampled_pieces(text: Column, key: Column, model_file: str, seed: int = 0,
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
         if model_file not in samplers:
             samplers[model_file] = PieceSampler(model_file, sharpness)
-        parts = []
-        for at in range(0, len(texts), ROWS_AT_ONCE):
-            rows = [text or "" for text in texts.slice(at, ROWS_AT_ONCE).to_pylist()]
-            ids, counts = samplers[model_file].sample(rows, _seeds(keys.slice(at, ROWS_AT_ONCE), seed))
-            ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-            parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(ids, pa.int32())))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        rows, seeds = [text or "" for text in texts.to_pylist()], _seeds(keys, seed)
+        ids, counts, begin, held = [], [], 0, 0
+        for end in range(1, len(rows) + 1):
+            held += len(rows[end - 1])
+            if held >= CHARACTERS_AT_ONCE or end == len(rows):
+                part = samplers[model_file].sample(rows[begin:end], seeds[begin:end])
+                ids.append(part[0])
+                counts.append(part[1])
+                begin, held = end, 0
+        ends = np.cumsum(np.concatenate([[0], *counts])).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(
+            np.concatenate([np.zeros(0, np.int32), *ids]), pa.int32()))
     return encode(text, key.cast("string"))
 
 
