@@ -220,7 +220,8 @@ def sampled_pieces(text: Column, key: Column, model_file: str, seed: int = 0,
         ends = np.cumsum(np.concatenate([[0], *counts])).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(
             np.concatenate([np.zeros(0, np.int32), *ids]), pa.int32()))
-    return encode(text, key.cast("string"))
+    # Else a function of the ids, such as decoding, would sample every text again.
+    return encode.asNondeterministic()(text, key.cast("string"))
 
 
 def decoded_text(ids: Column, model_file: str) -> Column:
