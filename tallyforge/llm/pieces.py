@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from tallyforge.llm.text import mix
 
 WORD = re.compile(r" *[^ ]+| +")
-CHARACTERS_AT_ONCE = 5_000_000  # of the texts sampled together; bounds a task's memory
+CHARACTERS_AT_ONCE = 2_000_000  # of the texts sampled together; bounds a task's memory
 SPACE = "▁"  # how the vocabulary writes a space
 
 
@@ -187,8 +188,15 @@ class PieceSampler:
             np.frombuffer(b"".join(spelled), np.uint8)]
         return wide.astype(np.int32), np.bincount(row, width, len(counts)).astype(np.int64)
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode()
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts of rows of ids that stand one behind the other and end at ``ends``."""
+        spelled = np.frombuffer(b"".join(self.bytes_of), np.uint8)
+        lengths = np.fromiter(map(len, self.bytes_of), np.int64, self.size)
+        begins, width = np.cumsum(lengths) - lengths, lengths[ids]
+        behind = np.concatenate(([0], np.cumsum(width)))
+        text = spelled[np.repeat(begins[ids] - behind[:-1], width) + np.arange(behind[-1])].tobytes()
+        stops = behind[ends].tolist()
+        return [text[start + 1:stop].decode() for start, stop in zip([0, *stops], stops)]
 
 
 def _seeds(keys: pa.Array, seed: int) -> np.ndarray:
@@ -232,8 +240,13 @@ def decoded_text(ids: Column, model_file: str) -> Column:
     def decode(rows: pa.Array) -> pa.Array:
         if model_file not in samplers:
             samplers[model_file] = PieceSampler(model_file)
-        return pa.array([ids if ids is None else samplers[model_file].decode(ids)
-                         for ids in rows.to_pylist()], pa.string())
+        parts = []
+        for at in range(0, len(rows), 1000):
+            part = rows.slice(at, 1000)
+            counts = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)
+            texts = samplers[model_file].decode(part.flatten().to_numpy(), np.cumsum(counts))
+            parts += [text if known else None for text, known in zip(texts, part.is_valid().to_pylist())]
+        return pa.array(parts, pa.string())
     return decode(ids)
 
 
