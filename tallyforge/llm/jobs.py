@@ -12,7 +12,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.llm.fingerprints import fingerprint, fingerprint_text, likeness, with_next_row
 from tallyforge.llm.line_rules import apply_line_rules
 from tallyforge.llm.near_copies import group_near_copies
 from tallyforge.llm.packing import pack_documents
@@ -91,32 +90,6 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, tables_dir, "pages"), rule_table(spark, SITE_RULES))
 
 
-def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of a document's fingerprint survives when its last third is replaced.
-
-    The new end is the start of the next document by descending id. ``near_edited``
-    and ``near_next`` compare the fingerprint with the edited text's and with the
-    next document's.
-    """
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next_row(docs.withColumn("marks", fingerprint(F.col("text"))), "doc_id",
-                         ["text", "marks"], ranges)
-    cut = F.floor(F.length("text") / 3).cast("int")
-    edited = docs.select("doc_id", "text", "marks", F.col("next.marks").alias("next_marks"), F.concat(
-        F.substring("text", F.lit(1), F.length("text") - cut),
-        F.substring("next.text", F.lit(1), cut)).alias("edited"))
-    edited = edited.withColumn("edited_marks", fingerprint(F.col("edited")))
-    return edited.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint_text(F.col("marks")).alias("fingerprint"),
-        fingerprint_text(F.col("edited_marks")).alias("edited_fingerprint"),
-        likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
-        likeness(F.col("marks"), F.col("next_marks")).alias("near_next"))
-
-
 def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")

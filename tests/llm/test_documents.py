@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyforge.llm.fingerprints import fingerprint, likeness, with_next_row
+from tallyforge.llm.fingerprints import fingerprint, likeness
 from tallyforge.llm.line_rules import apply_line_rules
 from tallyforge.llm.near_copies import group_near_copies
 from tallyforge.llm.packing import pack_documents
@@ -185,14 +185,6 @@ def test_fingerprints(docs):
     assert max(2**31 - 1 - (m & (2**31 - 1)) for m in tied) >= 6, "the rightmost of equal hashes"
 
 
-def test_next_row(spark):
-    for ids in ([5, 3, 9, 1, 7, 2, 100, 44], [1], []):
-        rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")
-        got = {r["doc_id"]: r["next"]["text"] for r in with_next_row(rows, "doc_id", ["text"], 3).collect()}
-        order = sorted(ids, reverse=True)
-        assert got == {i: f"t{order[(k + 1) % len(order)]}" for k, i in enumerate(order)}
-
-
 @pytest.mark.parametrize("apply", [remove_repeated_passages, group_near_copies, apply_line_rules])
 def test_empty_table(spark, apply):
     assert apply(spark.createDataFrame([], "doc_id long, text string")).count() == 0
