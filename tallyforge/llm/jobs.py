@@ -17,7 +17,7 @@ from tallyforge.llm.near_copies import group_near_copies
 from tallyforge.llm.packing import pack_documents
 from tallyforge.llm.page_text import extract_pages
 from tallyforge.llm.passages import remove_repeated_passages
-from tallyforge.llm.pieces import decoded_text, encode_documents
+from tallyforge.llm.pieces import encode_documents
 from tallyforge.llm.preference import LIMIT, fit_quality_model, quality_score
 from tallyforge.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from tallyforge.llm.url_rules import UrlRule, judge_urls, rule_table
@@ -41,10 +41,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampled piece ids of each document, and whether they decode to the exact text."""
-    model = vocabulary("piece_bpe_32k.model")
-    encoded = encode_documents(read_table(spark, tables_dir, "documents"), model)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", (
-        decoded_text(F.col("ids"), model) == F.coalesce("text", F.lit(""))).alias("lossless"))
+    encoded = encode_documents(read_table(spark, tables_dir, "documents"),
+                               vocabulary("piece_bpe_32k.model"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "lossless")
 
 
 def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -206,32 +206,42 @@ def _seeds(keys: pa.Array, seed: int) -> np.ndarray:
 
 def sampled_pieces(text: Column, key: Column, model_file: str, seed: int = 0,
                    sharpness: float = 1.0) -> Column:
-    """Piece ids of a text column, sampled by ``key``; none for a null or empty text.
+    """A struct for each text: its piece ``ids``, sampled by ``key``, and ``lossless``,
+    whether they decode to the exact text. A null or empty text has no ids.
 
-    Rows with the same key and text get the same ids.
+    Rows with the same key and text get the same ids. Decoding takes place beside the
+    sampling, so the ids need no second pass through Python to be checked.
     """
     samplers: dict[str, PieceSampler] = {}
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids:array<int>,lossless:boolean>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
         if model_file not in samplers:
             samplers[model_file] = PieceSampler(model_file, sharpness)
-        rows, seeds = [text or "" for text in texts.to_pylist()], _seeds(keys, seed)
-        ids, counts, begin, held = [], [], 0, 0
-        for end in range(1, len(rows) + 1):
-            held += len(rows[end - 1])
-            if held >= CHARACTERS_AT_ONCE or end == len(rows):
-                part = samplers[model_file].sample(rows[begin:end], seeds[begin:end])
-                ids.append(part[0])
-                counts.append(part[1])
-                begin, held = end, 0
-        ends = np.cumsum(np.concatenate([[0], *counts])).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(
-            np.concatenate([np.zeros(0, np.int32), *ids]), pa.int32()))
-    # Else a function of the ids, such as decoding, would sample every text again.
+        sampler, seeds = samplers[model_file], _seeds(keys, seed)
+        ids, counts, lossless, begin = [np.zeros(0, np.int32)], [[0]], [], 0
+        for end in _part_ends(texts):
+            part = [text or "" for text in texts.slice(begin, end - begin).to_pylist()]
+            drawn, lengths = sampler.sample(part, seeds[begin:end])
+            lossless += map(str.__eq__, part, sampler.decode(drawn, np.cumsum(lengths)))
+            ids.append(drawn)
+            counts.append(lengths)
+            begin = end
+        ends = np.cumsum(np.concatenate(counts)).astype(np.int32)
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids), pa.int32())),
+             pa.array(lossless, pa.bool_())], ["ids", "lossless"])
+    # Else each field of the struct would sample every text again.
     return encode.asNondeterministic()(text, key.cast("string"))
 
 
+def _part_ends(texts: pa.Array) -> list[int]:
+    """Where to cut ``texts`` into parts of about ``CHARACTERS_AT_ONCE``."""
+    held = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    part = held // CHARACTERS_AT_ONCE
+    return [*(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(texts)]
+
+
 def decoded_text(ids: Column, model_file: str) -> Column:
     """The text of a column of piece ids; null stays null."""
     samplers: dict[str, PieceSampler] = {}
@@ -251,6 +261,8 @@ def decoded_text(ids: Column, model_file: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, model_file: str, seed: int = 0) -> DataFrame:
-    """``docs`` (doc_id, text) with the sampled piece ids of each text in ``ids``."""
+    """``docs`` (doc_id, text) with the sampled piece ids of each text in ``ids``, and
+    in ``lossless`` whether they decode to the exact text."""
     return docs.select("doc_id", "text", sampled_pieces(
-        F.col("text"), F.col("doc_id"), model_file, seed).alias("ids"))
+        F.col("text"), F.col("doc_id"), model_file, seed).alias("pieces")).select(
+        "doc_id", "text", "pieces.*")

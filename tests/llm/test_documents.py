@@ -135,12 +135,12 @@ def test_sampled_pieces_round_trip(docs, spark):
         (i, "the neighbourhood remembered everything " * 20) for i in (30, 31)], "doc_id long, text string")
     texts = docs.select("doc_id", "text").unionByName(odd)
     got = encode_documents(texts, model).withColumn("again", decoded_text(F.col("ids"), model)).collect()
-    assert all(r["again"] == (r["text"] or "") for r in got)
+    assert all(r["again"] == (r["text"] or "") and r["lossless"] for r in got)
     ids = {r["doc_id"]: r["ids"] for r in got}
     rerun = {r["doc_id"]: r["ids"] for r in encode_documents(texts.repartition(5), model).collect()}
     assert ids == rerun
     assert ids[30] != ids[31], "each row draws its own segmentation"
-    sharp = texts.select("doc_id", sampled_pieces(F.col("text"), F.lit(1), model, 0, 40.0).alias("ids"))
+    sharp = texts.select("doc_id", sampled_pieces(F.col("text"), F.lit(1), model, 0, 40.0)["ids"].alias("ids"))
     sharp = {r["doc_id"]: r["ids"] for r in sharp.collect()}
     assert sharp[30] == sharp[31] and len(sharp[30]) < len(ids[30])
 
