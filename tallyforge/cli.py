@@ -1,6 +1,7 @@
 """Command line: load JSON Lines files, define and print outlier weeks, run SQL.
 
     python -m tallyforge [--range-width W] ingest-data --warehouse DIR PATH [--history PARQUET] [--strict]
+    python -m tallyforge fold-loads --warehouse DIR
     python -m tallyforge detect-outliers --warehouse DIR
     python -m tallyforge run-query    --warehouse DIR "SELECT ..."
 
@@ -42,6 +43,9 @@ def _parser() -> argparse.ArgumentParser:
                         help="rank only valid lines, on typed values")
     ingest.add_argument("path", help="file, folder or glob of JSON Lines files")
 
+    fold = sub.add_parser("fold-loads", help="write the loads so far into the stored votes table")
+    fold.add_argument("--warehouse", required=True)
+
     outliers = sub.add_parser("detect-outliers", help="define and print the outlier_weeks view")
     outliers.add_argument("--warehouse", required=True)
 
@@ -72,6 +76,8 @@ def main(argv: list[str] | None = None) -> int:
         loaded = ingest_jsonl_path(wh, args.path, strict=args.strict)
         wh.register_tables()
         print(f"loaded {len(loaded)} file(s); votes table has {wh.votes().count()} rows")
+    elif args.command == "fold-loads":
+        wh.fold_loads()
     elif args.command == "detect-outliers":
         define_outlier_view(wh)
         view = spark.table(wh.table_name("outlier_weeks"))

@@ -7,10 +7,11 @@ A load has two phases:
    its raw columns). Ranking works within a file only, so this does not
    depend on the votes table and runs as one parallel job for all files.
 2. **Apply** the files one by one in landing order (landed_at, file_name):
-   each file's ready rows replace all stored rows of their Ids, rewriting
-   only the key ranges that hold those Ids. The table is stored after each
-   file, so a stop resumes from the last stored state and a failed file
-   leaves the table as it was before that file.
+   each file's ready rows replace all stored rows of their Ids. They are stored
+   as a load beside the table, or in place, by rewriting the key ranges that
+   hold those Ids. Either is complete before the next file starts, so a stop
+   resumes from the last stored state and a failed file leaves the table as it
+   was before that file.
 """
 
 from __future__ import annotations
@@ -56,11 +57,12 @@ class FeedLoader:
     """Loads landed feed files into a :class:`Warehouse`."""
 
     def __init__(self, warehouse: Warehouse, strict: bool = False,
-                 hot_group_rows: int | None = None):
+                 hot_group_rows: int | None = None, in_place: bool = False):
         self.wh = warehouse
         self.spark = warehouse.spark
         self.strict = strict
         self.hot_group_rows = hot_group_rows
+        self.in_place = in_place
         self._next_run_id: int | None = None
 
     # ---- phase 1 ---------------------------------------------------------
@@ -89,7 +91,8 @@ class FeedLoader:
         started = dt.datetime.now()
         try:
             ready = ready_rows(add_typed_values(self.audit_of(f.file_name)))
-            self.wh.upsert(ready, stamp=f.landed_at)
+            store = self.wh.upsert if self.in_place else self.wh.append_load
+            store(ready, stamp=f.landed_at)
         except Exception as exc:
             self.record(f.file_name, started, FAILED_RUN, str(exc))
             raise

@@ -25,7 +25,7 @@ from tallyforge.schema import COLUMN_NAMES
 from tallyforge.session import fresh_path, shared_dir
 from tallyforge.sources.archives import scan_archives
 from tallyforge.sources.jsonl import is_blank, parse_records, scan_feed
-from tallyforge.sources.tables import VOTE_TABLES, read_table
+from tallyforge.sources.tables import VOTE_TABLES, read_table, table_path
 
 
 def _votes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,10 +324,10 @@ def ingest_feed_file(spark: SparkSession, tables_dir: str, file_name: str | None
 
 
 def ingest_all(spark: SparkSession, tables_dir: str, strict: bool = False, times: int = 1,
-               label: str = "ingest-all") -> Warehouse:
+               label: str = "ingest-all", in_place: bool = False) -> Warehouse:
     feed = _feed(spark, tables_dir)
     wh = new_warehouse(spark, tables_dir, label)
-    FeedLoader(wh, strict=strict).load(feed, times=times)
+    FeedLoader(wh, strict=strict, in_place=in_place).load(feed, times=times)
     return wh
 
 
@@ -348,7 +348,7 @@ def strict_ingest_all_feed_files(spark: SparkSession, tables_dir: str) -> DataFr
 
 def upsert_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every file by rewriting only the stored key ranges it touches."""
-    return ingest_all(spark, tables_dir, label="in-place").votes()
+    return ingest_all(spark, tables_dir, label="in-place", in_place=True).votes()
 
 
 def load_stamped(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -451,13 +451,15 @@ def clustered_write(spark: SparkSession, tables_dir: str, range_width: int | Non
 
 
 def point_lookup(spark: SparkSession, tables_dir: str, key: int | None = None) -> DataFrame:
-    """Stored votes of one Id (default: the smallest), reading one key range."""
-    wh = new_warehouse(spark, tables_dir, "lookup")
-    if key is None:
-        key = _votes(spark, tables_dir).agg(F.min("Id")).first()[0]
+    """Stored votes of one Id (default: the smallest).
+
+    The table is roughly in order of Id, so the filter skips all parts of its files
+    whose Ids lie elsewhere.
+    """
+    votes = _votes(spark, tables_dir)
     if key is None:
-        return wh.votes().limit(0)
-    return wh.point_lookup(int(key))
+        key = votes.agg(F.min("Id")).first()[0]
+    return votes.where(F.col("Id") == F.lit(key).cast("bigint"))
 
 
 def describe_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -472,7 +474,8 @@ def describe_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outlier_weeks_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Define the stored outlier_weeks view over the votes table and read it."""
-    wh = new_warehouse(spark, tables_dir, "view")
+    wh = Warehouse.open(spark, fresh_path(spark, "view"))
+    wh.attach_votes(table_path(tables_dir, "vote_history"))
     define_outlier_view(wh)
     view = spark.table(wh.table_name("outlier_weeks"))
     # The weekly report is bounded by the calendar, so printing it is cheap.
@@ -503,7 +506,8 @@ FROM blog_analysis.outlier_weeks o LEFT JOIN feed f ON f.Year = o.Year
 def adhoc_sql(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_ADHOC_SQL) -> DataFrame:
     """Run SQL over the votes table, the audit tables and the outlier view."""
     feed = _feed(spark, tables_dir)
-    wh = new_warehouse(spark, tables_dir, "adhoc")
+    wh = Warehouse.open(spark, fresh_path(spark, "adhoc"))
+    wh.attach_votes(table_path(tables_dir, "vote_history"))
     FeedLoader(wh).stage(feed, [f.file_name for f in landed_files(feed)])
     define_outlier_view(wh)
     return spark.sql(sql)
@@ -539,5 +543,5 @@ def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every export archive as one batch over vote_history."""
     wh = new_warehouse(spark, tables_dir, "archive")
     ready = ready_rows(add_typed_values(_stage_archives(spark, tables_dir, wh)))
-    wh.upsert(ready)
+    wh.append_load(ready)
     return wh.votes()

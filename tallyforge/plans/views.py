@@ -26,5 +26,20 @@ ORDER BY Year, WeekNumber
 """
 
 
+# Current votes: for each Id the rows of its last load, else its stored rows.
+MERGED_VOTES_SQL = """
+SELECT {columns}
+FROM {base} LEFT ANTI JOIN (SELECT DISTINCT Id FROM {loads}) AS loaded USING (Id)
+UNION ALL
+SELECT {columns}
+FROM (SELECT *, max(load_seq) OVER (PARTITION BY Id) AS last_load FROM {loads})
+WHERE load_seq = last_load
+"""
+
+
+def merged_votes_sql(base: str, loads: str, columns: list[str]) -> str:
+    return MERGED_VOTES_SQL.format(base=base, loads=loads, columns=", ".join(columns))
+
+
 def outlier_weeks_view_sql(votes_ref: str) -> str:
     return OUTLIER_WEEKS_VIEW_SQL.format(votes=votes_ref)

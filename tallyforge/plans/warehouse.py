@@ -3,9 +3,13 @@
 Tables (folders under ``root``):
 
 * ``votes``: the typed table, partitioned by ``id_range = floor(Id / W)`` and
-  sorted by date within each range, so a key lookup or an upsert reads and
-  rewrites only the ranges it touches (dynamic partition overwrite).
-  ``DW_INSERT`` stamps the landing time of the file that last wrote a row.
+  sorted by date within each range, so a key lookup or an upsert in place reads
+  and rewrites only the ranges it touches. ``DW_INSERT`` stamps the landing time
+  of the file that last wrote a row.
+* ``loads``: rows loaded since, one folder ``load_seq=N`` for each load. A load's
+  rows replace all earlier rows of their Ids. They are merged when the votes are
+  read, so a load costs its own size, not the table's. :meth:`Warehouse.fold_loads`
+  writes them into ``votes``.
 * ``staging_votes``: the audit layer, one row per parsed line: the six raw
   strings, the malformed flag, rank, status and reasons, partitioned by batch
   (file) so that a reload of one file replaces only its own partition. The
@@ -13,14 +17,15 @@ Tables (folders under ``root``):
 * ``load_log``: one row per load attempt (append only).
 * ``malformed_lines``: quarantined lines that are not one JSON object.
 
-Replaced key ranges are published whole. The new ranges are first written beside
+A load is published whole: it is written aside and moved in as one folder.
+So are replaced key ranges. The new ranges are first written beside
 the table, under ``_swaps``, and moved in when they are complete. If that stops
 half-way, opening the warehouse again moves the old ranges back, so the table is
 as it was before the load. One process at a time may write to a warehouse, and
 none may open it meanwhile.
 
 The namespace holds a table over each folder (declared with its schema) and
-the stored views, such as ``outlier_weeks``. View definitions are stored in
+the stored views, such as ``votes``, which merges the loads, and ``outlier_weeks``. View definitions are stored in
 the root too, so :meth:`Warehouse.open` in a new process registers them again.
 """
 
@@ -35,7 +40,8 @@ from pyspark.sql import types as T
 
 from tallyforge.functions.sql_functions import register_sql_functions
 from tallyforge.functions.values import naive_timestamp
-from tallyforge.operators.merge import upsert
+from tallyforge.operators.merge import apply_batches, replaced_rows, upsert
+from tallyforge.plans.views import merged_votes_sql
 from tallyforge.schema import COLUMN_NAMES, DEFAULT_RANGE_WIDTH
 from tallyforge.session import file_system, list_dir_names, path_exists
 
@@ -49,13 +55,17 @@ _AUDIT_COLS = f"line_no bigint, {_RAW}, rn bigint, staging_status string, error_
 TABLE_SCHEMAS = {
     "votes": ("Id bigint, PostId bigint, VoteTypeId bigint, CreationDate timestamp_ntz, "
               "UserId bigint, BountyAmount decimal(18,3), DW_INSERT timestamp_ntz, id_range bigint"),
+    "loads": ("Id bigint, PostId bigint, VoteTypeId bigint, CreationDate timestamp_ntz, "
+              "UserId bigint, BountyAmount decimal(18,3), DW_INSERT timestamp_ntz, load_seq bigint"),
     "staging_votes": f"{_AUDIT_COLS}, is_malformed boolean, file_name string",
     "malformed_lines": "line_no bigint, landed_at timestamp_ntz, line string, file_name string",
     "archive_lines_load": (f"member_name string, line_no bigint, {_RAW}, is_malformed boolean, "
                            "archive_name string"),
     "archive_audit": f"member_name string, {_AUDIT_COLS}, archive_name string",
 }
-CATALOG_TABLES = ("votes", "staging_votes", "load_log", "malformed_lines")
+# Catalog name of each stored table.
+CATALOG_TABLES = {"votes": "votes_base", "loads": "votes_loads", "staging_votes": "staging_votes",
+                  "load_log": "load_log", "malformed_lines": "malformed_lines"}
 LOAD_LOG_STRUCT = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("file_name", T.StringType()),
     T.StructField("started_at", T.TimestampNTZType()), T.StructField("ended_at", T.TimestampNTZType()),
@@ -124,23 +134,33 @@ class Warehouse:
 
         The tables are not declared partitioned, so every read lists the
         folder and sees key ranges written since; the declared schema lets an
-        empty table read as empty. The raw layer is a view of the audit layer.
+        empty table read as empty. ``votes`` is a view that merges the loads, and
+        the raw layer is a view of the audit layer.
         """
         self.ensure_namespace()
-        for table in CATALOG_TABLES:
-            done = self.has_votes() if table == "votes" else path_exists(self.spark, self.path(table))
+        for table, name in CATALOG_TABLES.items():
+            done = (self.has_votes() if table in ("votes", "loads")
+                    else path_exists(self.spark, self.path(table)))
             if done:
                 schema = TABLE_SCHEMAS.get(table, LOAD_LOG_SCHEMA)
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(table)}")
-                self.spark.sql(f"CREATE TABLE {self.table_name(table)} ({schema}) "
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
+                self.spark.sql(f"CREATE TABLE {self.table_name(name)} ({schema}) "
                                f"USING parquet LOCATION '{self.path(table)}'")
+        if self.has_votes():
+            self.define_view("votes", merged_votes_sql(
+                self.table_name("votes_base"), self.table_name("votes_loads"), VOTES_TABLE_COLUMNS))
         if path_exists(self.spark, self.path("staging_votes")):
             raw = ", ".join(["file_name", "line_no", *COLUMN_NAMES, "is_malformed"])
             self.define_view("staging_votes_load",
                              f"SELECT {raw} FROM {self.table_name('staging_votes')}")
 
+    def attach_votes(self, path: str) -> None:
+        """Let the catalog's ``votes`` stand for the Parquet table at ``path``, without a copy."""
+        self.ensure_namespace()
+        self.define_view("votes", f"SELECT {', '.join(COLUMN_NAMES)} FROM parquet.`{path}`")
+
     def _refresh(self, table: str) -> None:
-        name = f"{self.database}.{table}"
+        name = f"{self.database}.{CATALOG_TABLES.get(table, table)}"
         if self.spark.catalog.tableExists(name):
             self.spark.catalog.refreshTable(name)
 
@@ -218,8 +238,63 @@ class Warehouse:
                 if r[0] is not None]
 
     def votes(self, stamped: bool = False) -> DataFrame:
+        """The current votes: stored rows with all loads since applied."""
         cols = VOTES_TABLE_COLUMNS if stamped else COLUMN_NAMES
-        return self.votes_with_range().select(*cols)
+        return self._with_loads(self.read("votes"), self.loads()).select(*cols)
+
+    def votes_replaced_by(self, ready: DataFrame) -> DataFrame:
+        """Current votes whose Id has a row in ``ready``, reading only their key ranges."""
+        stored = replaced_rows(self.read_ranges(self.touched_ranges(ready)), ready)
+        return self._with_loads(stored, replaced_rows(self.loads(), ready))
+
+    # ---- loads -----------------------------------------------------------
+    def loads(self) -> DataFrame:
+        """Rows of all loads since the last fold, with the number of their load."""
+        if not self._load_numbers():
+            return self.spark.createDataFrame([], TABLE_SCHEMAS["loads"])
+        return self.read("loads")
+
+    def _load_numbers(self) -> list[int]:
+        return [int(name.split("=", 1)[1]) for name in list_dir_names(self.spark, self.path("loads"))
+                if name.startswith("load_seq=")]
+
+    def _with_loads(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
+        """``stored`` rows with ``loads`` applied one after another. An Id's rows depend
+        on no other Id, so both sides may be cut to the same Ids first."""
+        stored = stored.select(*VOTES_TABLE_COLUMNS)
+        return apply_batches(stored, loads, "load_seq")[0] if self._load_numbers() else stored
+
+    def append_load(self, ready: DataFrame, stamp=None) -> None:
+        """Replace all current rows of the Ids in ``ready`` by its rows, all or none of them.
+
+        No stored file is read or rewritten; a load that stops leaves the votes as they were.
+        """
+        aside = f"{self.path('_aside')}/{uuid.uuid4().hex}"
+        (ready.withColumn("DW_INSERT", naive_timestamp(stamp)).select(*VOTES_TABLE_COLUMNS)
+         .write.parquet(aside))
+        fs, path = file_system(self.spark, self.root)
+        fs.mkdirs(path(self.path("loads")))
+        number = max(self._load_numbers(), default=0) + 1
+        self._move(aside, f"{self.path('loads')}/load_seq={number}")
+        self._refresh("loads")
+
+    def fold_loads(self) -> None:
+        """Write all loads into the key ranges they touch, so that reads have none to merge.
+
+        The loads are put aside last. If that doesn't happen, they apply once more to
+        a table that has their rows already, which changes nothing.
+        """
+        if not self._load_numbers():
+            return
+        loads = self.loads()
+        touched = self.touched_ranges(loads)
+        self.rewrite_ranges(self._with_loads(self.read_ranges(touched), loads))
+        self.stored_ranges().update(touched)
+        fs, path = file_system(self.spark, self.root)
+        fs.mkdirs(path(self.path("_aside")))
+        self._move(self.path("loads"), f"{self.path('_aside')}/{uuid.uuid4().hex}")
+        fs.mkdirs(path(self.path("loads")))
+        self._refresh("loads")
 
     def rewrite_ranges(self, rows: DataFrame) -> None:
         """Replace exactly the id ranges present in ``rows``, all or none of them.
@@ -264,11 +339,13 @@ class Warehouse:
             fs.create(path(f"{swap}/done")).close()
 
     def upsert(self, ready: DataFrame, stamp=None) -> None:
-        """Delete stored rows whose Id has a ready row, then insert the ready rows.
+        """Delete stored rows whose Id has a ready row, then insert the ready rows, in place.
 
+        Loads that wait to be folded are folded first, as they are older.
         Only the key ranges holding a ready Id are listed, read and rewritten;
         the list of those ranges is small (one entry per touched range).
         """
+        self.fold_loads()
         ready = ready.withColumn("DW_INSERT", naive_timestamp(stamp))
         touched = self.touched_ranges(ready)
         current = self.read_ranges(touched)
@@ -277,9 +354,10 @@ class Warehouse:
         self.stored_ranges().update(touched)
 
     def point_lookup(self, key: int) -> DataFrame:
-        """Rows with Id = key, listing and reading only the one range that can hold it."""
-        rng = int(key) // self.range_width
-        return self.read_ranges([rng]).where(F.col("Id") == F.lit(key)).select(*COLUMN_NAMES)
+        """Rows with Id = key; of the stored ranges, only the one that can hold it is read."""
+        found = F.col("Id") == F.lit(key)
+        stored = self.read_ranges([int(key) // self.range_width]).where(found)
+        return self._with_loads(stored, self.loads().where(found)).select(*COLUMN_NAMES)
 
     # ---- batch layers ----------------------------------------------------
     def write_partitioned(self, table: str, df: DataFrame, by: str) -> None:

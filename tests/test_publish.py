@@ -38,3 +38,33 @@ def test_stopped_upsert_is_undone(spark, tmp_path, monkeypatch, moves):
         again.upsert(votes(spark, [5, 15, 25], post=9))
     assert {r["Id"]: r["PostId"] for r in again.votes().collect()} == (
         dict.fromkeys(range(1, 20), 1) | dict.fromkeys([5, 15, 25], 9))
+
+
+def test_loads_replace_rows_and_fold(spark, tmp_path, monkeypatch):
+    wh = Warehouse.open(spark, str(tmp_path), database="appended", range_width=10)
+    wh.create_votes(votes(spark, [*range(1, 20), 7], post=1))
+    wh.register_tables()
+    files = sorted(tmp_path.glob("votes/*/*.parquet"))
+    wh.append_load(votes(spark, [5, 7, 25, 25], post=2))
+    wh.append_load(votes(spark, [7, 8], post=3))
+    want = sorted([(i, 1) for i in range(1, 20) if i not in (5, 7, 8)]
+                  + [(5, 2), (25, 2), (25, 2), (7, 3), (8, 3)])
+    assert sorted(tmp_path.glob("votes/*/*.parquet")) == files, "a load rewrites no stored file"
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_move", stop)
+        with pytest.raises(KeyboardInterrupt):
+            wh.append_load(votes(spark, [1, 2], post=4))
+    for folded in (False, True):
+        again = Warehouse.open(spark, str(tmp_path), database="appended")
+        assert sorted((r["Id"], r["PostId"]) for r in again.votes().collect()) == want
+        assert sorted((r["Id"], r["PostId"]) for r in spark.table("appended.votes").collect()) == want
+        assert [r["PostId"] for r in again.point_lookup(7).collect()] == [3]
+        assert [r["PostId"] for r in again.point_lookup(25).collect()] == [2, 2]
+        assert again.loads().count() == (0 if folded else 6)
+        again.fold_loads()
+    again.upsert(votes(spark, [7], post=5))
+    assert [r["PostId"] for r in again.point_lookup(7).collect()] == [5]
