@@ -17,7 +17,7 @@ of texts, and these marks are taken off the values again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,16 +103,19 @@ def parse_key_maps(lines: DataFrame, line_col: str = "line",
 def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of JSON Lines files under ``path``: file_name, line_no, landed_at, line.
 
-    Each file is read whole by one task (``wholetext``) so that 1-based line
-    numbers are exact; files are spread over tasks. landed_at is the file's
-    modification time.
+    Files of any size are read in blocks, by many tasks. A line's 1-based number is its
+    place in its block plus the lines of the file's earlier blocks. landed_at is the
+    file's modification time.
     """
-    text = (spark.read.option("wholetext", "true").text(path)
-            .select(F.col("_metadata.file_path").alias("file_name"),
-                    F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-                    .alias("landed_at"), "value"))
-    return text.select(
-        "file_name", "landed_at",
-        F.posexplode(F.split("value", "\n")).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "landed_at", "line")
-
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file_name", "block")
+              .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+              .withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))))
+    return lines.join(blocks, ["file_name", "block"]).select(
+        "file_name", (F.col("place") - F.col("first") + F.col("before") + 1).alias("line_no"),
+        "landed_at", "line")

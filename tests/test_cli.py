@@ -19,6 +19,7 @@ def test_cli_round_trip(spark, capsys, tmp_path):
         for i, day in enumerate(days, start=1)))
     for options in (["--range-width", "10"], []):
         assert main([*options, "ingest-data", "--warehouse", warehouse, str(source)]) == 0
+    assert main(["fold-loads", "--warehouse", warehouse]) == 0
     assert len([d for d in os.listdir(tmp_path / "warehouse/votes") if d.startswith("id_range=")]) == 3
     assert "25 rows" in capsys.readouterr().out
 

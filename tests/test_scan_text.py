@@ -11,7 +11,7 @@ from tallyforge.operators.audit import row_verdict
 from tallyforge.operators.feed_reports import undeclared_keys
 from tallyforge.operators.models import vote_type_mix_clusters
 from tallyforge.plans.jobs import ingest_feed_file
-from tallyforge.sources.jsonl import parse_records
+from tallyforge.sources.jsonl import parse_records, read_jsonl_files
 from tallyforge.streaming.feed_stream import state_number
 
 LINES = {  # made-up lines: the BountyAmount text, or None where the line is malformed
@@ -68,3 +68,18 @@ def test_stamp_keeps_its_reading_in_any_zone(spark):
     finally:
         os.environ.pop("TZ") if before is None else os.environ.update(TZ=before)
         time.tzset()
+
+
+def test_line_numbers_of_files_read_in_blocks(spark, tmp_path):
+    lines = {"a": [f'{{"Id":"{i}"}}' + " " * (i % 40) for i in range(500)], "b": ["", "x\r", "", "y"], "c": []}
+    for name, content in lines.items():
+        (tmp_path / f"{name}.jsonl").write_bytes("".join(f"{line}\n" for line in content).encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
+    try:
+        got = read_jsonl_files(spark, str(tmp_path)).collect()
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r["file_name"][-7], r["line_no"], r["line"]) for r in got) == [
+        (name, k, line) for name, content in lines.items() for k, line in enumerate(content, start=1)]
