@@ -34,8 +34,8 @@ def keep_prose(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that with the least id, of each group of near copies."""
-    copies = group_near_copies(docs).where(~F.col("kept")).select("doc_id")
+    """Keep one document, that with the least id, of each group alike to 80% or more."""
+    copies = group_near_copies(docs, percent=80).where(~F.col("kept")).select("doc_id")
     return _documents(docs.join(copies, "doc_id", "left_anti"))
 
 

@@ -5,8 +5,8 @@ shingles reaches a limit, and a group is everything that links connect.
 
 1. Each hash function gives two signature values, the least and the greatest
    hash of the set, so the signature costs half the hashing. The values form
-   bands of five, minima and maxima apart. With the defaults, two sets at a
-   likeness of 0.85 share none of the 24 bands once in a million pairs.
+   bands of five, minima and maxima apart. There are so many bands that two sets
+   just at the limit share none once in a million pairs: 24 for 0.85, 36 for 0.80.
 2. Documents with one set form a class, and its least id stands for all.
 3. Within a band, comparing all pairs would grow with the square of a group.
    Instead each band value has one centre, the member whose other bands are the
@@ -21,6 +21,7 @@ shingles reaches a limit, and a group is everything that links connect.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,42 +35,51 @@ from tallyforge.llm.text import mix, shingle_set
 from tallyforge.session import shared_dir
 
 BAND_ROWS = 5
-BANDS = 24
+MISSED_PAIRS = 1e-6
 # Equal sets: equal in size and in two 64-bit hashes.
 SAME_SET = ["n_shingles", "set_hash", "set_check"]
-FUNCTIONS = BANDS * BAND_ROWS // 2
 # Members less alike than this share a band with their centre by chance; those
 # close to them are found in other bands.
 SAME_FAMILY = 0.5
 
 
-def band_values(shingles: np.ndarray, seed: int = 11) -> np.ndarray:
+def band_count(percent: int) -> int:
+    """The even number of bands that sets alike to ``percent`` need to share one."""
+    shares_band = (min(percent, 99) / 100) ** BAND_ROWS
+    return 2 * math.ceil(math.log(MISSED_PAIRS) / math.log(1 - shares_band) / 2)
+
+
+def band_values(shingles: np.ndarray, bands: int, seed: int = 11) -> np.ndarray:
     """One 64-bit value for each band of a set's min-max signature."""
     random = np.random.default_rng(seed)
-    factors = random.integers(1, 2**63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    masks = random.integers(0, 2**63, FUNCTIONS, dtype=np.uint64)
-    least, greatest = np.empty(FUNCTIONS, np.uint64), np.empty(FUNCTIONS, np.uint64)
-    for k in range(FUNCTIONS):
+    functions = bands * BAND_ROWS // 2
+    factors = random.integers(1, 2**63, functions, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    masks = random.integers(0, 2**63, functions, dtype=np.uint64)
+    least, greatest = np.empty(functions, np.uint64), np.empty(functions, np.uint64)
+    for k in range(functions):
         hashed = (shingles ^ masks[k]) * factors[k]
         least[k], greatest[k] = hashed.min(), hashed.max()
-    rows = np.concatenate((least, greatest)).reshape(BANDS, BAND_ROWS)
-    total = np.arange(BANDS, dtype=np.uint64)
+    rows = np.concatenate((least, greatest)).reshape(bands, BAND_ROWS)
+    total = np.arange(bands, dtype=np.uint64)
     for k in range(BAND_ROWS):
         total = mix(total + rows[:, k])
     return total
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(text) for text in batch.column(1).to_pylist()]
-        bands = [band_values(s).view(np.int64) if len(s) else None for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([int(np.bitwise_xor.reduce(mix(s)).view(np.int64)) if len(s) else None
-                       for s in sets], pa.int64()),
-             pa.array([b if b is None else int(b[0]) for b in bands], pa.int64()),
-             pa.array(bands, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_hash", "set_check", "bands"])
+def _signatures(n_bands: int):
+    """Sign each row's shingle set: its size, two hashes and its band values."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text) for text in batch.column(1).to_pylist()]
+            bands = [band_values(s, n_bands).view(np.int64) if len(s) else None for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([int(np.bitwise_xor.reduce(mix(s)).view(np.int64)) if len(s) else None
+                           for s in sets], pa.int64()),
+                 pa.array([b if b is None else int(b[0]) for b in bands], pa.int64()),
+                 pa.array(bands, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_hash", "set_check", "bands"])
+    return sign
 
 
 def _compare(percent: int):
@@ -153,7 +163,8 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     signed = texts.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_hash long, set_check long, bands array<long>").checkpoint()
+        _signatures(band_count(percent)),
+        "doc_id long, n_shingles long, set_hash long, set_check long, bands array<long>").checkpoint()
 
     sets = signed.where(F.col("doc_id").isNotNull() & F.col("set_hash").isNotNull())
     classes = sets.groupBy(*SAME_SET).agg(

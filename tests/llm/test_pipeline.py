@@ -30,3 +30,12 @@ def test_stages(spark, tmp_path):
     assert "hunter2" in cut[4]["text"] and "hunter2" not in redacted[4]["text"]
     whole = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in whole.collect()} == {1, 3, 4}
+
+
+def test_near_copies_from_80_percent_are_dropped(spark):
+    words = [f"w{i}" for i in range(180)]
+    texts = {1: words, 2: words[:163] + [f"x{i}" for i in range(17)],  # 159 of 193 shingles: 0.82
+             3: words[:155] + [f"y{i}" for i in range(25)]}  # 151 of 201: 0.75
+    docs = spark.createDataFrame([(i, " ".join(text), "en", "s", 0) for i, text in texts.items()],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 3}
