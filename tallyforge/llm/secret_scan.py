@@ -4,7 +4,9 @@ Three patterns find assigned credentials, access key ids and long hexadecimal
 strings. Other secrets have no fixed spelling, only a structure: candidates in
 base64 or hexadecimal are decoded and reported only if the bytes parse as a key
 encoding (nested DER lengths that add up, an OpenSSH key header) or if a signed
-token's header is a JSON object that names its algorithm.
+token's header is a JSON object that names its algorithm. A key in base64 may be
+wrapped, indented or written with escaped line breaks; the lengths in its bytes
+tell where it ends.
 
 Places are code points, the end exclusive.
 """
@@ -32,7 +34,16 @@ SHORTEST_UNASSIGNED = 16
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# The first characters of a DER sequence and of SSH_MAGIC in base64. The n of an
+# escaped line break isn't part of the key behind it.
+KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-P]|b3BlbnNzaC1rZXktdjEA)"
+                       r"(?=[A-Za-z0-9+/_-]{14})")
+# Characters of a key and what may stand between them: white space, escaped or not,
+# and the backslash of an escaped slash.
+KEY_PART = re.compile(r"([A-Za-z0-9+/_-]+)(?:\s|\\+[nrt]|\\+(?=/))*")
+KEY_LINES = re.compile(r"[A-Za-z0-9+/]+(?:\s*?(?:\n|\\n)[\x20\t]*[A-Za-z0-9+/]+)*")
+PADDING = re.compile("={0,2}")
+SHORTEST_KEY = 30
 MIXED_HEX = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{64,}(?![0-9A-Fa-f])")
 SSH_MAGIC = b"openssh-key-v1\0"
 # Public and private keys start with a sequence (0x30) that holds integers (0x02),
@@ -85,6 +96,54 @@ def decode_base64(text: str) -> bytes:
         return b""
 
 
+def key_part(text: str, start: int, count: int) -> tuple[bytes, int]:
+    """Up to ``count`` base64 characters from ``start``, decoded, and the place behind them."""
+    parts, at, end = [], start, start
+    while count > 0 and (part := KEY_PART.match(text, at)):
+        parts.append(part[1][:count])
+        count -= len(parts[-1])
+        at, end = part.end(), part.start() + len(parts[-1])
+    chars = "".join(parts)
+    return decode_base64(chars[:-1] if len(chars) % 4 == 1 else chars), end
+
+
+def ssh_key_size(data: bytes) -> int | None:
+    """The size of the OpenSSH key that ``data`` starts with; None if it is cut off."""
+    def number() -> int:
+        return int.from_bytes(data[at:at + 4], "big")
+
+    at = len(SSH_MAGIC)
+    for _ in range(3):  # cipher, key derivation and its options
+        at += 4 + number()
+    strings = number() + 1  # public keys, then the private part
+    at += 4
+    while strings and at + 4 <= len(data):
+        at, strings = at + 4 + number(), strings - 1
+    return None if strings or at > len(data) else at
+
+
+def key_at(text: str, start: int) -> tuple[str, int] | None:
+    """Kind and end of the key whose base64 starts at ``start``; None if there is none."""
+    if text[start] == "M":
+        head, _ = key_part(text, start, 8)
+        size = 2 + (head[1] & 0x7F if head[1] & 0x80 else 0) if len(head) == 6 else 0
+        if not 2 <= size <= 6:
+            return None
+        size += int.from_bytes(head[2:size], "big") if size > 2 else head[1]
+        if not SHORTEST_KEY <= size <= len(text) - start:
+            return None
+        data, end = key_part(text, start, -(-4 * size // 3))
+        kind = "der_key" if is_der_key(data[:size]) else None
+    else:
+        data, end = key_part(text, start, len(text))
+        kind = "ssh_key" if data.startswith(SSH_MAGIC) else None
+        if size := ssh_key_size(data):
+            _, end = key_part(text, start, -(-4 * size // 3))
+        else:
+            end = KEY_LINES.match(text, start).end()
+    return (kind, PADDING.match(text, end).end()) if kind else None
+
+
 def is_token_header(part: str) -> bool:
     try:
         header = json.loads(decode_base64(part))
@@ -104,9 +163,11 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found += [("hex", *m.span()) for m in HEX.finditer(text)]
         found += [("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text)
                   if is_token_header(m[1])]
-        for m in BASE64.finditer(text):
-            if kind := key_kind(decode_base64(m[0])):
-                found.append((kind, *m.span()))
+        at = 0
+        while m := KEY_START.search(text, at):
+            kind, at = key_at(text, m.start()) or (None, m.end())
+            if kind:
+                found.append((kind, m.start(), at))
         for m in MIXED_HEX.finditer(text):
             if len(m[0]) % 2 == 0 and (kind := key_kind(bytes.fromhex(m[0]))):
                 found.append((kind, *m.span()))

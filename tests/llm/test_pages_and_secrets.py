@@ -6,6 +6,7 @@ import base64
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.llm.page_text import extract_pages, main_text
@@ -79,6 +80,37 @@ def test_secrets(spark):
     assert redact(text, find_secrets(text)) == "a [secret] b"
 
 
+def string(data: bytes) -> bytes:
+    return len(data).to_bytes(4, "big") + data
+
+
+def made_up_keys() -> dict[str, bytes]:
+    """Bytes with the structure of keys, made up for the test."""
+    number = bytes([0x02, 0x81, 0xC8]) + bytes(range(1, 201))
+    body = bytes([0x02, 0x01, 0x00]) + number * 2
+    ssh = b"openssh-key-v1\0" + string(b"none") * 2 + string(b"") + bytes([0, 0, 0, 1])
+    return {"der_key": bytes([0x30, 0x82]) + len(body).to_bytes(2, "big") + body,
+            "ssh_key": ssh + string(bytes(range(51))) + string(bytes(range(100, 250)))}
+
+
+@pytest.mark.parametrize("kind", ["der_key", "ssh_key"])
+def test_keys_are_found_however_they_are_written(kind):
+    """All keys here are made up for the test."""
+    plain = base64.b64encode(made_up_keys()[kind]).decode()
+    lines = [plain[k:k + 64] for k in range(0, len(plain), 64)]
+    bare = "\n".join(lines).rstrip("=")
+    begin, end = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    for before, key, after in [
+            (begin + "\n", "\n".join(lines), "\n" + end), (begin + "\r\n", "\r\n".join(lines), "\r\n" + end),
+            (f"key: |\n    {begin}\n    ", "\n    ".join(lines), f"\n    {end}\n"),
+            (f'{{"private_key": "{begin}\\n', "\\n".join(lines), f'\\n{end}\\n"}}'),
+            (begin, plain.replace("/", "\\/"), end), ("", bare, "\nwords of the next line"),
+            ("", bare, "\nThis follows."), ("key=", bare.replace("+", "-").replace("/", "_"), " and more")]:
+        text = before + key + after
+        assert [s for s in find_secrets(text) if s[0] == kind] == [(kind, len(before), len(before + key))]
+    assert not [s for s in find_secrets(plain[:200]) if s[0] == "der_key"]
+
+
 def test_quality_model_on_held_out_texts(spark):
     random = np.random.default_rng(3)
 
