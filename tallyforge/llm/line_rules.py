@@ -4,6 +4,9 @@ Each line is tested for three faults: it lacks sentence punctuation, it is
 navigation or mark-up rather than prose, or it is boilerplate. Faulty lines are
 removed, and a document that loses too much of its text is rejected. Before
 that, a document fails at once when it is too short or mostly repeats itself.
+
+Text wrapped at a fixed width has sentences that run over several lines. Such
+lines are judged by the length, end mark and wording of the whole run.
 """
 
 from __future__ import annotations
@@ -23,9 +26,43 @@ SYMBOLS = "#*$%&|<>"
 SENTENCE_END = re.compile(r"[.!?…:;。！？][\"'”’»)\]]*$")
 # Notices that sites and licences put on many pages, in four languages.
 BOILERPLATE = re.compile(
-    r"all rights reserved|released under the|terms of (use|service)|privacy policy|"
-    r"cookie|subscribe|sign up|log ?in|click here|read more|javascript|"
-    r"tous droits réservés|alle rechte vorbehalten|todos los derechos reservados", re.IGNORECASE)
+    r"\b(?:all rights reserved|released under the|terms of (?:use|service)|privacy policy|"
+    r"cookies?|(?:un)?subscribe|sign up|log ?in|click here|read more|javascript|"
+    r"tous droits réservés|alle rechte vorbehalten|todos los derechos reservados)\b", re.IGNORECASE)
+
+
+# Widths at which texts are wrapped. Shorter lines are lists, longer ones paragraphs.
+WRAP_WIDTHS = range(40, 133)
+
+
+def ends_sentence(line: str) -> bool:
+    return bool(SENTENCE_END.search(line.rstrip()))
+
+
+def wrapped_runs(lines: list[str]) -> list[str]:
+    """For each line the text it is part of: its run of wrapped lines, or itself.
+
+    A line goes on in the next one if it has no end mark and the next word wouldn't
+    have fitted. The width is that of the lines around it, up to a blank one; a tenth
+    of them may be longer, as unbreakable words and headings are.
+    """
+    runs: list[str] = []
+    block: list[str] = []
+    for line in [*lines, ""]:
+        if line.strip(WHITE_SPACE):
+            block.append(line)
+            continue
+        lengths = sorted(len(line.rstrip()) for line in block)
+        width = lengths[-1 - len(block) // 10] if block else 0
+        start = 0
+        for at, part in enumerate(block, 1):
+            if (at < len(block) and width in WRAP_WIDTHS and not ends_sentence(part)
+                    and len(part.rstrip()) + 1 + len(block[at].split()[0]) > width):
+                continue
+            runs += [" ".join(block[start:at])] * (at - start)
+            start = at
+        block = []
+    return runs
 
 
 @dataclass(frozen=True)
@@ -40,8 +77,11 @@ class LineRules:
     boilerplate_words: int = 25
     min_kept_words: float = 0.5
 
-    def keeps_line(self, line: str) -> bool:
-        """True for a line of prose. A long line needs no end mark: it may be cut off."""
+    def keeps_line(self, line: str, run: str) -> bool:
+        """True for a line of prose, given the run of wrapped lines that it is part of.
+
+        A long run needs no end mark: it may be cut off.
+        """
         words = line.split()
         marked = sum(word[-1] in SYMBOLS or word[0] in SYMBOLS for word in words)
         if marked > self.max_symbol_words * len(words):
@@ -49,9 +89,10 @@ class LineRules:
         shouted = sum(len(word) > 1 and word.isupper() for word in words)
         if len(words) > 3 and shouted > self.max_shouted_words * len(words):
             return False
-        if len(words) <= self.boilerplate_words and BOILERPLATE.search(line):
+        run_words = len(words) if run == line else len(run.split())
+        if run_words <= self.boilerplate_words and BOILERPLATE.search(run):
             return False
-        return len(words) >= self.prose_words or bool(SENTENCE_END.search(line.rstrip()))
+        return run_words >= self.prose_words or ends_sentence(run)
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -67,14 +108,15 @@ def repeated_words(words: list[bytes]) -> int:
 def judge_text(text: str, rules: LineRules) -> dict:
     """The counts, the verdicts and the cleaned text of one document."""
     words = words_of(text.encode())
-    lines = [line for line in text.split("\n") if line.strip(WHITE_SPACE)]
+    every_line = text.split("\n")
+    lines = [line for line in every_line if line.strip(WHITE_SPACE)]
     repeats = repeated_words(words)
     failed = (len(words) < rules.min_words
               or 100 * repeats > rules.max_repeat_percent * len(words))
     seen: set[str] = set()
     good = []
-    for line in lines:
-        if line not in seen and rules.keeps_line(line):
+    for line, run in zip(lines, wrapped_runs(every_line)):
+        if line not in seen and rules.keeps_line(line, run):
             good.append(line)
         seen.add(line)
     n_kept = sum(len(line.split()) for line in good)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyforge.llm.fingerprints import fingerprint, likeness
-from tallyforge.llm.line_rules import apply_line_rules
+from tallyforge.llm.line_rules import LineRules, apply_line_rules
 from tallyforge.llm.near_copies import group_near_copies
 from tallyforge.llm.packing import pack_documents
 from tallyforge.llm.passages import remove_repeated_passages
@@ -160,6 +161,24 @@ def test_line_rules(spark):
     assert (repeated["n_dup_lines"], repeated["word_chars"], repeated["n_words"]) == (1, 4, 4)
 
 
+def test_wrapped_lines_are_judged_as_one_paragraph(spark):
+    menu = "\nHome\nAbout us\nTerms and conditions\nContact\nNews of the week\nJobs\nPress\nShop"
+    paragraphs = [" ".join(f"neighbourhood{k}x{i}" for i in range(30)) + "." for k in range(6)]
+    wrapped = "\n\n".join(textwrap.fill(p, 72) for p in paragraphs)
+    notice = textwrap.fill("We and all our partners everywhere use cookies to understand how visitors "
+                           "use these pages.", 60)
+    rows = [(1, wrapped), (2, wrapped + "\n" + menu), (3, wrapped + "\n\n" + notice)]
+    for r in apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert r["kept"] and r["clean_text"].split() == wrapped.split()
+
+
+def test_boilerplate_terms_are_whole_words():
+    for line in ("She found the catalog in the attic.", "They design upstairs.", "He will spread more butter."):
+        assert LineRules().keeps_line(line, line)
+    for line in ("Log in to go on.", "We use cookies.", "Unsubscribe here.", "Read more."):
+        assert not LineRules().keeps_line(line, line)
+
+
 def winnowed(text, gram=3, window=8):
     """Positions that winnowing selects, for any hash without ties between other runs."""
     words = (text or "").split()
