@@ -5,6 +5,10 @@ adverts and the like) and blocks made of links are left out; blocks of an
 article and long blocks with many stop words are kept. Short blocks elsewhere
 stay open. In the second pass each of these takes over the decision of the
 nearest decided block, and is kept if that leaves a choice.
+
+Layout containers are often named after the furniture beside the article
+(``has-sidebar``), and some sites put one form around the whole page. So a
+container that holds the page's main part or article is no furniture.
 """
 
 from __future__ import annotations
@@ -35,6 +39,10 @@ FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter "
     "notice popup promo related replies respond share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
+# The first word in the names of an article that is a comment or an advert.
+REMARKS = frozenset("ad ads advert advertisement adverts comment comments promo reply sponsored".split())
+# Parts of a page that no form has: one around them is around the page.
+PAGE_PARTS = frozenset("nav header footer aside".split())
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "the of and to in a is that for it as was with be by on not he this are or his from at which but "
@@ -43,8 +51,21 @@ STOP_WORDS = frozenset(
     "el los del las por con para una su al lo como más pero sus no".split())
 
 
+@dataclass(slots=True)
+class Container:
+    """An element that holds blocks. ``firm`` furniture stays so with an article inside."""
+    name: str
+    parent: Container | None = None
+    furniture: bool = False
+    firm: bool = False
+    remark: bool = False
+    article: bool = False
+    around: int = 0
+
+
 @dataclass
 class Block:
+    container: Container
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     furniture: bool = False
@@ -63,10 +84,64 @@ def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def names_of(attributes: str) -> list[str]:
+    """The single names in class, id and role."""
+    return " ".join("".join(values) for values in NAMES.findall(attributes)).lower().split()
+
+
+def open_container(name: str, attributes: str, parent: Container) -> Container:
+    made = Container(name, parent, is_furniture(name, attributes, parent.article),
+                     article=parent.article or name in ("article", "main"))
+    if made.furniture:
+        made.firm = name != "form" and (name in FURNITURE or name == "header"
+                                        or not FURNITURE_NAMES.isdisjoint(names_of(attributes)))
+    elif name == "article" and attributes:
+        made.remark = any(re.split(r"[\W_]+", word)[0] in REMARKS for word in names_of(attributes))
+    return made
+
+
+def clear_layout(containers: list[Container]) -> None:
+    """Take the mark of furniture from what is around the main part, the article or the page.
+
+    Of several articles those with the least furniture around them count: in the
+    same layout, comments and teasers have containers of their own.
+    """
+    cleared: set[int] = set()
+
+    def clear(inner: Container | None) -> None:
+        while inner and id(inner) not in cleared:
+            cleared.add(id(inner))
+            inner.furniture = False
+            inner = inner.parent
+
+    for one in containers:
+        if one.name == "main":
+            clear(one)
+    inside_firm: set[int] = set()
+    for one in containers[1:]:
+        one.around = one.parent.around + one.furniture
+        if one.furniture and one.firm or id(one.parent) in inside_firm:
+            inside_firm.add(id(one))
+    stories = [one for one in containers
+               if one.name == "article" and not one.remark and id(one) not in inside_firm]
+    fewest = min((one.around for one in stories), default=0)
+    for one in stories if fewest else ():
+        if one.around == fewest:
+            clear(one)
+    surrounded: set[int] = set()  # containers whose forms around them are done
+    for one in containers:
+        if one.name in PAGE_PARTS:
+            while one and id(one) not in surrounded:
+                surrounded.add(id(one))
+                one.furniture = one.furniture and one.name != "form"
+                one = one.parent
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's text, cut wherever a block element starts or ends."""
-    blocks = [Block()]
-    opened: list[tuple[str, bool, bool]] = []  # name, inside furniture, inside an article
+    containers = [Container("")]
+    opened = containers[:]
+    blocks = [Block(opened[0])]
     links, at = 0, 0
 
     def add(text: str) -> None:
@@ -95,20 +170,23 @@ def text_blocks(page: str) -> list[Block]:
         if name in INLINE or name in VOID - {"hr"}:
             continue
         if closing:
-            for depth in range(len(opened) - 1, -1, -1):
-                if opened[depth][0] == name:
+            for depth in range(len(opened) - 1, 0, -1):
+                if opened[depth].name == name:
                     del opened[depth:]
                     break
         elif name not in ("p", "hr"):
-            _, furniture, article = opened[-1] if opened else ("", False, False)
-            opened.append((name, furniture or is_furniture(name, attributes, article),
-                           article or name in ("article", "main")))
+            opened.append(open_container(name, attributes, opened[-1]))
+            containers.append(opened[-1])
         links = 0
-        _, furniture, article = opened[-1] if opened else ("", False, False)
-        if name in ("p", "hr") and not closing and is_furniture(name, attributes, article):
-            furniture = True
-        blocks.append(Block(furniture=furniture, article=article))
+        furniture = name in ("p", "hr") and not closing and is_furniture(name, attributes, opened[-1].article)
+        blocks.append(Block(opened[-1], furniture=furniture, article=opened[-1].article))
     add(page[at:])
+    if any(one.furniture for one in containers):
+        clear_layout(containers)
+        for one in containers[1:]:
+            one.furniture |= one.parent.furniture
+        for block in blocks:
+            block.furniture |= block.container.furniture
     return blocks
 
 

@@ -33,6 +33,19 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text(page) == " ".join([STORY.strip(), "He left.", STORY.strip()])
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main><p>{}</p></main><aside>Links</aside></div>",
+    "<div class='has-sidebar'><article><p>{}</p></article><div class=sidebar>Links</div></div>",
+    "<form id=aspnetForm><div class=menu>Home</div><article>{}<form><label>Name</label></form></article></form>",
+    "<form id=aspnetForm><nav>Home</nav><div>{}</div><footer>Imprint</footer></form>",
+    "<div class='page-widget'><main><div class='has-sidebar'><article>{}</article></div></main></div>",
+    "<div class='has-sidebar'><article>{}</article><div class='comments-area'><article>Nice!</article></div></div>",
+    "<div>{}</div><div class='comments-area'><article class='comment-body'>Nice!</article></div>",
+    "<div>{}</div><aside><article>Other news</article></aside><div class=related><article>More</article></div>"])
+def test_layout_around_the_article_is_no_furniture(page):
+    assert main_text(page.format(STORY)) == STORY.strip()
+
+
 def test_broken_pages(spark):
     pages = spark.createDataFrame(
         [(1, "u", None, 0), (2, "u", "", 0), (3, "u", "<p>a < b <p", 0), (4, "u", "<article>" + "x " * 9000, 0),
