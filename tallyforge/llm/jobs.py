@@ -1,7 +1,7 @@
 """The corpus operators applied to the stored tables, each over its whole table.
 
-Every job takes a session and the folder that holds ``documents``, ``pages`` and
-``labels`` as Parquet, and returns a DataFrame. Vocabulary files are read from the
+Every job takes a session and the folder that holds ``documents``, ``pages``,
+``labels`` and ``embeddings`` as Parquet, and returns a DataFrame. Vocabulary files are read from the
 folder in the environment variable ``TOKENIZER_DIR``.
 """
 
@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.llm.codebooks import compress_vectors
 from tallyforge.llm.line_rules import apply_line_rules
+from tallyforge.llm.metric_tree import highest_products
 from tallyforge.llm.near_copies import group_near_copies
 from tallyforge.llm.packing import pack_documents
 from tallyforge.llm.page_text import extract_pages
@@ -21,6 +23,7 @@ from tallyforge.llm.pieces import encode_documents
 from tallyforge.llm.preference import LIMIT, fit_quality_model, quality_score
 from tallyforge.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from tallyforge.llm.url_rules import UrlRule, judge_urls, rule_table
+from tallyforge.llm.whitening import whiten_vectors
 from tallyforge.sources.tables import read_table
 
 SITE_RULES = [UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/"),
@@ -105,3 +108,18 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(_of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS]
     return found.select("doc_id", *counts, F.sha2(_joined(_of_kinds(spans, *PATTERN_KINDS)), 256)
                         .alias("base_sha256"), _joined(spans).alias("spans"))
+
+
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner products for every twentieth vector, by id."""
+    return highest_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of eight entry numbers for each vector, and how much it loses."""
+    return compress_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 components of most variance of each vector, uncorrelated and of variance one."""
+    return whiten_vectors(read_table(spark, tables_dir, "embeddings"))
