@@ -67,12 +67,10 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session("tallyforge", master=args.master)
     wh = Warehouse.open(spark, args.warehouse, database=args.database)
-    if args.range_width and not wh.has_votes():
-        wh.range_width = int(args.range_width)
     if args.command == "ingest-data":
         start = (spark.read.parquet(args.history) if args.history
                  else spark.createDataFrame([], TYPED_SCHEMA))
-        wh.create_votes(start)
+        wh.create_votes(start, range_width=args.range_width)
         loaded = ingest_jsonl_path(wh, args.path, strict=args.strict)
         wh.register_tables()
         print(f"loaded {len(loaded)} file(s); votes table has {wh.votes().count()} rows")

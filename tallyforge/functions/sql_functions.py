@@ -1,9 +1,11 @@
 """SQL functions for ad hoc queries over the audit tables.
 
-``vote_row_verdict(id, creation_date, rn)`` returns the lenient per-row
-verdict as ``STRUCT<status STRING, error_description STRING>``: only the key
-and the date format are checked, and a row ranked after the first fails.
-It is a SQL function (no Python), so it runs inside generated code.
+``line_verdict`` takes the six raw texts of a line and its rank, and returns the lenient
+per-row verdict as ``STRUCT<status STRING, error_description STRING>``: only the key and
+the date format are checked, and a row ranked after the first fails. ``.*`` expands it
+into its two fields. It is a stored function of the warehouse's namespace, so every
+session has it. ``vote_row_verdict(id, creation_date, rn)`` is a short form for the
+session at hand. Both are SQL (no Python), so they run inside generated code.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ def _sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def register_sql_functions(spark: SparkSession) -> None:
+def register_sql_functions(spark: SparkSession, database: str | None = None) -> None:
+    """The short form, and the stored function if a ``database`` is to have it."""
     id_ok = (f"(id IS NULL OR (id RLIKE {_sql_literal(LENIENT_ID_PATTERN)} "
              "AND try_cast(trim(id) AS BIGINT) IS NOT NULL))")
     date_ok = (f"(creation_date IS NULL OR creation_date = '' OR "
@@ -27,11 +30,14 @@ def register_sql_functions(spark: SparkSession) -> None:
               f"CASE WHEN NOT {date_ok} THEN 'Invalid CreationDate' END, "
               "CASE WHEN rn > 1 THEN 'Duplicate record' END)")
     failed = f"(NOT {id_ok} OR NOT {date_ok} OR coalesce(rn > 1, false))"
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION vote_row_verdict(
-            id STRING, creation_date STRING, rn BIGINT)
+    verdict = f"""
         RETURNS STRUCT<status: STRING, error_description: STRING>
         RETURN named_struct(
             'status', CASE WHEN {failed} THEN 'FAILED' ELSE 'READYTOLOAD' END,
-            'error_description', CASE WHEN {failed} THEN {errors} END)
-    """)
+            'error_description', CASE WHEN {failed} THEN {errors} END)"""
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION vote_row_verdict("
+              f"id STRING, creation_date STRING, rn BIGINT) {verdict}")
+    if database:
+        spark.sql(f"CREATE OR REPLACE FUNCTION `{database}`.line_verdict(id STRING, post_id STRING, "
+                  "vote_type_id STRING, creation_date STRING, user_id STRING, bounty_amount STRING, "
+                  f"rn BIGINT) {verdict}")

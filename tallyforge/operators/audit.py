@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.values import FLAG_NAMES, check_flags, typed_columns
 from tallyforge.operators.ranking import row_number_in_groups
 from tallyforge.schema import (CHECK_ORDER, COLUMN_NAMES, DUPLICATE, DUPLICATE_REASON,
-                               FAILED, INVALID_REASON, KEY, READY, RECENCY)
+                               FAILED, INVALID_REASON, KEY, READY, RECENCY, VOTE_COLUMNS)
 
 AUDIT_COLUMNS = COLUMN_NAMES + ["rn", "staging_status", "error_description"]
 TYPED_PREFIX = "typed_"
@@ -58,33 +58,23 @@ def audit_batch(parsed: DataFrame, group_cols: list[str], tiebreak: list[str],
     keeps every input column and adds the typed values, the flags, ``rn``,
     ``staging_status`` and ``error_description``.
     """
-    t = add_typed_values(parsed)
+    t, ok = add_typed_values(parsed), _all_ok()
     ties = [F.col(c).asc() for c in tiebreak]
-    if not strict:
-        ranked = row_number_in_groups(
-            t, group_cols + [KEY], [F.col(RECENCY).desc_nulls_last(), *ties],
-            hot_group_rows=hot_group_rows, total_rows=total_rows)
-        ok = _all_ok()
-        status = (F.when(~ok, F.lit(FAILED))
-                  .when(F.col("rn") > 1, F.lit(DUPLICATE))
-                  .otherwise(F.lit(READY)))
-        return ranked.withColumns({"staging_status": status,
-                                   "error_description": _reasons(F.col("rn"))})
-
-    valid = t.where(_all_ok())
-    invalid = t.where(~_all_ok())
-    ranked = row_number_in_groups(
-        valid, group_cols + [TYPED_PREFIX + KEY],
-        [F.col(TYPED_PREFIX + RECENCY).desc_nulls_last(), *ties],
-        hot_group_rows=hot_group_rows, total_rows=total_rows)
-    ranked = ranked.withColumns({
-        "staging_status": F.when(F.col("rn") > 1, F.lit(DUPLICATE)).otherwise(F.lit(READY)),
-        "error_description": _reasons(F.col("rn"))})
-    failed = invalid.withColumns({
-        "rn": F.lit(None).cast("bigint"),
-        "staging_status": F.lit(FAILED),
-        "error_description": _reasons(F.lit(None).cast("bigint"))})
-    return ranked.unionByName(failed)
+    if strict:
+        # A line that isn't valid is a group of its own, so it outranks none.
+        t = t.withColumn("_alone", F.when(~ok, F.struct(*tiebreak)))
+        keys = [TYPED_PREFIX + KEY, "_alone"]
+        newest = F.col(TYPED_PREFIX + RECENCY)
+    else:
+        keys, newest = [KEY], F.col(RECENCY)
+    ranked = row_number_in_groups(t, group_cols + keys, [newest.desc_nulls_last(), *ties],
+                                  hot_group_rows=hot_group_rows, total_rows=total_rows)
+    if strict:
+        ranked = ranked.withColumn("rn", F.when(ok, F.col("rn"))).drop("_alone")
+    status = (F.when(~ok, F.lit(FAILED))
+              .when(F.col("rn") > 1, F.lit(DUPLICATE))
+              .otherwise(F.lit(READY)))
+    return ranked.withColumns({"staging_status": status, "error_description": _reasons(F.col("rn"))})
 
 
 def audit_view(audited: DataFrame, keys: list[str], extra: list[str] | None = None) -> DataFrame:
@@ -92,12 +82,35 @@ def audit_view(audited: DataFrame, keys: list[str], extra: list[str] | None = No
     return audited.select(*keys, *AUDIT_COLUMNS, *(extra or []))
 
 
-def project_typed(df: DataFrame, mapping: dict[str, str],
-                  types: dict | None = None) -> DataFrame:
-    """Select ``target <- SQL expression`` pairs, each cast to the target's declared type."""
-    from tallyforge.schema import VOTE_COLUMNS
+def project_typed(df: DataFrame, mapping: dict[str, str], types: dict | None = None,
+                  keep: list[str] | None = None) -> DataFrame:
+    """Select ``target <- SQL expression`` pairs, each cast to the target's declared type.
+
+    A target without a declared type raises ``ValueError``. ``keep`` are columns to add as
+    they are.
+    """
     types = types or VOTE_COLUMNS
-    return df.select(*[F.expr(e).cast(types[t]).alias(t) for t, e in mapping.items()])
+    if unknown := sorted(set(mapping) - set(types)):
+        raise ValueError(f"the table has no column {', '.join(unknown)}")
+    return df.select(*[F.expr(e).cast(types[t]).alias(t) for t, e in mapping.items()], *(keep or []))
+
+
+def mapped_rows(ready: DataFrame, column_map: dict[str, str]) -> DataFrame:
+    """``ready`` rows as a load that inserts them through ``column_map``.
+
+    The map gives an SQL expression over a ready row's typed values for each table
+    column; columns that it lacks are null. The rows with the ready rows' own Ids are
+    removed, whatever Id the map gives the new ones.
+    """
+    full = {c: column_map.get(c, "NULL") for c in VOTE_COLUMNS} | column_map
+    same_id = F.expr(full[KEY]).eqNullSafe(F.col(KEY))
+    rows = project_typed(ready.withColumn("change", F.when(same_id, "replace").otherwise("insert")),
+                         full, keep=["change"])
+    if full[KEY] == KEY:
+        return rows
+    removed = ready.where(~same_id).select(*[F.col(c) if c == KEY else F.lit(None).cast(t).alias(c)
+                                             for c, t in VOTE_COLUMNS.items()], F.lit("delete").alias("change"))
+    return rows.unionByName(removed)
 
 
 def ready_rows(audited: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -7,9 +7,12 @@ table a file-by-file load leaves, without writing anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyforge.functions.values import FLAG_NAMES
 from tallyforge.operators.audit import TYPED_PREFIX, add_typed_values
 from tallyforge.operators.merge import apply_batches
 from tallyforge.operators.outliers import weekly_counts
@@ -80,6 +83,28 @@ def undeclared_keys(feed_lines: DataFrame) -> DataFrame:
                  F.max("length").cast("bigint").alias("max_value_length")))
 
 
+def lost_votes(audit: DataFrame, files: DataFrame, history: DataFrame) -> DataFrame:
+    """Valid lines whose Id is ready neither in their file nor in a later one, per file and Id.
+
+    An invalid line with the same raw Id outranked them. ``in_votes_table`` tells whether
+    the loaded table has an older version of the vote. ``audit`` holds the typed values.
+    """
+    valid = reduce(lambda a, b: a & b, [F.col(flag) for flag in FLAG_NAMES.values()])
+    per_file = (audit.where(valid).join(files, "file_name")
+                .groupBy(F.col(TYPED_PREFIX + "Id").alias("Id"), "file_name", "load_order")
+                .agg(F.count(F.lit(1)).alias("valid_lines"),
+                     F.max(F.when(F.col("staging_status") == READY, F.col("load_order"))).alias("ready")))
+    # One row for each file that sends the Id.
+    last_ready = F.max("ready").over(Window.partitionBy("Id"))
+    lost = (per_file.withColumn("last_ready", last_ready)
+            .where(F.coalesce("last_ready", F.lit(0)) < F.col("load_order")))
+    stored = (history.select("Id").join(lost.select("Id").distinct(), "Id", "left_semi")
+              .distinct().withColumn("stored", F.lit(True)))
+    return lost.join(stored, "Id", "left").select(
+        "file_name", "Id", "valid_lines",
+        F.coalesce("stored", F.col("last_ready").isNotNull()).alias("in_votes_table"))
+
+
 def ready_with_order(audit: DataFrame, files: DataFrame) -> DataFrame:
     """Ready rows, typed, with their file's landed_at and load_order."""
     t = add_typed_values(audit.where(F.col("staging_status") == READY))
@@ -88,17 +113,16 @@ def ready_with_order(audit: DataFrame, files: DataFrame) -> DataFrame:
                     "file_name", "line_no", "landed_at", "load_order"))
 
 
-def load_reconciliation(feed_lines: DataFrame, parsed: DataFrame, audit: DataFrame,
-                        history: DataFrame, files: DataFrame) -> DataFrame:
+def load_reconciliation(feed_lines: DataFrame, audit: DataFrame, history: DataFrame,
+                        files: DataFrame) -> DataFrame:
     """Per file: lines, blanks, records, malformed, statuses, inserted, replaced."""
     line_stats = feed_lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(is_blank(F.col("line")), 1)).alias("blank_lines"))
-    rec_stats = parsed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("is_malformed"), 1)).alias("malformed"))
     s = F.col("staging_status")
     audit_stats = audit.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("is_malformed"), 1)).alias("malformed"),
         F.count(F.when(s == FAILED, 1)).alias("failed"),
         F.count(F.when(s == DUPLICATE, 1)).alias("duplicate"),
         F.count(F.when(s == READY, 1)).alias("ready"))
@@ -114,7 +138,7 @@ def load_reconciliation(feed_lines: DataFrame, parsed: DataFrame, audit: DataFra
         F.count(F.when(F.col("_existed"), 1)).alias("replaced"))
     counts = ["lines", "blank_lines", "records", "malformed", "failed", "duplicate", "ready",
               "inserted", "replaced"]
-    out = (line_stats.join(rec_stats, "file_name", "left").join(audit_stats, "file_name", "left")
+    out = (line_stats.join(audit_stats, "file_name", "left")
            .join(move_stats, "file_name", "left"))
     return out.select("file_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                      for c in counts])

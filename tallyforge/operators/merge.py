@@ -13,13 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def upsert(current: DataFrame, ready: DataFrame) -> DataFrame:
-    """ready rows + current rows whose Id has no ready row (left anti join)."""
-    ids = ready.select("Id").distinct()
-    kept = current.join(ids, "Id", "left_anti")
-    return ready.unionByName(kept.select(*ready.columns))
-
-
 def replaced_rows(current: DataFrame, ready: DataFrame) -> DataFrame:
     """Stored rows that the batch would replace (left semi join): each once."""
     return current.join(ready.select("Id").distinct(), "Id", "left_semi")
@@ -48,3 +41,23 @@ def apply_batches(history: DataFrame, ready_all: DataFrame,
     kept = history.join(touched, "Id", "left_anti")
     cols = history.columns
     return winners.select(*cols).unionByName(kept.select(*cols)), winners
+
+
+VERSION_COLUMNS = ["loaded_from", "valid_from", "replaced_by", "valid_to"]
+
+
+def row_versions(first: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each row of ``first`` and ``loads`` with the loads that wrote and replaced it.
+
+    A row is replaced by the next load that replaces or deletes the rows of its Id. The
+    loads of one Id are gathered in a list, which is no longer than there are loads.
+    """
+    load = F.struct("load_seq", "loaded_from", "DW_INSERT")
+    replacing = (loads.where("change <> 'insert'").groupBy("Id")
+                 .agg(F.sort_array(F.collect_set(load)).alias("replacing")))
+    rows = (first.withColumns({"load_seq": F.lit(0).cast("bigint"), "change": F.lit("insert")})
+            .select(loads.columns).unionByName(loads.where("change <> 'delete'")))
+    later = F.get(F.filter("replacing", lambda one: one["load_seq"] > F.col("load_seq")), 0)
+    return (rows.join(replacing, "Id", "left").withColumn("next", later)
+            .select("*", F.col("DW_INSERT").alias("valid_from"), F.col("next.loaded_from").alias("replaced_by"),
+                    F.col("next.DW_INSERT").alias("valid_to")))

@@ -12,21 +12,26 @@ A load has two phases:
    hold those Ids. Either is complete before the next file starts, so a stop
    resumes from the last stored state and a failed file leaves the table as it
    was before that file.
+
+Between the two, a file with too many failed records can be held back as a whole.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.operators.audit import (add_typed_values, audit_batch, audit_view,
-                                        ready_rows)
-from tallyforge.plans.warehouse import LOAD_LOG_SCHEMA, LOAD_LOG_STRUCT, Warehouse
-from tallyforge.sources.jsonl import scan_feed
+from tallyforge.operators.audit import (add_typed_values, audit_batch, audit_view, mapped_rows,
+                                        project_typed, ready_rows)
+from tallyforge.plans.warehouse import LOAD_LOG_SCHEMA, LOAD_LOG_STRUCT, TABLE_SCHEMAS, Warehouse
+from tallyforge.schema import FAILED, TYPED_SCHEMA
 from tallyforge.session import path_exists
+from tallyforge.sources.jsonl import scan_feed
 
 SUCCEEDED, FAILED_RUN = "SUCCEEDED", "FAILED"
 
@@ -54,15 +59,25 @@ def load_order_frame(feed_lines: DataFrame) -> DataFrame:
 
 
 class FeedLoader:
-    """Loads landed feed files into a :class:`Warehouse`."""
+    """Loads landed feed files into a :class:`Warehouse`.
+
+    ``column_map`` gives the table columns to fill and an SQL expression for each, over a
+    ready row's typed values. ``max_failed_share`` is the highest share of failed
+    records that a file may have; a file above it is held back.
+    """
 
     def __init__(self, warehouse: Warehouse, strict: bool = False,
-                 hot_group_rows: int | None = None, in_place: bool = False):
+                 hot_group_rows: int | None = None, in_place: bool = False,
+                 column_map: dict[str, str] | None = None, max_failed_share: float | None = None):
+        if column_map is not None:  # an unknown column or expression stops here, not within a load
+            project_typed(warehouse.spark.createDataFrame([], TYPED_SCHEMA), column_map)
         self.wh = warehouse
         self.spark = warehouse.spark
         self.strict = strict
         self.hot_group_rows = hot_group_rows
         self.in_place = in_place
+        self.column_map = column_map
+        self.max_failed_share = max_failed_share
         self._next_run_id: int | None = None
 
     # ---- phase 1 ---------------------------------------------------------
@@ -85,14 +100,35 @@ class FeedLoader:
         """The stored audit rows of one file (only its partition is listed)."""
         return self.wh.read_partition("staging_votes", "file_name", file_name)
 
+    def accepted(self, files: Iterable[LandedFile]) -> list[LandedFile]:
+        """Staged ``files`` without those that have too many failed records.
+
+        These are recorded in ``held_files``. Blank lines are no records.
+        """
+        files = list(files)
+        if self.max_failed_share is None:
+            return files
+        limit = Fraction(str(self.max_failed_share))
+        failed = F.count(F.when(F.col("staging_status") == FAILED, 1))
+        counts = (self.wh.read("staging_votes").where(F.col("file_name").isin([f.file_name for f in files]))
+                  .groupBy("file_name").agg(failed, F.count(F.lit(1))).collect())
+        held = {name: (failed, total) for name, failed, total in counts if failed > limit * total}
+        if held:
+            self.wh.append("held_files", self.spark.createDataFrame(
+                [(f.file_name, f.landed_at, *held[f.file_name]) for f in files if f.file_name in held],
+                TABLE_SCHEMAS["held_files"]))
+        return [f for f in files if f.file_name not in held]
+
     # ---- phase 2 ---------------------------------------------------------
     def apply(self, f: LandedFile) -> None:
         """Upsert one staged file and record the attempt in the load log."""
         started = dt.datetime.now()
         try:
             ready = ready_rows(add_typed_values(self.audit_of(f.file_name)))
+            if self.column_map is not None:
+                ready = mapped_rows(ready, self.column_map)
             store = self.wh.upsert if self.in_place else self.wh.append_load
-            store(ready, stamp=f.landed_at)
+            store(ready, stamp=f.landed_at, source=f.file_name)
         except Exception as exc:
             self.record(f.file_name, started, FAILED_RUN, str(exc))
             raise
@@ -119,11 +155,12 @@ class FeedLoader:
 
     def load(self, feed_lines: DataFrame, files: list[LandedFile] | None = None,
              times: int = 1) -> list[LandedFile]:
-        """Stage then apply ``files`` (default: all landed files) in order."""
+        """Stage then apply ``files`` (default: all landed files) in order; returns those applied."""
         files = files if files is not None else landed_files(feed_lines)
         if not files:
             return []
         self.stage(feed_lines, [f.file_name for f in files])
+        files = self.accepted(files)
         for f in files:
             for _ in range(times):
                 self.apply(f)

@@ -16,11 +16,12 @@ from tallyforge.operators import activity, feed_reports, models, outliers, sketc
 from tallyforge.operators.audit import add_typed_values, audit_batch, audit_view, ready_rows
 from tallyforge.operators.audit import row_verdict as lenient_verdict
 from tallyforge.operators.audit import typed_feed_values as typed_values_of
+from tallyforge.operators.merge import replaced_rows
 from tallyforge.operators.ranking import row_number_in_groups
 from tallyforge.plans.ingest import (FeedLoader, landed_files, load_order_frame, pending_files,
                                      require_landed, seed_load_log)
 from tallyforge.plans.views import outlier_weeks_view_sql
-from tallyforge.plans.warehouse import VOTES_TABLE_COLUMNS, Warehouse
+from tallyforge.plans.warehouse import Warehouse
 from tallyforge.schema import COLUMN_NAMES
 from tallyforge.session import fresh_path, shared_dir
 from tallyforge.sources.archives import scan_archives
@@ -395,7 +396,8 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         return df.agg((F.count(F.lit(1)) * sign).alias("row_count")).withColumn(
             "layer", F.lit(layer))
 
-    parts = (count_of("raw", scan_feed(feed))
+    # The raw layer is a view of the audit layer's raw columns.
+    parts = (count_of("raw", audit)
              .unionByName(count_of("audit", audit))
              .unionByName(count_of("typed", history))
              .unionByName(count_of("typed", replaced, -1))
@@ -406,7 +408,7 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, lines at every load stage: blank, malformed, statuses, inserted, replaced."""
     feed, history, audit, files = _net(spark, tables_dir)
-    return feed_reports.load_reconciliation(feed, scan_feed(feed), audit, history, files)
+    return feed_reports.load_reconciliation(feed, audit, history, files)
 
 
 def feed_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,22 +425,18 @@ def weeks_changed_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rows_replaced_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored votes whose Id has a ready row in the first landed file."""
-    feed, history, audit, files = _net(spark, tables_dir)
-    first = files.where(F.col("load_order") == 1).select("file_name")
-    ready = ready_rows(add_typed_values(audit.join(first, "file_name", "left_semi")))
-    return history.join(ready.select("Id").distinct(), "Id", "left_semi")
+    feed = _feed(spark, tables_dir)
+    lines = feed.where(F.col("file_name").isin([f.file_name for f in landed_files(feed)[:1]]))
+    ready = ready_rows(audit_batch(scan_feed(lines), ["file_name"], ["line_no"]))
+    return replaced_rows(_votes(spark, tables_dir), ready)
 
 
 def history_dedup_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the newest row per Id, rewriting only the key ranges holding repeats."""
+    """Keep the newest row per Id, writing only the votes that are stored more than once."""
     wh = new_warehouse(spark, tables_dir, "repair")
-    stored = wh.votes_with_range()
-    repeated = (stored.groupBy("id_range", "Id").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).select("id_range").distinct())
-    ranges = [r[0] for r in repeated.collect()]
-    if ranges:
-        affected = wh.read_ranges(ranges).select(*VOTES_TABLE_COLUMNS)
-        wh.rewrite_ranges(activity.newest_per_id(affected))
+    votes = wh.votes()
+    repeated = votes.groupBy("Id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    wh.append_load(activity.newest_per_id(votes.join(repeated, "Id", "left_semi")), source="repair")
     return wh.votes()
 
 
@@ -447,7 +445,7 @@ def clustered_write(spark: SparkSession, tables_dir: str, range_width: int | Non
     kw = {"range_width": range_width} if range_width else {}
     wh = Warehouse.open(spark, fresh_path(spark, "clustered"), **kw)
     wh.create_votes(_votes(spark, tables_dir), ordered=True)
-    return wh.votes_with_range().select(*COLUMN_NAMES, "id_range")
+    return wh.stored().select(*COLUMN_NAMES, "id_range")
 
 
 def point_lookup(spark: SparkSession, tables_dir: str, key: int | None = None) -> DataFrame:

@@ -26,19 +26,31 @@ ORDER BY Year, WeekNumber
 """
 
 
-# Current votes: for each Id the rows of its last load, else its stored rows.
+# Current votes: stored rows and then each load's rows, as far as no later load has
+# replaced or deleted the rows of their Id. A load doesn't replace what it inserts itself.
 MERGED_VOTES_SQL = """
-SELECT {columns}
-FROM {base} LEFT ANTI JOIN (SELECT DISTINCT Id FROM {loads}) AS loaded USING (Id)
+WITH last_load AS (
+  SELECT Id, max(load_seq) AS last_seq FROM {loads} AS replacing WHERE change <> 'insert' GROUP BY Id
+)
+SELECT {hint} {columns}
+FROM {stored} AS stored LEFT ANTI JOIN last_load USING (Id)
 UNION ALL
-SELECT {columns}
-FROM (SELECT *, max(load_seq) OVER (PARTITION BY Id) AS last_load FROM {loads})
-WHERE load_seq = last_load
+SELECT {hint} {columns}
+FROM {loads} AS loaded LEFT JOIN last_load USING (Id)
+WHERE change <> 'delete' AND load_seq >= coalesce(last_seq, 0)
 """
 
 
-def merged_votes_sql(base: str, loads: str, columns: list[str]) -> str:
-    return MERGED_VOTES_SQL.format(base=base, loads=loads, columns=", ".join(columns))
+def merged_votes_sql(stored: str, loads: str, columns: list[str], broadcast: bool = True) -> str:
+    """The current votes of the relations ``stored`` and ``loads`` (empty text: no loads).
+
+    ``broadcast`` sends the loaded Ids to all tasks, so that ``stored`` isn't shuffled.
+    """
+    columns = ", ".join(columns)
+    if not loads:
+        return f"SELECT {columns} FROM {stored} AS stored"
+    return MERGED_VOTES_SQL.format(stored=stored, loads=loads, columns=columns,
+                                   hint="/*+ BROADCAST(last_load) */" if broadcast else "")
 
 
 def outlier_weeks_view_sql(votes_ref: str) -> str:

@@ -3,85 +3,146 @@
 Tables (folders under ``root``):
 
 * ``votes``: the typed table, partitioned by ``id_range = floor(Id / W)`` and
-  sorted by date within each range, so a key lookup or an upsert in place reads
-  and rewrites only the ranges it touches. ``DW_INSERT`` stamps the landing time
-  of the file that last wrote a row.
-* ``loads``: rows loaded since, one folder ``load_seq=N`` for each load. A load's
-  rows replace all earlier rows of their Ids. They are merged when the votes are
-  read, so a load costs its own size, not the table's. :meth:`Warehouse.fold_loads`
-  writes them into ``votes``.
+  sorted by date within each range, with a Bloom filter of the Ids, so lookups
+  and upserts read little. ``DW_INSERT`` and ``loaded_from`` tell the landing time
+  and the name of the file that wrote a row.
+* ``loads``: what each load changed since the table was created, one folder
+  ``load_seq=N`` for each. ``change`` says whether a row replaces the stored rows of
+  its Id, is inserted beside them, or only deletes them. The loads are kept, so each
+  can be taken back and every version of a vote can be listed.
 * ``staging_votes``: the audit layer, one row per parsed line: the six raw
   strings, the malformed flag, rank, status and reasons, partitioned by batch
   (file) so that a reload of one file replaces only its own partition. The
   raw layer ``staging_votes_load`` is a view of its raw columns.
 * ``load_log``: one row per load attempt (append only).
+* ``held_files``: files that were held back, with their failed and total records.
 * ``malformed_lines``: quarantined lines that are not one JSON object.
 
-A load is published whole: it is written aside and moved in as one folder.
-So are replaced key ranges. The new ranges are first written beside
-the table, under ``_swaps``, and moved in when they are complete. If that stops
-half-way, opening the warehouse again moves the old ranges back, so the table is
-as it was before the load. One process at a time may write to a warehouse, and
-none may open it meanwhile.
+Written files are never changed. A small file in ``_layout`` names the folders that make
+up the votes, and the catalog's ``votes`` is a view over exactly these. Every change writes
+new folders first and is published by the next such file and view. If it stops before
+that, the votes are as they were. One process at a time may write to a warehouse.
 
-The namespace holds a table over each folder (declared with its schema) and
-the stored views, such as ``votes``, which merges the loads, and ``outlier_weeks``. View definitions are stored in
-the root too, so :meth:`Warehouse.open` in a new process registers them again.
+Loads are merged when the votes are read. Their Ids are broadcast for that, so reading
+never shuffles the stored votes. Once the loads hold more rows than may be
+broadcast, they are folded: the key ranges they touch are written anew.
 """
 
 from __future__ import annotations
 
-import uuid
+import json
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field, replace
+from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyforge.functions.sql_functions import register_sql_functions
 from tallyforge.functions.values import naive_timestamp
-from tallyforge.operators.merge import apply_batches, replaced_rows, upsert
+from tallyforge.operators.merge import VERSION_COLUMNS, replaced_rows, row_versions
 from tallyforge.plans.views import merged_votes_sql
-from tallyforge.schema import COLUMN_NAMES, DEFAULT_RANGE_WIDTH
-from tallyforge.session import file_system, list_dir_names, path_exists
+from tallyforge.schema import COLUMN_NAMES, DEFAULT_RANGE_WIDTH, KEY, VOTE_COLUMNS
+from tallyforge.session import file_system, list_dir_names, path_exists, write_text
 
 VOTES_TABLE_COLUMNS = COLUMN_NAMES + ["DW_INSERT"]
+STORED_COLUMNS = VOTES_TABLE_COLUMNS + ["loaded_from"]
 LOAD_LOG_SCHEMA = ("run_id bigint, file_name string, started_at timestamp_ntz, "
                    "ended_at timestamp_ntz, status string, message string")
 _RAW = ", ".join(f"{c} string" for c in COLUMN_NAMES)
+_TYPED = ("Id bigint, PostId bigint, VoteTypeId bigint, CreationDate timestamp_ntz, UserId bigint, "
+          "BountyAmount decimal(18,3), DW_INSERT timestamp_ntz, loaded_from string")
 _AUDIT_COLS = f"line_no bigint, {_RAW}, rn bigint, staging_status string, error_description string"
 # Declared schemas of the stored tables (partition columns last), so a table
 # that a batch left without data files still reads as empty.
 TABLE_SCHEMAS = {
-    "votes": ("Id bigint, PostId bigint, VoteTypeId bigint, CreationDate timestamp_ntz, "
-              "UserId bigint, BountyAmount decimal(18,3), DW_INSERT timestamp_ntz, id_range bigint"),
-    "loads": ("Id bigint, PostId bigint, VoteTypeId bigint, CreationDate timestamp_ntz, "
-              "UserId bigint, BountyAmount decimal(18,3), DW_INSERT timestamp_ntz, load_seq bigint"),
+    "votes": f"{_TYPED}, part bigint, id_range bigint",
+    "loads": f"{_TYPED}, change string, load_seq bigint",
     "staging_votes": f"{_AUDIT_COLS}, is_malformed boolean, file_name string",
     "malformed_lines": "line_no bigint, landed_at timestamp_ntz, line string, file_name string",
+    "held_files": "file_name string, landed_at timestamp_ntz, failed bigint, total bigint",
+    "id_sketches": "ids binary, load_seq bigint",
     "archive_lines_load": (f"member_name string, line_no bigint, {_RAW}, is_malformed boolean, "
                            "archive_name string"),
     "archive_audit": f"member_name string, {_AUDIT_COLS}, archive_name string",
 }
 # Catalog name of each stored table.
-CATALOG_TABLES = {"votes": "votes_base", "loads": "votes_loads", "staging_votes": "staging_votes",
-                  "load_log": "load_log", "malformed_lines": "malformed_lines"}
+CATALOG_TABLES = {"votes": "votes_files", "loads": "votes_loads", "staging_votes": "staging_votes",
+                  "load_log": "load_log", "malformed_lines": "malformed_lines", "held_files": "held_files"}
 LOAD_LOG_STRUCT = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("file_name", T.StringType()),
     T.StructField("started_at", T.TimestampNTZType()), T.StructField("ended_at", T.TimestampNTZType()),
     T.StructField("status", T.StringType()), T.StructField("message", T.StringType())])
 
+# So many rows of loads may wait to be folded: their Ids are broadcast when votes are read.
+MAX_WAITING_ROWS = 1_000_000
+# A list of at most so many Ids is looked up by the Bloom filters, a longer one by a join.
+FILTERED_IDS = 1_000
+BLOOM_FILTER = {"parquet.bloom.filter.enabled#Id": "true", "parquet.bloom.filter.adaptive.enabled": "true",
+                "parquet.bloom.filter.fpp#Id": "0.001"}
+DELETE, INSERT, REPLACE = "delete", "insert", "replace"
+
+
+@dataclass(frozen=True)
+class Load:
+    """One load: its number, what it loaded, its rows, and whether it was taken back."""
+
+    number: int
+    source: str | None
+    rows: int
+    retracted: bool = False
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The folders that make up the votes table.
+
+    ``parts`` gives the part that holds each key range, ``first_part`` the one that the
+    table was created with, and ``folded`` the last load that the parts include.
+    """
+
+    number: int = 0
+    range_width: int = DEFAULT_RANGE_WIDTH
+    first_part: int = 0
+    parts: dict[int, int] = field(default_factory=dict)
+    loads: tuple[Load, ...] = ()
+    folded: int = 0
+
+    def waiting(self) -> list[Load]:
+        """Loads to merge when the votes are read."""
+        return [load for load in self.loads if load.number > self.folded and not load.retracted]
+
+    def stored_sql(self) -> str:
+        """The condition for rows of the current parts, over their partition columns."""
+        ranges = sorted(self.parts)
+        # Neighbouring ranges of one part make one condition.
+        runs = groupby(enumerate(ranges), lambda item: (self.parts[item[1]], item[1] - item[0]))
+        spans = [(part, [r for _, r in run]) for (part, _), run in runs]
+        return " OR ".join(f"part = {part} AND id_range BETWEEN {run[0]} AND {run[-1]}"
+                           for part, run in spans) or "false"
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> Layout:
+        stored = json.loads(text)
+        return cls(**{**stored, "parts": {int(r): part for r, part in stored["parts"].items()},
+                      "loads": tuple(Load(**load) for load in stored["loads"])})
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str = "blog_analysis",
-                 range_width: int | None = None):
+                 range_width: int | None = None, max_waiting_rows: int = MAX_WAITING_ROWS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self.range_width = int(range_width or DEFAULT_RANGE_WIDTH)
+        self.max_waiting_rows = max_waiting_rows
+        self.layout = Layout(range_width=int(range_width or DEFAULT_RANGE_WIDTH))
         self._width_given = range_width is not None
-        self._ranges: set[int] | None = None  # stored key ranges; one writer assumed
-        self._written: set[str] = set()  # folders of key ranges that this object wrote
+        self._made_parts: set[int] = set()  # folded parts that this object wrote
 
     # ---- paths -----------------------------------------------------------
     def path(self, table: str) -> str:
@@ -91,29 +152,50 @@ class Warehouse:
     def votes_path(self) -> str:
         return self.path("votes")
 
+    @property
+    def range_width(self) -> int:
+        return self.layout.range_width
+
     # ---- namespace -------------------------------------------------------
     @classmethod
     def open(cls, spark: SparkSession, root: str, **kw) -> Warehouse:
         """Open (or create) a warehouse and register its tables, views and SQL functions."""
         wh = cls(spark, root, **kw)
-        wh._undo_swaps()
-        wh._load_settings()
+        wh._load_layout()
         wh.register_tables()
-        register_sql_functions(spark)
+        register_sql_functions(spark, wh.database)
         if path_exists(spark, wh.path("_views")):
             for row in spark.read.json(wh.path("_views")).collect():
                 spark.sql(row["ddl"])
         return wh
 
-    def _load_settings(self) -> None:
-        """Use the key-range width the votes table was written with."""
-        if not path_exists(self.spark, self.path("_settings")):
+    def _load_layout(self) -> None:
+        numbers = [int(name.removesuffix(".json")) for name in list_dir_names(self.spark, self.path("_layout"))
+                   if name.endswith(".json")]
+        if not numbers:
             return
-        stored = int(self.spark.read.json(self.path("_settings")).first()["range_width"])
-        if self._width_given and stored != self.range_width:
-            raise ValueError(f"votes table is laid out with range width {stored}, "
+        text = self.spark.read.text(f"{self.path('_layout')}/{max(numbers)}.json", wholetext=True).first()[0]
+        stored = Layout.from_json(text)
+        if self._width_given and stored.range_width != self.range_width:
+            raise ValueError(f"votes table is laid out with range width {stored.range_width}, "
                              f"not {self.range_width}")
-        self.range_width = stored
+        self.layout = stored
+
+    def _publish(self, **changes) -> None:
+        """Make a changed layout the current one, and the catalog's ``votes`` a view of it."""
+        self.layout = replace(self.layout, number=self.layout.number + 1, **changes)
+        write_text(self.spark, f"{self.path('_layout')}/{self.layout.number}.json", self.layout.to_json())
+        if self.spark.catalog.tableExists(f"{self.database}.{CATALOG_TABLES['loads']}"):
+            self._refresh("votes")
+            self._refresh("loads")
+            self._define_votes_view()
+
+    def _define_votes_view(self) -> None:
+        stored = f"(SELECT * FROM {self.table_name(CATALOG_TABLES['votes'])} WHERE {self.layout.stored_sql()})"
+        numbers = ", ".join(str(load.number) for load in self.layout.waiting())
+        loads = numbers and (f"(SELECT * FROM {self.table_name(CATALOG_TABLES['loads'])} "
+                             f"WHERE load_seq IN ({numbers}))")
+        self._create_view("votes", merged_votes_sql(stored, loads, VOTES_TABLE_COLUMNS))
 
     def ensure_namespace(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
@@ -122,10 +204,14 @@ class Warehouse:
     def table_name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def define_view(self, name: str, select_sql: str) -> None:
-        """Create or replace a stored view and record its definition."""
+    def _create_view(self, name: str, select_sql: str) -> str:
         ddl = f"CREATE OR REPLACE VIEW {self.table_name(name)} AS {select_sql}"
         self.spark.sql(ddl)
+        return ddl
+
+    def define_view(self, name: str, select_sql: str) -> None:
+        """Create or replace a stored view and record its definition."""
+        ddl = self._create_view(name, select_sql)
         (self.spark.createDataFrame([(name, ddl)], "name string, ddl string")
          .write.mode("overwrite").json(f"{self.path('_views')}/name={name}"))
 
@@ -133,8 +219,8 @@ class Warehouse:
         """Catalog tables over the stored folders, declared with their schemas.
 
         The tables are not declared partitioned, so every read lists the
-        folder and sees key ranges written since; the declared schema lets an
-        empty table read as empty. ``votes`` is a view that merges the loads, and
+        folder and sees what was written since; the declared schema lets an
+        empty table read as empty. ``votes`` is a view of the current votes, and
         the raw layer is a view of the audit layer.
         """
         self.ensure_namespace()
@@ -147,8 +233,7 @@ class Warehouse:
                 self.spark.sql(f"CREATE TABLE {self.table_name(name)} ({schema}) "
                                f"USING parquet LOCATION '{self.path(table)}'")
         if self.has_votes():
-            self.define_view("votes", merged_votes_sql(
-                self.table_name("votes_base"), self.table_name("votes_loads"), VOTES_TABLE_COLUMNS))
+            self._define_votes_view()
         if path_exists(self.spark, self.path("staging_votes")):
             raw = ", ".join(["file_name", "line_no", *COLUMN_NAMES, "is_malformed"])
             self.define_view("staging_votes_load",
@@ -166,14 +251,16 @@ class Warehouse:
 
     # ---- votes table -----------------------------------------------------
     def has_votes(self) -> bool:
-        """True once the votes table was completely created (its settings are
-        written after the data)."""
-        return path_exists(self.spark, self.path("_settings"))
+        """True once the votes table was completely created."""
+        return self.layout.number > 0
+
+    def id_range(self, id_col: str = KEY) -> Column:
+        """floor(Id / W), exact for every 64-bit Id (decimal, not double, division).
 
-    def id_range(self, id_col: str = "Id") -> F.Column:
-        """floor(Id / W), exact for every 64-bit Id (decimal, not double, division)."""
+        Rows without an Id, which only a column map can make, are in range 0.
+        """
         exact = F.col(id_col).cast("decimal(20,0)") / F.lit(self.range_width).cast("decimal(20,0)")
-        return F.floor(exact).cast("bigint")
+        return F.coalesce(F.floor(exact).cast("bigint"), F.lit(0).cast("bigint"))
 
     def _laid_out(self, df: DataFrame, full: bool = False) -> DataFrame:
         """Rows with id_range, grouped into write tasks by range and sorted by date.
@@ -183,181 +270,198 @@ class Warehouse:
         are sorted. Otherwise the rebalance hint is used: no sampling pass, and
         adaptive execution still splits a crowded range; each file is sorted.
         """
-        if "DW_INSERT" not in df.columns:
-            df = df.withColumn("DW_INSERT", F.lit(None).cast("timestamp_ntz"))
-        df = df.select(*VOTES_TABLE_COLUMNS).withColumn("id_range", self.id_range())
+        df = _stored_form(df).withColumn("id_range", self.id_range())
         grouped = (df.repartitionByRange("id_range", "CreationDate", "Id") if full
                    else df.hint("rebalance", "id_range"))
         return grouped.sortWithinPartitions("id_range", "CreationDate", "Id")
 
-    def create_votes(self, rows: DataFrame, ordered: bool = False) -> None:
+    def _write_part(self, rows: DataFrame, full: bool = False) -> tuple[int, list[int]]:
+        """Store ``rows`` as a new part of the votes table; its number and its key ranges."""
+        part = _next_number(list_dir_names(self.spark, self.votes_path))
+        folder = f"{self.votes_path}/part={part}"
+        (self._laid_out(rows, full).write.options(**BLOOM_FILTER).mode("errorifexists")
+         .partitionBy("id_range").parquet(folder))
+        return part, _numbers(list_dir_names(self.spark, folder))
+
+    def create_votes(self, rows: DataFrame, ordered: bool = False, range_width: int | None = None) -> None:
         """Create the votes table from ``rows`` when it does not exist yet.
 
         ``ordered`` range-partitions the write so that the files of a crowded
         range, read in name order, are sorted as a whole; otherwise each file is
         sorted and no sampling pass over ``rows`` is needed.
         """
-        self.ensure_namespace()
         if self.has_votes():
             return
-        if path_exists(self.spark, self.votes_path):
-            raise RuntimeError(f"{self.votes_path} exists but its creation did not complete; "
-                               "remove it or open another warehouse root")
-        self._laid_out(rows, full=ordered).write.mode("errorifexists").partitionBy("id_range") \
-            .parquet(self.votes_path)
-        self._ranges = None
-        self._written = set(list_dir_names(self.spark, self.votes_path))
-        (self.spark.createDataFrame([(self.range_width,)], "range_width bigint")
-         .write.mode("errorifexists").json(self.path("_settings")))
-        self._refresh("votes")
-
-    def votes_with_range(self) -> DataFrame:
-        return self.read("votes")
-
-    def stored_ranges(self) -> set[int]:
-        """Key ranges present in the votes table: one listing of its top folder,
-        then kept up to date by this warehouse's own upserts."""
-        if self._ranges is None:
-            self._ranges = {int(name.split("=", 1)[1])
-                            for name in list_dir_names(self.spark, self.votes_path)
-                            if name.startswith("id_range=")}
-        return self._ranges
-
-    def read_ranges(self, ranges) -> DataFrame:
-        """Rows of the given key ranges only: just their folders are listed and read."""
-        present = sorted(set(int(r) for r in ranges) & self.stored_ranges())
-        reader = self.spark.read.schema(TABLE_SCHEMAS["votes"])
-        if not present:
+        if range_width:
+            self.layout = replace(self.layout, range_width=int(range_width))
+        part, ranges = self._write_part(rows, full=ordered)
+        fs, path = file_system(self.spark, self.root)
+        fs.mkdirs(path(self.path("loads")))
+        self._publish(first_part=part, parts=dict.fromkeys(ranges, part))
+        self.register_tables()
+
+    def stored(self) -> DataFrame:
+        """The current key ranges, without the loads that wait to be folded."""
+        return self.read("votes").where(self.layout.stored_sql())
+
+    def read_ranges(self, ranges: Iterable[int], parts: dict[int, int] | None = None) -> DataFrame:
+        """Stored rows of the given key ranges only: just their folders are listed and read."""
+        parts = self.layout.parts if parts is None else parts
+        paths = [f"{self.votes_path}/part={parts[r]}/id_range={r}" for r in sorted(set(ranges)) if r in parts]
+        if not paths:
             return self.spark.createDataFrame([], TABLE_SCHEMAS["votes"])
-        paths = [f"{self.votes_path}/id_range={r}" for r in present]
-        return reader.option("basePath", self.votes_path).parquet(*paths)
+        return (self.spark.read.schema(TABLE_SCHEMAS["votes"]).option("basePath", self.votes_path)
+                .parquet(*paths))
 
     def touched_ranges(self, rows: DataFrame) -> list[int]:
         """Distinct key ranges of ``rows``: at most one value per stored range."""
-        return [r[0] for r in rows.select(self.id_range().alias("r")).distinct().collect()
-                if r[0] is not None]
+        return [r[0] for r in rows.select(self.id_range().alias("r")).distinct().collect()]
 
     def votes(self, stamped: bool = False) -> DataFrame:
         """The current votes: stored rows with all loads since applied."""
         cols = VOTES_TABLE_COLUMNS if stamped else COLUMN_NAMES
-        return self._with_loads(self.read("votes"), self.loads()).select(*cols)
+        return self._with_loads(self.stored(), self.loads()).select(*cols)
 
     def votes_replaced_by(self, ready: DataFrame) -> DataFrame:
         """Current votes whose Id has a row in ``ready``, reading only their key ranges."""
         stored = replaced_rows(self.read_ranges(self.touched_ranges(ready)), ready)
-        return self._with_loads(stored, replaced_rows(self.loads(), ready))
+        return self._with_loads(stored, replaced_rows(self.loads(), ready)).select(*VOTES_TABLE_COLUMNS)
 
-    # ---- loads -----------------------------------------------------------
-    def loads(self) -> DataFrame:
-        """Rows of all loads since the last fold, with the number of their load."""
-        if not self._load_numbers():
-            return self.spark.createDataFrame([], TABLE_SCHEMAS["loads"])
-        return self.read("loads")
+    def lookup(self, ids: DataFrame | Iterable[int]) -> DataFrame:
+        """The votes of the given Ids, and one row with ``found`` false for each Id without any.
+
+        Only key ranges that can hold one of the Ids are read. Within them, a short list
+        also skips the parts of files whose Bloom filters have none of the Ids.
+        """
+        ids = _id_table(self.spark, ids).distinct()
+        listed = [r[0] for r in ids.limit(FILTERED_IDS + 1).collect()]
+        stored, loads = self.read_ranges(self.touched_ranges(ids)), self.loads()
+        if len(listed) <= FILTERED_IDS:
+            stored, loads = (rows.where(F.col(KEY).isin(listed)) for rows in (stored, loads))
+        votes = self._with_loads(stored, loads).select(*COLUMN_NAMES, F.lit(True).alias("found"))
+        return ids.join(votes, KEY, "left").select(*COLUMN_NAMES, F.coalesce("found", F.lit(False)).alias("found"))
 
-    def _load_numbers(self) -> list[int]:
-        return [int(name.split("=", 1)[1]) for name in list_dir_names(self.spark, self.path("loads"))
-                if name.startswith("load_seq=")]
+    def point_lookup(self, key: int) -> DataFrame:
+        """Rows with Id = key; of the stored ranges, only the one that can hold it is read."""
+        found = F.col(KEY) == F.lit(key)
+        stored = self.read_ranges([int(key) // self.range_width]).where(found)
+        return self._with_loads(stored, self.loads().where(found)).select(*COLUMN_NAMES)
 
-    def _with_loads(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
+    # ---- loads -----------------------------------------------------------
+    def loads(self, loads: list[Load] | None = None) -> DataFrame:
+        """Rows of ``loads``, by default of all that wait to be folded, with the number of their load."""
+        loads = self.layout.waiting() if loads is None else loads
+        if not loads:
+            return self.spark.createDataFrame([], TABLE_SCHEMAS["loads"]).limit(0)
+        return (self.spark.read.schema(TABLE_SCHEMAS["loads"]).option("basePath", self.path("loads"))
+                .parquet(*[f"{self.path('loads')}/load_seq={load.number}" for load in loads]))
+
+    def _with_loads(self, stored: DataFrame, loads: DataFrame, broadcast: bool = True) -> DataFrame:
         """``stored`` rows with ``loads`` applied one after another. An Id's rows depend
         on no other Id, so both sides may be cut to the same Ids first."""
-        stored = stored.select(*VOTES_TABLE_COLUMNS)
-        return apply_batches(stored, loads, "load_seq")[0] if self._load_numbers() else stored
+        return self.spark.sql(merged_votes_sql("{stored}", "{loads}", STORED_COLUMNS, broadcast),
+                              stored=stored, loads=loads)
 
-    def append_load(self, ready: DataFrame, stamp=None) -> None:
+    def append_load(self, ready: DataFrame, stamp=None, source: str | None = None) -> None:
         """Replace all current rows of the Ids in ``ready`` by its rows, all or none of them.
 
-        No stored file is read or rewritten; a load that stops leaves the votes as they were.
+        No stored file is read or rewritten, unless too many rows wait to be folded by
+        now. Rows may have a ``change`` of their own: ``delete`` removes the current rows
+        of the Id and adds none, ``insert`` adds a row and removes none. ``source`` names
+        what is loaded, so that it can be taken back.
         """
-        aside = f"{self.path('_aside')}/{uuid.uuid4().hex}"
-        (ready.withColumn("DW_INSERT", naive_timestamp(stamp)).select(*VOTES_TABLE_COLUMNS)
-         .write.parquet(aside))
-        fs, path = file_system(self.spark, self.root)
-        fs.mkdirs(path(self.path("loads")))
-        number = max(self._load_numbers(), default=0) + 1
-        self._move(aside, f"{self.path('loads')}/load_seq={number}")
-        self._refresh("loads")
+        number = _next_number(list_dir_names(self.spark, self.path("loads")))
+        change = F.col("change") if "change" in ready.columns else F.lit(REPLACE)
+        counted = Observation()
+        (_stored_form(ready.withColumns({"DW_INSERT": naive_timestamp(stamp), "loaded_from": F.lit(source),
+                                         "change": change}), "change")
+         .observe(counted, F.count(F.lit(1)).alias("rows"))
+         .write.mode("errorifexists").parquet(f"{self.path('loads')}/load_seq={number}"))
+        self._publish(loads=(*self.layout.loads, Load(number, source, counted.get.get("rows", 0))))
+        if sum(load.rows for load in self.layout.waiting()) > self.max_waiting_rows:
+            self.fold_loads()
+
+    def delete_votes(self, ids: DataFrame | Iterable[int]) -> None:
+        """Remove the votes with the given Ids. They stay away until a later load brings them back."""
+        ids = _id_table(self.spark, ids).distinct().withColumn("change", F.lit(DELETE))
+        self.append_load(ids.select(*[F.col(c) if c == KEY else F.lit(None).alias(c) for c in COLUMN_NAMES],
+                                    "change"), source="deletion")
+
+    def upsert(self, ready: DataFrame, stamp=None, source: str | None = None) -> None:
+        """Like :meth:`append_load`, and write the key ranges that hold these Ids anew at once."""
+        self.append_load(ready, stamp, source)
+        self.fold_loads()
 
     def fold_loads(self) -> None:
         """Write all loads into the key ranges they touch, so that reads have none to merge.
 
-        The loads are put aside last. If that doesn't happen, they apply once more to
-        a table that has their rows already, which changes nothing.
+        Only these ranges are listed, read and written; their list is small.
         """
-        if not self._load_numbers():
+        waiting = self.layout.waiting()
+        if not waiting:
             return
         loads = self.loads()
         touched = self.touched_ranges(loads)
-        self.rewrite_ranges(self._with_loads(self.read_ranges(touched), loads))
-        self.stored_ranges().update(touched)
+        small = sum(load.rows for load in waiting) <= self.max_waiting_rows
+        self._replace_ranges(touched, self._with_loads(self.read_ranges(touched), loads, broadcast=small),
+                             folded=waiting[-1].number)
+
+    def _replace_ranges(self, ranges: list[int], rows: DataFrame, **changes) -> None:
+        """Publish ``rows`` as the new content of the given key ranges."""
+        part, written = self._write_part(rows)
+        self._made_parts.add(part)
+        kept = {r: p for r, p in self.layout.parts.items() if r not in set(ranges)}
+        self._publish(parts=kept | dict.fromkeys(written, part), **changes)
         fs, path = file_system(self.spark, self.root)
-        fs.mkdirs(path(self.path("_aside")))
-        self._move(self.path("loads"), f"{self.path('_aside')}/{uuid.uuid4().hex}")
-        fs.mkdirs(path(self.path("loads")))
-        self._refresh("loads")
+        for old in self._made_parts.difference(self.layout.parts.values(), [part]):
+            fs.delete(path(f"{self.votes_path}/part={old}"), True)
+            self._made_parts.remove(old)
 
-    def rewrite_ranges(self, rows: DataFrame) -> None:
-        """Replace exactly the id ranges present in ``rows``, all or none of them.
+    def retract_load(self, source: str) -> None:
+        """Take back what was loaded from ``source``, as if it had never been loaded.
 
-        Ranges absent from ``rows`` keep their files untouched. Replaced files are
-        deleted if this object wrote them, else they stay in the swap's folder.
+        Ids that it wrote last get back the rows they had before, and those that a later
+        load wrote keep theirs. If the load waits to be folded, it is only left out from
+        now on. Else the key ranges it touched are built again from the first rows and
+        the other loads.
         """
-        swap = f"{self.path('_swaps')}/{uuid.uuid4().hex}"
-        self._laid_out(rows).write.partitionBy("id_range").parquet(f"{swap}/new")
-        fs, path = file_system(self.spark, self.root)
-        fs.mkdirs(path(f"{swap}/old"))
-        names = [n for n in list_dir_names(self.spark, f"{swap}/new") if n.startswith("id_range=")]
-        for name in names:
-            self._move(f"{self.votes_path}/{name}", f"{swap}/old/{name}")
-            self._move(f"{swap}/new/{name}", f"{self.votes_path}/{name}")
-        fs.create(path(f"{swap}/done")).close()
-        for name in self._written.intersection(names):
-            fs.delete(path(f"{swap}/old/{name}"), True)
-        self._written.update(names)
-        self._refresh("votes")
-
-    def _move(self, source: str, target: str) -> None:
-        """Move a folder; one that doesn't exist is moved as an empty one."""
-        fs, path = file_system(self.spark, self.root)
-        if not fs.exists(path(source)):
-            fs.mkdirs(path(target))
-        elif not fs.rename(path(source), path(target)):
-            raise OSError(f"{source} can't be moved to {target}")
-
-    def _undo_swaps(self) -> None:
-        """Move back the key ranges of swaps that stopped before all were in place."""
-        fs, path = file_system(self.spark, self.root)
-        for swap in (f"{self.path('_swaps')}/{n}" for n in list_dir_names(self.spark, self.path("_swaps"))):
-            if fs.exists(path(f"{swap}/done")):
-                continue
-            fs.mkdirs(path(f"{swap}/undone"))
-            for name in list_dir_names(self.spark, f"{swap}/old"):
-                if fs.exists(path(f"{self.votes_path}/{name}")):
-                    self._move(f"{self.votes_path}/{name}", f"{swap}/undone/{name}")
-                if list_dir_names(self.spark, f"{swap}/old/{name}"):
-                    self._move(f"{swap}/old/{name}", f"{self.votes_path}/{name}")
-            fs.create(path(f"{swap}/done")).close()
-
-    def upsert(self, ready: DataFrame, stamp=None) -> None:
-        """Delete stored rows whose Id has a ready row, then insert the ready rows, in place.
-
-        Loads that wait to be folded are folded first, as they are older.
-        Only the key ranges holding a ready Id are listed, read and rewritten;
-        the list of those ranges is small (one entry per touched range).
+        gone = [load for load in self.layout.loads if load.source == source and not load.retracted]
+        if not gone:
+            raise FileNotFoundError(f"nothing loaded from {source!r}")
+        loads = tuple(replace(load, retracted=load.retracted or load in gone) for load in self.layout.loads)
+        folded = [load for load in gone if load.number <= self.layout.folded]
+        if not folded:
+            return self._publish(loads=loads)
+        touched = self.touched_ranges(self.loads(folded))
+        others = self.loads([load for load in loads if load.number <= self.layout.folded and not load.retracted])
+        rows = self._with_loads(self.read_ranges(touched, self._first_parts()),
+                                others.where(self.id_range().isin(touched)), broadcast=False)
+        self._replace_ranges(touched, rows, loads=loads)
+
+    def _first_parts(self) -> dict[int, int]:
+        folder = f"{self.votes_path}/part={self.layout.first_part}"
+        return dict.fromkeys(_numbers(list_dir_names(self.spark, folder)), self.layout.first_part)
+
+    def version_history(self) -> DataFrame:
+        """Every row the votes table ever held, with the loads that wrote and replaced it."""
+        first = self.read("votes").where(F.col("part") == self.layout.first_part)
+        loads = self.loads([load for load in self.layout.loads if not load.retracted])
+        return row_versions(first, loads).select(*COLUMN_NAMES, *VERSION_COLUMNS)
+
+    def summarise_loads(self, sketch_bits: int = 16) -> None:
+        """Store a sketch of the distinct Ids of each load, and of the first rows as load 0.
+
+        Only loads without a sketch are read. Sketches can be united, so the Ids of all
+        loads up to any are counted without their rows, with an error of about 0.4%.
         """
-        self.fold_loads()
-        ready = ready.withColumn("DW_INSERT", naive_timestamp(stamp))
-        touched = self.touched_ranges(ready)
-        current = self.read_ranges(touched)
-        merged = upsert(current.select(*VOTES_TABLE_COLUMNS), ready.select(*VOTES_TABLE_COLUMNS))
-        self.rewrite_ranges(merged)
-        self.stored_ranges().update(touched)
-
-    def point_lookup(self, key: int) -> DataFrame:
-        """Rows with Id = key; of the stored ranges, only the one that can hold it is read."""
-        found = F.col("Id") == F.lit(key)
-        stored = self.read_ranges([int(key) // self.range_width]).where(found)
-        return self._with_loads(stored, self.loads().where(found)).select(*COLUMN_NAMES)
+        done = set(_numbers(list_dir_names(self.spark, self.path("id_sketches"))))
+        rows = self.loads([load for load in self.layout.loads if load.number not in done and not load.retracted])
+        rows = rows.where(F.col("change") != DELETE).select(KEY, "load_seq")
+        if 0 not in done:
+            first = self.read("votes").where(F.col("part") == self.layout.first_part)
+            rows = rows.unionByName(first.select(KEY, F.lit(0).cast("bigint").alias("load_seq")))
+        (rows.groupBy("load_seq").agg(F.hll_sketch_agg(KEY, F.lit(sketch_bits)).alias("ids"))
+         .write.mode("append").partitionBy("load_seq").parquet(self.path("id_sketches")))
 
     # ---- batch layers ----------------------------------------------------
     def write_partitioned(self, table: str, df: DataFrame, by: str) -> None:
@@ -392,3 +496,26 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))
         self._refresh(table)
+
+
+def _numbers(names: list[str]) -> list[int]:
+    """The numbers in folder names like ``id_range=5``."""
+    return [int(name.split("=", 1)[1]) for name in names if "=" in name]
+
+
+def _next_number(names: list[str]) -> int:
+    return max(_numbers(names), default=0) + 1
+
+
+def _stored_form(rows: DataFrame, *further: str) -> DataFrame:
+    """The stored columns of ``rows`` in their declared types; those about its load may be missing."""
+    kinds = VOTE_COLUMNS | {"DW_INSERT": T.TimestampNTZType(), "loaded_from": T.StringType()}
+    return rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(kinds[c]).alias(c)
+                         for c in STORED_COLUMNS], *further)
+
+
+def _id_table(spark: SparkSession, ids: DataFrame | Iterable[int]) -> DataFrame:
+    """One column ``Id`` without nulls."""
+    if not isinstance(ids, DataFrame):
+        ids = spark.createDataFrame([(int(i),) for i in ids], "Id bigint")
+    return ids.select(F.col(KEY).cast("bigint").alias(KEY)).where(F.col(KEY).isNotNull())

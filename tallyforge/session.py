@@ -61,6 +61,17 @@ def file_system(spark: SparkSession, path: str):
     return hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears under its name only when it is complete."""
+    fs, hadoop_path = file_system(spark, path)
+    aside = hadoop_path(f"{path}.{uuid.uuid4().hex}")
+    stream = fs.create(aside)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.rename(aside, hadoop_path(path)):
+        raise OSError(f"{path} can't be written")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

@@ -37,10 +37,11 @@ JSON_OPTIONS = {
 
 BLANK_PATTERN = r"^\s*$"
 END_KEY = "_end"
-# The stretch up to the next bare number, stepping over strings, and the number.
+# The stretch up to the next bare number, stepping over strings, and the number. A number
+# before a colon is no value but a name without quotes, which isn't JSON, so it stays bare.
 BARE_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
-               r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)")
-MAYBE_BARE_NUMBER = r"[:\[,]\s*-?[0-9]"
+               r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)")
+MAYBE_BARE_NUMBER = r"(?:\"\s*:|[\[,])\s*-?[0-9]"
 OPEN, CLOSE = "\ufdd0", "\ufdd1"
 
 
@@ -100,14 +101,19 @@ def parse_key_maps(lines: DataFrame, line_col: str = "line",
             .where("_ok").drop("_ok"))
 
 
-def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
+def read_jsonl_files(spark: SparkSession, path: str, folders: list[str] | None = None) -> DataFrame:
     """Lines of JSON Lines files under ``path``: file_name, line_no, landed_at, line.
 
+    ``folders`` names columns that the folders of the files give (``name=value``).
+
     Files of any size are read in blocks, by many tasks. A line's 1-based number is its
     place in its block plus the lines of the file's earlier blocks. landed_at is the
     file's modification time.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    folders = folders or []
+    schema = ", ".join(f"{name} string" for name in ["value", *folders])
+    lines = spark.read.schema(schema).option("lineSep", "\n").text(path).select(
+        *folders,
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -118,4 +124,4 @@ def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
               .withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))))
     return lines.join(blocks, ["file_name", "block"]).select(
         "file_name", (F.col("place") - F.col("first") + F.col("before") + 1).alias("line_no"),
-        "landed_at", "line")
+        "landed_at", "line", *folders)

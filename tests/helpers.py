@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ("vote_history", "vote_feed_lines", "load_runs", "vote_types", "dump_archives")
+INPUT_TABLES = ("vote_history", "vote_feed_lines", "resend_feed_lines", "load_runs", "vote_types",
+                "dump_archives")
 
 
 def norm(v):

@@ -1,7 +1,6 @@
 """The command line loads files, defines the outlier view and answers SQL."""
 
 import datetime as dt
-import os
 
 from tallyforge.cli import main
 
@@ -20,7 +19,7 @@ def test_cli_round_trip(spark, capsys, tmp_path):
     for options in (["--range-width", "10"], []):
         assert main([*options, "ingest-data", "--warehouse", warehouse, str(source)]) == 0
     assert main(["fold-loads", "--warehouse", warehouse]) == 0
-    assert len([d for d in os.listdir(tmp_path / "warehouse/votes") if d.startswith("id_range=")]) == 3
+    assert len(list((tmp_path / "warehouse/votes").glob("part=*/id_range=*"))) == 3
     assert "25 rows" in capsys.readouterr().out
 
     assert main(["detect-outliers", "--warehouse", warehouse]) == 0

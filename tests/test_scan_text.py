@@ -17,7 +17,8 @@ from tallyforge.streaming.feed_stream import state_number
 LINES = {  # made-up lines: the BountyAmount text, or None where the line is malformed
     '{"BountyAmount":"1"}] x': None, '{"BountyAmount":"1"}]': None, '{"BountyAmount":"1"},{}': None,
     '{"BountyAmount":01}': None, '{"BountyAmount":1.}': None, '{"BountyAmount":-}': None,
-    '{"BountyAmount":1e3}': "1e3", '{"BountyAmount": 10.50 }': "10.50", '{"BountyAmount":-0.10E+2}': "-0.10E+2",
+    '{"BountyAmount":"5",7:"x"}': None, '{1:2}': None, '{"Id":3, 4 :"x"}': None, '{"BountyAmount":{"a":1,2:3}}': None,
+    '{"BountyAmount" : 5,"Note":"1:2, 3"}': "5", '{"BountyAmount":1e3}': "1e3", '{"BountyAmount": 10.50 }': "10.50", '{"BountyAmount":-0.10E+2}': "-0.10E+2",
     '{"Note":"a \\" : 5, 01","BountyAmount":"7.0"}': "7.0", '{"BountyAmount":{"a":[1.50,"2, 3",true]}}':
     '{"a":[1.50,"2, 3",true]}', '{"BountyAmount":true,"Id":50.2550}': "true", '{"BountyAmount":""}\r': "",
     '{"Note":"' + 'x\\" 1' * 20_000 + '","BountyAmount":5.0}': "5.0"}

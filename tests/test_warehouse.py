@@ -1,6 +1,6 @@
 """Warehouse behaviour: key-range rewrites, lookups, views across sessions, load log."""
 
-import os
+import glob
 
 from pyspark.sql import functions as F
 
@@ -13,12 +13,9 @@ from tallyforge.sources.tables import read_table
 
 
 def _range_files(wh):
+    """Files of each current key range."""
     root = wh.votes_path.removeprefix("file:")
-    out = {}
-    for d in os.listdir(root):
-        if d.startswith("id_range="):
-            out[d] = sorted(f for f in os.listdir(os.path.join(root, d)) if f.endswith(".parquet"))
-    return out
+    return {r: sorted(glob.glob(f"{root}/part={part}/id_range={r}/*.parquet")) for r, part in wh.layout.parts.items()}
 
 
 def test_upsert_rewrites_only_touched_ranges(spark, sf_small):
@@ -30,7 +27,7 @@ def test_upsert_rewrites_only_touched_ranges(spark, sf_small):
     # A made-up batch: two changed votes in two ranges.
     ready = history.orderBy("Id").limit(1).union(history.orderBy(F.desc("Id")).limit(1)) \
         .withColumn("VoteTypeId", F.lit(100).cast("bigint"))
-    touched = {f"id_range={r[0] // 500}" for r in ready.select("Id").collect()}
+    touched = {r[0] // 500 for r in ready.select("Id").collect()}
     wh.upsert(ready)
     after = _range_files(wh)
     assert set(after) == set(before)
@@ -108,14 +105,11 @@ def test_clustered_layout_sorts_each_range_by_date_then_id(spark, sf_odd):
     import pyarrow.parquet as pq
     wh = Warehouse.open(spark, fresh_path(spark, "sorted"), range_width=20_000)
     wh.create_votes(read_table(spark, sf_odd, "vote_history"), ordered=True)
-    root = wh.votes_path.removeprefix("file:")
     checked = 0
-    for d in sorted(os.listdir(root)):
-        if not d.startswith("id_range="):
-            continue
+    for files in _range_files(wh).values():
         keys = []
-        for f in sorted(x for x in os.listdir(os.path.join(root, d)) if x.endswith(".parquet")):
-            t = pq.read_table(os.path.join(root, d, f), columns=["CreationDate", "Id"])
+        for f in files:
+            t = pq.read_table(f, columns=["CreationDate", "Id"])
             keys += list(zip(t.column("CreationDate").to_pylist(), t.column("Id").to_pylist()))
         assert keys == sorted(keys)
         checked += 1
