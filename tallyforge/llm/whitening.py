@@ -2,7 +2,7 @@
 
 The covariance is never gathered from all rows at once. Each task keeps the
 eigenvalues and eigenvectors of what it has seen and adds one centred vector at a
-time. Such a rank-one update moves every eigenvalue to the next root of a secular
+time, a large batch of them as the few that stand for it. Such a rank-one update moves every eigenvalue to the next root of a secular
 equation between its neighbours; directions that the vector doesn't touch, and all
 but one of equal eigenvalues, are set apart first (deflation) and stay as they are.
 The spectra of tasks are added in the same way, eigenvector by eigenvector, a few at
@@ -102,7 +102,9 @@ def _task_spectra(centred, count: int, size: int):
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spectrum = Spectrum(size)
         for batch in batches:
-            for vector in centred(batch["embedding"]) / count:
+            rows = centred(batch["embedding"]) / count
+            # Turned into as few rows as they have numbers, with the same sum of v v'.
+            for vector in np.linalg.qr(rows, mode="r") if len(rows) > size else rows:
                 spectrum.add(vector)
         yield _spectrum_row(TaskContext.get().partitionId(), spectrum)
     return update
