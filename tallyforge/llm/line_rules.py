@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from tallyforge.llm.text import hash_runs, hash_words, words_of
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-SENTENCE_END = re.compile(r"[.!?…:;。！？][\"'”’»)\]]*$")
+SENTENCE_ENDS, CLOSERS = frozenset(".!?…:;。！？"), "\"'”’»)]"
 # Notices that sites and licences put on many pages, in four languages.
 BOILERPLATE = re.compile(
     r"\b(?:all rights reserved|released under the|terms of (?:use|service)|privacy policy|"
@@ -31,20 +32,37 @@ BOILERPLATE = re.compile(
     r"tous droits réservés|alle rechte vorbehalten|todos los derechos reservados)\b", re.IGNORECASE)
 
 
-# Widths at which texts are wrapped. Shorter lines are lists, longer ones paragraphs.
+# Usual widths at which texts are wrapped. At others only evenly filled lines of several
+# words count as wrapped: shorter ones are lists otherwise, longer ones paragraphs.
 WRAP_WIDTHS = range(40, 133)
+WORDS_IN_WRAPPED_LINE = 3
 
 
 def ends_sentence(line: str) -> bool:
-    return bool(SENTENCE_END.search(line.rstrip()))
+    return line.rstrip().rstrip(CLOSERS)[-1:] in SENTENCE_ENDS
+
+
+def goes_on(line: str, following: str, width: int) -> bool:
+    """True if ``line`` has no end mark and the next word wouldn't have fitted."""
+    first = following.split(maxsplit=1)[:1]  # none if there are only odd white-space characters
+    return bool(first) and not ends_sentence(line) and len(line.rstrip()) + 1 + len(first[0]) > width
+
+
+def is_wrapped(block: list[str], width: int) -> bool:
+    """True if the lines up to a blank one seem to be wrapped at ``width``."""
+    if width in WRAP_WIDTHS:
+        return True
+    open_lines = [pair for pair in zip(block, block[1:]) if not ends_sentence(pair[0])]
+    filled = sum(goes_on(line, following, width) for line, following in open_lines)
+    return (sum(len(line.split()) for line in block) >= WORDS_IN_WRAPPED_LINE * len(block)
+            and 10 * filled >= 9 * len(open_lines))
 
 
 def wrapped_runs(lines: list[str]) -> list[str]:
     """For each line the text it is part of: its run of wrapped lines, or itself.
 
-    A line goes on in the next one if it has no end mark and the next word wouldn't
-    have fitted. The width is that of the lines around it, up to a blank one; a tenth
-    of them may be longer, as unbreakable words and headings are.
+    The width is that of the lines around a line, up to a blank one; a tenth of them may
+    be longer, as unbreakable words and headings are.
     """
     runs: list[str] = []
     block: list[str] = []
@@ -54,10 +72,9 @@ def wrapped_runs(lines: list[str]) -> list[str]:
             continue
         lengths = sorted(len(line.rstrip()) for line in block)
         width = lengths[-1 - len(block) // 10] if block else 0
-        start = 0
+        wrapped, start = is_wrapped(block, width), 0
         for at, part in enumerate(block, 1):
-            if (at < len(block) and width in WRAP_WIDTHS and not ends_sentence(part)
-                    and len(part.rstrip()) + 1 + len(block[at].split()[0]) > width):
+            if at < len(block) and wrapped and goes_on(part, block[at], width):
                 continue
             runs += [" ".join(block[start:at])] * (at - start)
             start = at
@@ -65,6 +82,31 @@ def wrapped_runs(lines: list[str]) -> list[str]:
     return runs
 
 
+@lru_cache(2)
+def words_and_end(run: str) -> tuple[int, bool]:
+    """Number of words of a run and whether it has an end mark, worked out once for all its lines."""
+    return len(run.split()), ends_sentence(run)
+
+
+def without_lines(lines: list[str], good: list[bool]) -> str:
+    """The good ones of ``lines``, with the blank lines between paragraphs.
+
+    ``good`` has a verdict for each line that isn't blank. Where a whole paragraph goes,
+    the blank line behind it goes too.
+    """
+    kept, gap, verdicts = [], True, iter(good)
+    for line in lines:
+        blank = not line.strip(WHITE_SPACE)
+        if blank and not gap or not blank and next(verdicts):
+            kept.append(line)
+            gap = False
+        elif not blank:  # a removed line: the next blank one stays only after text
+            gap = not kept or not kept[-1].strip(WHITE_SPACE)
+    while kept and not kept[-1].strip(WHITE_SPACE):
+        kept.pop()
+    return "\n".join(kept)
+
+
 @dataclass(frozen=True)
 class LineRules:
     """Limits of the rules; the shares are of a line's or a document's words."""
@@ -89,10 +131,10 @@ class LineRules:
         shouted = sum(len(word) > 1 and word.isupper() for word in words)
         if len(words) > 3 and shouted > self.max_shouted_words * len(words):
             return False
-        run_words = len(words) if run == line else len(run.split())
+        run_words, ended = words_and_end(run)
         if run_words <= self.boilerplate_words and BOILERPLATE.search(run):
             return False
-        return run_words >= self.prose_words or ends_sentence(run)
+        return run_words >= self.prose_words or ended
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -116,17 +158,16 @@ def judge_text(text: str, rules: LineRules) -> dict:
     seen: set[str] = set()
     good = []
     for line, run in zip(lines, wrapped_runs(every_line)):
-        if line not in seen and rules.keeps_line(line, run):
-            good.append(line)
+        good.append(line not in seen and rules.keeps_line(line, run))
         seen.add(line)
-    n_kept = sum(len(line.split()) for line in good)
+    n_kept = sum(len(line.split()) for line, keep in zip(lines, good) if keep)
     return {"n_words": len(words),
             "word_chars": len(text) - sum(text.count(c) for c in WHITE_SPACE),
             "n_symbols": sum(text.count(c) for c in SYMBOLS),
             "n_dup_lines": len(lines) - len(seen), "n_repeat_words": repeats,
-            "base_failed": failed, "n_lines": len(lines), "n_good_lines": len(good),
+            "base_failed": failed, "n_lines": len(lines), "n_good_lines": sum(good),
             "kept": not failed and n_kept >= rules.min_kept_words * len(words),
-            "clean_text": text if len(good) == len(lines) else "\n".join(good)}
+            "clean_text": text if all(good) else without_lines(every_line, good)}
 
 
 JUDGED = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "

@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|"""
-    r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([A-Za-z][^\s/>]*+)([^>]*+)>""",
-    re.DOTALL)
+# The start of a comment, a declaration or a tag, and the rest of each. A quote in a tag
+# opens a value only behind an equals sign.
+MARKUP = re.compile(r"<(?:(!--)|([!?])|(/?)([A-Za-z][^\s/>]*+))")
+TAG_REST = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # Elements whose content is no text of the page.
 UNSEEN = frozenset("script style template noscript iframe svg math title textarea object audio "
@@ -43,7 +43,8 @@ FURNITURE_NAMES = frozenset(
 REMARKS = frozenset("ad ads advert advertisement adverts comment comments promo reply sponsored".split())
 # Parts of a page that no form has: one around them is around the page.
 PAGE_PARTS = frozenset("nav header footer aside".split())
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French and Spanish. Texts in other languages
+# are known by their sentences.
 STOP_WORDS = frozenset(
     "the of and to in a is that for it as was with be by on not he this are or his from at which but "
     "der die und das den von zu mit sich des auf für ist im dem nicht ein eine als auch es an "
@@ -51,6 +52,9 @@ STOP_WORDS = frozenset(
     "el los del las por con para una su al lo como más pero sus no".split())
 
 
+SENTENCE_END = re.compile(r"[.!?…]+[\"'”’»)]*(?:\s|$)|[。！？]")
+
+
 @dataclass(slots=True)
 class Container:
     """An element that holds blocks. ``firm`` furniture stays so with an article inside."""
@@ -151,13 +155,21 @@ def text_blocks(page: str) -> list[Block]:
             if links:
                 blocks[-1].linked += len(text.strip())
 
+    last = page.rfind(">")
     while match := MARKUP.search(page, at):
+        comment, declaration, closing, name = match.groups()
+        rest = None if comment or match.end() > last else TAG_REST.match(page, match.end())
+        if not comment and not rest:  # no tag ends from here on: the rest is text
+            break
         add(page[at:match.start()])
-        at = match.end()
-        closing, name, attributes = match.group(1, 2, 3) if match[2] else match.group(4, 5, 6)
-        if not name:
+        if comment:
+            end = page.find("-->", match.end())
+            at = end + 3 if end >= 0 else len(page)
+            continue
+        at = rest.end()
+        if declaration:
             continue
-        name = name.lower()
+        name, attributes = name.lower(), rest[1]
         if name in UNSEEN:
             if not closing:
                 end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(page, at)
@@ -191,15 +203,23 @@ def text_blocks(page: str) -> list[Block]:
 
 
 def decide(block: Block, text: str, long_words: int = 15, stop_share: float = 0.15) -> bool | None:
-    """True to keep the block, False to leave it out, None if it is too short to tell."""
-    if block.furniture or 2 * block.linked > len(text):
+    """True to keep the block, False to leave it out, None if it is too short to tell.
+
+    Outside an article a long block is kept if it has many stop words or, as its language
+    may be another one, if it is made of sentences. Text without spaces counts as
+    long by its characters.
+    """
+    if block.furniture:
         return False
-    if block.article:
+    if block.article:  # its headings and list items may be links
         return True
+    if 2 * block.linked > len(text):
+        return False
     words = text.lower().split()
-    if len(words) < long_words:
+    if len(words) < long_words and len(text) < 8 * long_words:
         return None
-    return sum(word.strip(".,;:!?") in STOP_WORDS for word in words) >= stop_share * len(words)
+    stop_words = sum(word.strip(".,;:!?") in STOP_WORDS for word in words)
+    return stop_words >= stop_share * len(words) or bool(SENTENCE_END.search(text))
 
 
 def main_text(page: str) -> str:

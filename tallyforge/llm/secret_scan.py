@@ -43,14 +43,16 @@ KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-P]|b3BlbnNzaC
 KEY_PART = re.compile(r"([A-Za-z0-9+/_-]+)(?:\s|\\+[nrt]|\\+(?=/))*")
 KEY_LINES = re.compile(r"[A-Za-z0-9+/]+(?:\s*?(?:\n|\\n)[\x20\t]*[A-Za-z0-9+/]+)*")
 PADDING = re.compile("={0,2}")
-SHORTEST_KEY = 30
+# Private keys in use have some 30 to 14,000 bytes.
+SHORTEST_KEY, LONGEST_KEY = 30, 20_000
 MIXED_HEX = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{64,}(?![0-9A-Fa-f])")
 SSH_MAGIC = b"openssh-key-v1\0"
-# Public and private keys start with a sequence (0x30) that holds integers (0x02),
-# sequences (0x30), object ids (0x06), bit strings (0x03), octet strings (0x04)
-# and tagged values (0xA0, 0xA1).
-DER_SEQUENCE = 0x30
-DER_PARTS = frozenset((0x02, 0x30, 0x06, 0x03, 0x04, 0x05, 0xA0, 0xA1))
+# A private key is a sequence that starts with its version, an integer of one byte. An
+# encrypted one has the algorithm, a sequence, and then an octet string. Certificates and
+# public keys, which are no secrets, start otherwise. Other parts are further integers,
+# sequences, object ids, bit strings, nulls and tagged values.
+SEQUENCE, INTEGER, OCTETS = 0x30, 0x02, 0x04
+DER_PARTS = frozenset((INTEGER, SEQUENCE, OCTETS, 0x06, 0x03, 0x05, 0xA0, 0xA1))
 
 
 def der_value(data: bytes, at: int) -> tuple[int, int, int] | None:
@@ -67,18 +69,21 @@ def der_value(data: bytes, at: int) -> tuple[int, int, int] | None:
 
 
 def is_der_key(data: bytes) -> bool:
-    """One sequence that fills ``data``, with at least two parts whose lengths add
-    up to it and a number or bit string of 16 bytes or more somewhere inside."""
+    """One sequence that fills ``data`` and has the parts of a private key, whose lengths
+    add up to it, one of them with 16 bytes or more."""
     outer = der_value(data, 0)
-    if not outer or outer[0] != DER_SEQUENCE or outer[2] != len(data):
+    if not outer or outer[0] != SEQUENCE or outer[2] != len(data):
         return False
-    at, parts, longest = outer[1], 0, 0
+    at, parts = outer[1], []
     while at < outer[2]:
         part = der_value(data, at)
         if not part or part[0] not in DER_PARTS:
             return False
-        parts, longest, at = parts + 1, max(longest, part[2] - part[1]), part[2]
-    return at == outer[2] and parts >= 2 and longest >= 16
+        parts.append((part[0], part[2] - part[1]))
+        at = part[2]
+    plain = parts[0] == (INTEGER, 1) and len(parts) > 1
+    encrypted = [tag for tag, _ in parts] == [SEQUENCE, OCTETS]
+    return (plain or encrypted) and max(size for _, size in parts) >= 16
 
 
 def key_kind(data: bytes) -> str | None:
@@ -130,12 +135,12 @@ def key_at(text: str, start: int) -> tuple[str, int] | None:
         if not 2 <= size <= 6:
             return None
         size += int.from_bytes(head[2:size], "big") if size > 2 else head[1]
-        if not SHORTEST_KEY <= size <= len(text) - start:
+        if not SHORTEST_KEY <= size <= min(LONGEST_KEY, len(text) - start):
             return None
         data, end = key_part(text, start, -(-4 * size // 3))
         kind = "der_key" if is_der_key(data[:size]) else None
     else:
-        data, end = key_part(text, start, len(text))
+        data, end = key_part(text, start, 4 * LONGEST_KEY // 3)
         kind = "ssh_key" if data.startswith(SSH_MAGIC) else None
         if size := ssh_key_size(data):
             _, end = key_part(text, start, -(-4 * size // 3))
@@ -184,6 +189,18 @@ def redact(text: str, found: list[tuple[str, int, int]], mark: str = "[secret]")
     return "".join([*parts, text[at:]])
 
 
+# A value after an equals sign or a quote is one; in prose it is if no word looks like it.
+SET_VALUE = re.compile(r"""[^=:]*["']?\x20*(?:=|[:=]\x20*["'])""")
+NO_WORD = re.compile(r"[0-9+/_=]|[a-z][A-Z]|[A-Z]{2}|[.-][A-Za-z]")
+
+
+def is_credential(text: str, kind: str, start: int, end: int) -> bool:
+    """False for an assigned value that is a plain word of prose, as in "the secret: friendship"."""
+    if kind != "assign" or SET_VALUE.match(text, start, end):
+        return True
+    return bool(NO_WORD.search(text, text.index(":", start) + 1, end))
+
+
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -197,10 +214,14 @@ def secret_spans(text: Column) -> Column:
 
 
 def redacted_text(text: Column) -> Column:
-    """The text with its secrets replaced by a mark; null stays null."""
+    """The text with its secrets replaced by a mark; null stays null.
+
+    Plain words after a name like "secret:" stay.
+    """
     @F.arrow_udf("string")
     def clean(texts: pa.Array) -> pa.Array:
-        return pa.array([t and redact(t, find_secrets(t)) for t in texts.to_pylist()], pa.string())
+        return pa.array([t and redact(t, [span for span in find_secrets(t) if is_credential(t, *span)])
+                         for t in texts.to_pylist()], pa.string())
     return clean(text)
 
 
