@@ -12,6 +12,10 @@ shingles reaches a limit, and a group is everything that links connect.
    Instead each band value has one centre, the member whose other bands are the
    most crowded, which in a family of edited copies is the text they stem from.
    Every other member is compared with the centre, on full shingle sets.
+   Members that aren't like their centre share the band for another reason, such as a
+   passage that many documents have. They are grouped again, by pairs of bands, then by
+   three and so on, each time with new centres. Such groups shrink fast, while near
+   copies share many bands, so these meet a centre like them or each other.
 4. Two members may be alike without being like their centre. The comparison
    also gives each member's difference from the centre, and the size of a
    difference of differences is the difference of the sets. So members that
@@ -32,14 +36,13 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm.components import connected_components
 from tallyforge.llm.text import mix, shingle_set
-from tallyforge.session import shared_dir
+from tallyforge.session import fresh_path, shared_dir
 
 BAND_ROWS = 5
 MISSED_PAIRS = 1e-6
 # Equal sets: equal in size and in two 64-bit hashes.
 SAME_SET = ["n_shingles", "set_hash", "set_check"]
-# Members less alike than this share a band with their centre by chance; those
-# close to them are found in other bands.
+# Members less alike than this aren't compared by their differences from the centre.
 SAME_FAMILY = 0.5
 
 
@@ -83,26 +86,63 @@ def _signatures(n_bands: int):
 
 
 def _compare(percent: int):
-    """Compare each row's text with its centre's: link, set sizes and difference."""
+    """Compare each row's text with its centre's: link, set sizes and difference.
+
+    ``far`` marks members of no family with the centre, and those that may have near
+    copies among these: likeness to the centre differs by no more than copies differ.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         set_of = lru_cache(64)(shingle_set)
         for batch in batches:
-            linked, sizes, differences = [], [], []
+            linked, far, sizes, differences = [], [], [], []
             for text, centre in zip(batch["text"].to_pylist(), batch["centre_text"].to_pylist()):
                 a, b = shingle_set(text), set_of(centre)
                 difference = np.setxor1d(a, b, assume_unique=True)
                 union = (len(a) + len(b) + len(difference)) // 2
                 shared = union - len(difference)
                 linked.append(100 * shared >= percent * union)
+                far.append(100 * shared < (100 * SAME_FAMILY + 100 - percent) * union)
                 sizes.append(len(a))
                 differences.append(difference.view(np.int64) if shared >= SAME_FAMILY * union else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"], batch["centre"], batch["crowd"], pa.array(linked, pa.bool_()),
+                [batch["doc"], batch["centre"], batch["crowd"], pa.array(linked, pa.bool_()), pa.array(far, pa.bool_()),
                  pa.array(sizes, pa.int64()), pa.array(differences, pa.list_(pa.int64()))],
-                names=["doc", "centre", "crowd", "linked", "size", "difference"])
+                names=["doc", "centre", "crowd", "linked", "far", "size", "difference"])
     return compare
 
 
+def _compared_with_centres(texts: DataFrame, banded: DataFrame, percent: int) -> DataFrame:
+    """The members of each band (doc, band) compared with a centre, until all have one like them."""
+    centre_texts = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text"))
+    groups = banded.select("doc", F.col("band").alias("group"), F.col("band").alias("last"))
+    score, results = None, None
+    while True:
+        crowds = groups.groupBy("group").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
+        crowded = groups.join(crowds, "group")
+        if score is None:
+            score = crowded.groupBy("doc").agg(F.sum("crowd").alias("score"))
+        # A written table, unlike a checkpoint, doesn't carry on the estimated sizes of all joins so far.
+        path = fresh_path(texts.sparkSession, "near-copy-groups")
+        crowded.join(score, "doc").write.parquet(path)
+        crowded = texts.sparkSession.read.parquet(path)
+        if results is not None and crowded.isEmpty():
+            return results
+        centres = crowded.groupBy("group").agg(
+            F.max(F.struct("score", (-F.col("doc")).alias("minus_doc"))).alias("best"))
+        members = (crowded.join(centres.select("group", (-F.col("best.minus_doc")).alias("centre")), "group")
+                   .where(F.col("doc") != F.col("centre")))
+        pairs = members.groupBy("doc", "centre").agg(F.max("crowd").alias("crowd"))
+        compared = (pairs.join(texts.withColumnRenamed("doc_id", "doc"), "doc").join(centre_texts, "centre")
+                    .select("doc", "centre", "crowd", "text", "centre_text")
+                    .mapInArrow(_compare(percent), "doc long, centre long, crowd long, linked boolean, far boolean, "
+                                                   "size long, difference array<long>").checkpoint())
+        results = compared if results is None else results.unionByName(compared)
+        # Each further group adds a band, in rising order, so none is formed twice.
+        groups = (members.join(compared.where("far").select("doc", "centre"), ["doc", "centre"])
+                  .select("doc", "group", "last").join(banded, "doc").where(F.col("band") > F.col("last"))
+                  .select("doc", F.xxhash64("group", "band").alias("group"), F.col("band").alias("last")))
+
+
 def _links_beside_centres(compared: DataFrame, percent: int) -> DataFrame:
     """Links between members of one centre's family of which one isn't linked to it."""
     family = (compared.where((F.col("crowd") > 2) & F.col("difference").isNotNull())
@@ -169,23 +209,8 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = signed.where(F.col("doc_id").isNotNull() & F.col("set_hash").isNotNull())
     classes = sets.groupBy(*SAME_SET).agg(
         F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
-    banded = classes.select("doc", "n_shingles", F.explode("bands").alias("band"))
-    crowds = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1"))
-    crowded = banded.join(crowds, "band")
-    score = crowded.groupBy("doc").agg(F.sum("crowd").alias("score"))
-    crowded = crowded.join(score, "doc").checkpoint()
-    centres = crowded.groupBy("band").agg(
-        F.max(F.struct("score", (-F.col("doc")).alias("minus_doc"))).alias("best"))
-    pairs = (crowded.join(centres.select("band", (-F.col("best.minus_doc")).alias("centre")), "band")
-             .where(F.col("doc") != F.col("centre"))
-             .groupBy("doc", "centre").agg(F.max("crowd").alias("crowd")))
-
-    centre_texts = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text"))
-    compared = (pairs.join(texts.withColumnRenamed("doc_id", "doc"), "doc")
-                .join(centre_texts, "centre")
-                .select("doc", "centre", "crowd", "text", "centre_text")
-                .mapInArrow(_compare(percent), "doc long, centre long, crowd long, linked boolean, "
-                                               "size long, difference array<long>").checkpoint())
+    banded = classes.select("doc", F.explode("bands").alias("band"))
+    compared = _compared_with_centres(texts, banded, percent)
     same_set = (sets.join(classes.drop("bands"), SAME_SET)
                 .select(F.col("doc_id").alias("a"), F.col("doc").alias("b")))
     links = (compared.where("linked").select(F.col("doc").alias("a"), F.col("centre").alias("b"))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallyforge.llm import near_copies
 from tallyforge.llm.fingerprints import fingerprint, likeness
 from tallyforge.llm.line_rules import LineRules, apply_line_rules
 from tallyforge.llm.near_copies import group_near_copies
@@ -109,6 +110,20 @@ def test_near_copies_that_are_only_alike_beside_the_centre(spark):
     assert Counter(tuple(r) for r in got.collect()) == groups_by_rule(rows)
 
 
+def test_near_copies_whose_bands_have_unlike_centres(spark, monkeypatch):
+    """Made-up bands: each text shares any one of its bands with a few unlike texts, but two
+    bands only with its copy."""
+    def lines(shingles, bands, seed=11):
+        number, place = shingles.min() % np.uint64(121), np.arange(bands, dtype=np.uint64) % np.uint64(11)
+        return (number + number // np.uint64(11) * place) % np.uint64(11) + np.uint64(100) * place
+
+    monkeypatch.setattr(near_copies, "band_values", lines)
+    rows = [(i, sentence(90 * i, 80)) for i in range(40)]
+    rows += [(100 + i, text + " end") for i, text in rows[10:30]]
+    got = group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(tuple(r) for r in got.collect()) == groups_by_rule(rows)
+
+
 def test_packing_keeps_every_token(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
