@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, as a table written in
 between, and applies its decisions: texts are cleaned, documents dropped. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``. A null text counts as empty; the first
+stage drops documents without text, and the others would keep them as they are.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from tallyforge.session import fresh_path
 from tallyforge.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Shorter repeated passages are quotations and set phrases, which belong to their text.
+PASSAGE_WORDS = 50
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -40,8 +43,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds; drop documents with nothing left."""
-    cleaned = remove_repeated_passages(docs.select(*COLUMNS))
+    """Cut long passages that an earlier document holds; drop documents with nothing left."""
+    cleaned = remove_repeated_passages(docs.select(*COLUMNS), PASSAGE_WORDS)
     return _documents(cleaned.where("n_removed = 0 OR n_removed < n_words"))
 
 
