@@ -44,6 +44,8 @@ MISSED_PAIRS = 1e-6
 SAME_SET = ["n_shingles", "set_hash", "set_check"]
 # Members less alike than this aren't compared by their differences from the centre.
 SAME_FAMILY = 0.5
+# So many pairs of ids may be broadcast, some 10 MB.
+BROADCAST_PAIRS = 200_000
 
 
 def band_count(percent: int) -> int:
@@ -88,58 +90,82 @@ def _signatures(n_bands: int):
 def _compare(percent: int):
     """Compare each row's text with its centre's: link, set sizes and difference.
 
-    ``far`` marks members of no family with the centre, and those that may have near
-    copies among these: likeness to the centre differs by no more than copies differ.
+    Members less like it than a family have no difference and ``alike``, their likeness.
+    Others have that only if they may be near copies of such members: it differs by no
+    more than copies differ.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         set_of = lru_cache(64)(shingle_set)
         for batch in batches:
-            linked, far, sizes, differences = [], [], [], []
+            linked, alike, sizes, differences = [], [], [], []
             for text, centre in zip(batch["text"].to_pylist(), batch["centre_text"].to_pylist()):
                 a, b = shingle_set(text), set_of(centre)
                 difference = np.setxor1d(a, b, assume_unique=True)
                 union = (len(a) + len(b) + len(difference)) // 2
                 shared = union - len(difference)
                 linked.append(100 * shared >= percent * union)
-                far.append(100 * shared < (100 * SAME_FAMILY + 100 - percent) * union)
+                near = 100 * shared >= (100 * SAME_FAMILY + 100 - percent) * union
+                alike.append(None if near else shared / union)
                 sizes.append(len(a))
                 differences.append(difference.view(np.int64) if shared >= SAME_FAMILY * union else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"], batch["centre"], batch["crowd"], pa.array(linked, pa.bool_()), pa.array(far, pa.bool_()),
+                [batch["doc"], batch["centre"], batch["crowd"], pa.array(linked, pa.bool_()), pa.array(alike, pa.float64()),
                  pa.array(sizes, pa.int64()), pa.array(differences, pa.list_(pa.int64()))],
-                names=["doc", "centre", "crowd", "linked", "far", "size", "difference"])
+                names=["doc", "centre", "crowd", "linked", "alike", "size", "difference"])
     return compare
 
 
+def _texts_of_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (doc, centre and others) with both texts.
+
+    Few pairs are sent to the texts, so that only the texts they need are shuffled.
+    """
+    docs = texts.select(F.col("doc_id").alias("doc"), "text")
+    centres = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text"))
+    if pairs.count() <= BROADCAST_PAIRS:
+        pairs = F.broadcast(pairs)
+        centres = centres.join(F.broadcast(pairs.select("centre").distinct()), "centre", "left_semi")
+    return docs.join(pairs, "doc").join(centres, "centre")
+
+
 def _compared_with_centres(texts: DataFrame, banded: DataFrame, percent: int) -> DataFrame:
     """The members of each band (doc, band) compared with a centre, until all have one like them."""
-    centre_texts = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text"))
+    spark = texts.sparkSession
+
+    def stored(rows: DataFrame, label: str) -> DataFrame:
+        # Unlike a checkpoint, a table doesn't carry on the estimated sizes of all joins so far.
+        path = fresh_path(spark, f"near-copy-{label}")
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
     groups = banded.select("doc", F.col("band").alias("group"), F.col("band").alias("last"))
-    score, results = None, None
+    score, bands, results = None, None, None
     while True:
         crowds = groups.groupBy("group").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
         crowded = groups.join(crowds, "group")
         if score is None:
             score = crowded.groupBy("doc").agg(F.sum("crowd").alias("score"))
-        # A written table, unlike a checkpoint, doesn't carry on the estimated sizes of all joins so far.
-        path = fresh_path(texts.sparkSession, "near-copy-groups")
-        crowded.join(score, "doc").write.parquet(path)
-        crowded = texts.sparkSession.read.parquet(path)
-        if results is not None and crowded.isEmpty():
+        crowded = stored(crowded.join(score, "doc"), "groups")
+        if results is None:
+            bands = crowded.select("doc", F.col("group").alias("band"))
+        elif crowded.isEmpty():
             return results
         centres = crowded.groupBy("group").agg(
             F.max(F.struct("score", (-F.col("doc")).alias("minus_doc"))).alias("best"))
         members = (crowded.join(centres.select("group", (-F.col("best.minus_doc")).alias("centre")), "group")
                    .where(F.col("doc") != F.col("centre")))
-        pairs = members.groupBy("doc", "centre").agg(F.max("crowd").alias("crowd"))
-        compared = (pairs.join(texts.withColumnRenamed("doc_id", "doc"), "doc").join(centre_texts, "centre")
-                    .select("doc", "centre", "crowd", "text", "centre_text")
-                    .mapInArrow(_compare(percent), "doc long, centre long, crowd long, linked boolean, far boolean, "
+        pairs = stored(members.groupBy("doc", "centre").agg(F.max("crowd").alias("crowd")), "pairs")
+        compared = (_texts_of_pairs(texts, pairs).select("doc", "centre", "crowd", "text", "centre_text")
+                    .mapInArrow(_compare(percent), "doc long, centre long, crowd long, linked boolean, alike double, "
                                                    "size long, difference array<long>").checkpoint())
         results = compared if results is None else results.unionByName(compared)
+        left = members.join(compared.where("alike IS NOT NULL").select("doc", "centre", "alike"), ["doc", "centre"])
+        # Of those like a family, only near copies of members that aren't may have lost a link.
+        unlike = left.where(F.col("alike") < SAME_FAMILY).groupBy("group").agg(F.max("alike").alias("most_alike"))
+        left = left.join(unlike, "group").where(
+            (F.col("alike") < SAME_FAMILY) | (F.col("alike") <= F.col("most_alike") + 1 - percent / 100))
         # Each further group adds a band, in rising order, so none is formed twice.
-        groups = (members.join(compared.where("far").select("doc", "centre"), ["doc", "centre"])
-                  .select("doc", "group", "last").join(banded, "doc").where(F.col("band") > F.col("last"))
+        groups = (left.select("doc", "group", "last").join(bands, "doc").where(F.col("band") > F.col("last"))
                   .select("doc", F.xxhash64("group", "band").alias("group"), F.col("band").alias("last")))
 
 
