@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.values import FLAG_NAMES
 from tallyforge.operators.audit import TYPED_PREFIX, add_typed_values
-from tallyforge.operators.merge import apply_batches
+from tallyforge.operators.merge import apply_batches, replaced_rows
 from tallyforge.operators.outliers import weekly_counts
-from tallyforge.schema import COLUMN_NAMES, DUPLICATE, FAILED, READY, REASONS
+from tallyforge.schema import COLUMN_NAMES, DUPLICATE, FAILED, KEY, READY, REASONS
 from tallyforge.sources.jsonl import is_blank, json_text, parse_key_maps
 
 
@@ -236,3 +236,24 @@ def first_seen(ready: DataFrame) -> DataFrame:
                         F.col("_f.file_name").alias("file_name"),
                         F.col("_f.line_no").alias("line_no"))
 
+
+
+def unlike_stored(votes: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """``votes`` that equal no ``stored`` row, each with what is wrong.
+
+    ``different_columns`` names the columns whose value no stored row of the Id has. It is
+    null if there is no such row, and empty if the values are only spread over several.
+    Stored rows that are equal count once, so an Id that is stored very often costs little.
+    """
+    values = [c for c in COLUMN_NAMES if c != KEY]
+    candidates = replaced_rows(stored.select(*COLUMN_NAMES), votes).distinct()
+    both = votes.join(candidates.select(KEY, F.struct(*values).alias("stored")), KEY, "left")
+    same = {c: F.col(c).eqNullSafe(F.col(f"stored.{c}")) for c in values}
+    compared = both.groupBy(*keys, KEY).agg(
+        F.count("stored").alias("rows"), F.max(F.struct(*values).eqNullSafe(F.col("stored"))).alias("found"),
+        *[F.max(equal).alias(f"same_{c}") for c, equal in same.items()])
+    missing = F.col("rows") == 0
+    different = F.concat_ws(", ", *[F.when(~F.col(f"same_{c}"), c) for c in values])
+    return compared.where(missing | ~F.col("found")).select(
+        *keys, KEY, F.when(missing, "missing").otherwise("different").alias("problem"),
+        F.when(~missing, different).alias("different_columns"))

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.weeks import calendar_year, iso_year, week_number
+from tallyforge.operators.ranking import row_number_in_groups
+from tallyforge.session import shared_dir
 
 LOW = 0.8
 HIGH = 1.2
@@ -138,3 +140,50 @@ def robust_outlier_weeks(votes: DataFrame, low: float = LOW, high: float = HIGH)
     return (state.where(F.col("flag_round").isNotNull())
             .select("Year", "WeekNumber", "VoteCount", F.col("flag_round").cast("bigint"),
                     F.lit(mean).cast("double").alias("final_mean")))
+
+
+def outlier_week_drivers(votes: DataFrame, top: int = 10, block_size: int = 1000) -> DataFrame:
+    """The ``top`` posts that moved each outlier week furthest from the mean.
+
+    A post's effect is its votes in the week less its usual ones, its total divided by
+    the number of voted weeks. Weeks above the mean list the largest effects and weeks
+    below it the smallest, posts without a vote in that week included. Equal effects go
+    to the smaller PostId, null last.
+
+    Posts without a vote are not paired with every week. All posts are numbered by their
+    total and cut into blocks. A week's busiest posts without a vote are in its first
+    ``top`` blocks of which not every post got one, so only these are looked through.
+    """
+    shared_dir(votes.sparkSession)  # checkpoints go to the shared folder
+    week = ["Year", "WeekNumber"]
+    counts = weekly_counts(votes, by=["PostId"]).withColumnRenamed("VoteCount", "votes").checkpoint()
+    weeks = with_mean(counts.groupBy(*week).agg(F.sum("votes").alias("VoteCount")))
+    weeks = (weeks.withColumn("n_weeks", F.count(F.lit(1)).over(Window.partitionBy()))
+             .where(outside_band("VoteCount", "mean_count"))
+             .select(*week, "n_weeks", (F.col("VoteCount") > F.col("mean_count")).alias("above")))
+
+    totals = counts.groupBy("PostId").agg(F.sum("votes").alias("total")).withColumn("table", F.lit(0))
+    posts = row_number_in_groups(totals, ["table"], [F.desc("total"), F.asc_nulls_last("PostId")], out="place")
+    posts = posts.withColumn("block", F.floor((F.col("place") - 1) / block_size)).drop("table")
+
+    # At most 54 weeks a year, so they are broadcast.
+    in_weeks = counts.join(F.broadcast(weeks), week).withColumnRenamed("PostId", "voted_post")
+    voted = in_weeks.join(posts, F.col("voted_post").eqNullSafe(F.col("PostId"))).drop("voted_post")
+    full = (voted.where(~F.col("above")).groupBy(*week, "block").count().where(F.col("count") == block_size)
+            .groupBy(*week).agg(F.collect_list("block").alias("full")))
+    blocks = F.sequence(F.lit(0).cast("bigint"), F.size("full") + F.lit(top - 1).cast("bigint"))
+    quiet = (weeks.where(~F.col("above")).join(full, week, "left")
+             .withColumn("full", F.coalesce("full", F.array().cast("array<bigint>")))
+             .withColumn("block", F.explode(F.slice(F.array_except(blocks, "full"), 1, top)))
+             .join(posts, "block").join(voted.select(*week, "place"), [*week, "place"], "left_anti")
+             .withColumn("votes", F.lit(0).cast("bigint")))
+
+    # The effect times the number of weeks is a whole number, so ties are exact.
+    effect = F.col("votes") * F.col("n_weeks") - F.col("total")
+    furthest = Window.partitionBy(*week).orderBy(F.abs(effect).desc(), F.asc_nulls_last("PostId"))
+    usual = F.col("total") / F.col("n_weeks")
+    return (voted.unionByName(quiet.select(voted.columns))
+            .where(F.when(F.col("above"), effect > 0).otherwise(effect < 0))
+            .withColumn("rank", F.row_number().over(furthest).cast("bigint")).where(F.col("rank") <= top)
+            .select(*week, "rank", "PostId", "votes", usual.alias("usual"),
+                    (F.col("votes") - usual).alias("effect")))

@@ -86,6 +86,11 @@ def outlier_weeks_trailing_mean(spark: SparkSession, tables_dir: str) -> DataFra
     return outliers.outlier_weeks_trailing(_votes(spark, tables_dir))
 
 
+def outlier_week_drivers(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """The posts that pushed each outlier week furthest from the mean, quiet posts included."""
+    return outliers.outlier_week_drivers(_votes(spark, tables_dir), top)
+
+
 def robust_outlier_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outliers flagged round by round against the mean of the unflagged weeks."""
     return outliers.robust_outlier_weeks(_votes(spark, tables_dir))
@@ -543,3 +548,11 @@ def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     ready = ready_rows(add_typed_values(_stage_archives(spark, tables_dir, wh)))
     wh.append_load(ready)
     return wh.votes()
+
+
+def export_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes of the export archives that the votes table lacks or holds with other values."""
+    wh = Warehouse.open(spark, fresh_path(spark, "reconciliation"))
+    keys = ["archive_name", "member_name", "line_no"]
+    exported = ready_rows(add_typed_values(_stage_archives(spark, tables_dir, wh)), extra=keys)
+    return feed_reports.unlike_stored(exported, _votes(spark, tables_dir), keys)

@@ -5,10 +5,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force as bf
 from helpers import assert_same_bag, norm, rows_of
+from tallyforge.operators.feed_reports import unlike_stored
+from tallyforge.operators.outliers import outlier_week_drivers
 from tallyforge.plans import jobs
+from tallyforge.schema import TYPED_SCHEMA
 
 
 def _n(t):
@@ -81,6 +85,57 @@ def test_archive_audit(spark, small):
     assert_same_bag(rows_of(jobs.archive_audit(spark, small)), want)
 
 
+def _audited_exports(folder):
+    recs = bf.archive_records(folder)
+    for r in recs:
+        r["file_name"], r["line_no"] = "batch", (r["archive_name"], r["member_name"], r["line_no"])
+    return [r for r in bf.audit(recs) if r["staging_status"] == "READYTOLOAD"]
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf_small", "sf_odd"])
+def test_export_reconciliation(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    stored = defaultdict(list)
+    for row in bf.table(folder, "vote_history"):
+        stored[row["Id"]].append(_n(row[c] for c in bf.SIX))
+    want = []
+    for r in _audited_exports(folder):
+        vote = _n(r["_vals"][c] for c in bf.SIX)
+        rows = stored[vote[0]]
+        if vote not in rows:
+            unlike = [c for c, value, *held in zip(bf.SIX, vote, *rows) if value not in held]
+            want.append((*r["line_no"], vote[0], "different" if rows else "missing",
+                         ", ".join(unlike) if rows else None))
+    assert want
+    assert_same_bag(rows_of(jobs.export_reconciliation(spark, folder)), want)
+
+
+def test_values_spread_over_stored_rows(spark):
+    """Every value is stored, but not in one row; nulls equal nulls."""
+    stored = spark.createDataFrame([(1, 5, 2, None, None, None), (1, 6, 3, None, 7, None)] * 2, TYPED_SCHEMA)
+    votes = spark.createDataFrame([(1, 5, 3, None, None, None), (1, 6, 3, None, 7, None), (1, 9, 3, None, 8, None),
+                                   (2, 5, 3, None, None, None)], TYPED_SCHEMA)
+    votes = votes.withColumn("line", F.col("Id") * 100 + F.col("PostId"))
+    assert sorted(rows_of(unlike_stored(votes, stored, ["line"]))) == [
+        (105, 1, "different", ""), (109, 1, "different", "PostId, UserId"), (205, 2, "missing", None)]
+
+
+@pytest.mark.parametrize("block_size", [1, 3])
+def test_quiet_posts_are_found_behind_full_blocks(spark, block_size):
+    """Made-up votes: the busiest posts get some each week, so a quiet week's absent posts come after them."""
+    days = ["2024-02-05", "2024-02-12", "2024-02-19"]
+    votes = [(post, day) for number, day in enumerate(days) for post in range(1, 21)
+             for _ in range(20 if number < 2 else int(post <= 7 or post == 9))] + [(None, days[0])]
+    table = spark.createDataFrame(votes, "PostId long, day string").withColumn(
+        "CreationDate", F.col("day").cast("timestamp_ntz"))
+    got = outlier_week_drivers(table, top=4, block_size=block_size).where("WeekNumber = 8")
+    total = Counter(post for post, _ in votes)
+    effect = {post: votes.count((post, days[2])) - n / 3 for post, n in total.items()}
+    want = sorted(effect, key=lambda post: (round(effect[post], 9), post or 99))[:4]
+    assert [r[3] for r in sorted(rows_of(got))] == want
+    assert want == [8, 10, 11, 12]
+
+
 def test_load_reconciliation_and_layers(spark, small, feed, history):
     order = bf.landed_order(feed)
     parsed = bf.scan(feed)
