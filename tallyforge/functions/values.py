@@ -10,6 +10,9 @@ Accepted forms, after trimming ASCII white space:
   ``T`` or one space and ``HH:MM``, ``HH:MM:SS`` or ``HH:MM:SS.f`` (1-6
   fraction digits), optionally then a ``Z`` that is ignored;
 * amount: optional sign, 1-15 digits, optionally a point and 1-3 digits.
+
+Columns that a user adds may have other types: any text is a valid string, and the
+rest is read as by Spark's cast.
 """
 
 from __future__ import annotations
@@ -63,9 +66,9 @@ def parse_value(raw: Column, dtype: T.DataType) -> Column:
         return parse_bigint(raw)
     if isinstance(dtype, T.TimestampNTZType):
         return parse_timestamp(raw)
-    if isinstance(dtype, T.DecimalType):
+    if dtype == VOTE_COLUMNS["BountyAmount"]:
         return parse_amount(raw, dtype)
-    raise TypeError(f"no parser for {dtype.simpleString()}")
+    return raw if isinstance(dtype, T.StringType) else trim_ascii(raw).try_cast(dtype)
 
 
 # Flag column names of the typed feed values, in declared column order.
@@ -75,26 +78,23 @@ FLAG_NAMES = {
 }
 
 
-def typed_columns(prefix: str = "") -> dict[str, Column]:
-    """Typed value of each raw column (null when absent or invalid).
+def flag_name(column: str) -> str:
+    """The name of the validity flag of a declared or added column."""
+    return FLAG_NAMES.get(column, f"valid_{column}")
 
-    ``prefix`` names where the raw strings live, e.g. ``"raw."``.
-    """
-    return {c: parse_value(F.col(prefix + c), t).cast(t) for c, t in VOTE_COLUMNS.items()}
+
+def typed_columns(columns: dict[str, T.DataType] = VOTE_COLUMNS) -> dict[str, Column]:
+    """Typed value of each raw column (null when absent or invalid)."""
+    return {c: parse_value(F.col(c), t).cast(t) for c, t in columns.items()}
 
 
-def check_flags(typed: dict[str, Column], prefix: str = "",
-                required: tuple[str, ...] = REQUIRED) -> dict[str, Column]:
+def check_flags(typed: dict[str, Column], required: tuple[str, ...] = REQUIRED) -> dict[str, Column]:
     """Validity flag per column.
 
     A required column is valid only when present and parsable; an optional
     one when absent or parsable. An empty string counts as present.
     """
     flags = {}
-    for c in VOTE_COLUMNS:
-        raw = F.col(prefix + c)
-        if c in required:
-            flags[FLAG_NAMES[c]] = typed[c].isNotNull()
-        else:
-            flags[FLAG_NAMES[c]] = raw.isNull() | typed[c].isNotNull()
+    for c, value in typed.items():
+        flags[flag_name(c)] = value.isNotNull() if c in required else F.col(c).isNull() | value.isNotNull()
     return flags

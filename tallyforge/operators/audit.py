@@ -6,16 +6,21 @@ text, so a group whose top line is invalid loads nothing, ``"unknown"``
 outranks every real date, and ``"7"`` and ``"007"`` are different groups.
 The strict rule validates first and ranks only valid lines on typed values.
 Nothing is dropped: every parsed line gets exactly one audit row.
+
+``columns`` are the columns to check with their types: those of a vote and any that
+were added to the table, which are optional and play no part in the ranking.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyforge.functions.values import FLAG_NAMES, check_flags, typed_columns
+from tallyforge.functions.values import check_flags, flag_name, typed_columns
 from tallyforge.operators.ranking import row_number_in_groups
 from tallyforge.schema import (CHECK_ORDER, COLUMN_NAMES, DUPLICATE, DUPLICATE_REASON,
                                FAILED, INVALID_REASON, KEY, READY, RECENCY, VOTE_COLUMNS)
@@ -24,9 +29,9 @@ AUDIT_COLUMNS = COLUMN_NAMES + ["rn", "staging_status", "error_description"]
 TYPED_PREFIX = "typed_"
 
 
-def add_typed_values(parsed: DataFrame) -> DataFrame:
-    """Append ``typed_<col>`` values and the six ``*_ok`` flags."""
-    typed = typed_columns()
+def add_typed_values(parsed: DataFrame, columns: dict[str, T.DataType] = VOTE_COLUMNS) -> DataFrame:
+    """Append ``typed_<col>`` values and a validity flag for each column."""
+    typed = typed_columns(columns)
     flags = check_flags(typed)
     return parsed.withColumns({**{TYPED_PREFIX + c: v for c, v in typed.items()}, **flags})
 
@@ -38,19 +43,21 @@ def typed_feed_values(parsed: DataFrame, keys: list[str]) -> DataFrame:
                     "id_ok", "date_ok", "post_ok", "type_ok", "user_ok", "bounty_ok")
 
 
-def _all_ok() -> Column:
-    return reduce(lambda a, b: a & b, [F.col(f) for f in FLAG_NAMES.values()])
+def _all_ok(columns: Iterable[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(flag_name(c)) for c in columns])
 
 
-def _reasons(rn: Column) -> Column:
-    parts = [F.when(~F.col(FLAG_NAMES[c]), F.lit(INVALID_REASON[c])) for c in CHECK_ORDER]
+def _reasons(rn: Column, columns: Iterable[str]) -> Column:
+    in_order = [*CHECK_ORDER, *(c for c in columns if c not in CHECK_ORDER)]
+    parts = [F.when(~F.col(flag_name(c)), F.lit(INVALID_REASON.get(c, f"Invalid {c}"))) for c in in_order]
     parts.append(F.when(rn > 1, F.lit(DUPLICATE_REASON)))
     return F.concat_ws("; ", *parts)
 
 
 def audit_batch(parsed: DataFrame, group_cols: list[str], tiebreak: list[str],
                 strict: bool = False, hot_group_rows: int | None = None,
-                total_rows: int | None = None) -> DataFrame:
+                total_rows: int | None = None,
+                columns: dict[str, T.DataType] = VOTE_COLUMNS) -> DataFrame:
     """Audit rows for a parsed batch.
 
     ``group_cols`` are the batch columns that scope ranking (e.g. the file),
@@ -58,7 +65,7 @@ def audit_batch(parsed: DataFrame, group_cols: list[str], tiebreak: list[str],
     keeps every input column and adds the typed values, the flags, ``rn``,
     ``staging_status`` and ``error_description``.
     """
-    t, ok = add_typed_values(parsed), _all_ok()
+    t, ok = add_typed_values(parsed, columns), _all_ok(columns)
     ties = [F.col(c).asc() for c in tiebreak]
     if strict:
         # A line that isn't valid is a group of its own, so it outranks none.
@@ -74,7 +81,7 @@ def audit_batch(parsed: DataFrame, group_cols: list[str], tiebreak: list[str],
     status = (F.when(~ok, F.lit(FAILED))
               .when(F.col("rn") > 1, F.lit(DUPLICATE))
               .otherwise(F.lit(READY)))
-    return ranked.withColumns({"staging_status": status, "error_description": _reasons(F.col("rn"))})
+    return ranked.withColumns({"staging_status": status, "error_description": _reasons(F.col("rn"), columns)})
 
 
 def audit_view(audited: DataFrame, keys: list[str], extra: list[str] | None = None) -> DataFrame:
@@ -95,28 +102,30 @@ def project_typed(df: DataFrame, mapping: dict[str, str], types: dict | None = N
     return df.select(*[F.expr(e).cast(types[t]).alias(t) for t, e in mapping.items()], *(keep or []))
 
 
-def mapped_rows(ready: DataFrame, column_map: dict[str, str]) -> DataFrame:
+def mapped_rows(ready: DataFrame, column_map: dict[str, str],
+                columns: dict[str, T.DataType] = VOTE_COLUMNS) -> DataFrame:
     """``ready`` rows as a load that inserts them through ``column_map``.
 
     The map gives an SQL expression over a ready row's typed values for each table
     column; columns that it lacks are null. The rows with the ready rows' own Ids are
     removed, whatever Id the map gives the new ones.
     """
-    full = {c: column_map.get(c, "NULL") for c in VOTE_COLUMNS} | column_map
+    full = {c: column_map.get(c, "NULL") for c in columns} | column_map
     same_id = F.expr(full[KEY]).eqNullSafe(F.col(KEY))
     rows = project_typed(ready.withColumn("change", F.when(same_id, "replace").otherwise("insert")),
-                         full, keep=["change"])
+                         full, columns, keep=["change"])
     if full[KEY] == KEY:
         return rows
     removed = ready.where(~same_id).select(*[F.col(c) if c == KEY else F.lit(None).cast(t).alias(c)
-                                             for c, t in VOTE_COLUMNS.items()], F.lit("delete").alias("change"))
+                                             for c, t in columns.items()], F.lit("delete").alias("change"))
     return rows.unionByName(removed)
 
 
-def ready_rows(audited: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """READYTOLOAD lines as six typed columns (plus ``extra`` columns)."""
+def ready_rows(audited: DataFrame, extra: list[str] | None = None,
+               columns: Iterable[str] = VOTE_COLUMNS) -> DataFrame:
+    """READYTOLOAD lines as typed ``columns`` (plus ``extra`` columns)."""
     return (audited.where(F.col("staging_status") == READY)
-            .select(*[F.col(TYPED_PREFIX + c).alias(c) for c in COLUMN_NAMES], *(extra or [])))
+            .select(*[F.col(TYPED_PREFIX + c).alias(c) for c in columns], *(extra or [])))
 
 
 # Lenient per-row verdict: only the key and the date format are checked.

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators.audit import (add_typed_values, audit_batch, audit_view, mapped_rows,
                                         project_typed, ready_rows)
-from tallyforge.plans.warehouse import LOAD_LOG_SCHEMA, LOAD_LOG_STRUCT, TABLE_SCHEMAS, Warehouse
-from tallyforge.schema import FAILED, TYPED_SCHEMA
+from tallyforge.plans.warehouse import LOAD_LOG_SCHEMA, LOAD_LOG_STRUCT, Warehouse
+from tallyforge.schema import FAILED
 from tallyforge.session import path_exists
 from tallyforge.sources.jsonl import scan_feed
 
@@ -59,7 +59,7 @@ def load_order_frame(feed_lines: DataFrame) -> DataFrame:
 
 
 class FeedLoader:
-    """Loads landed feed files into a :class:`Warehouse`.
+    """Loads landed feed files into a :class:`Warehouse`, with every column of its votes.
 
     ``column_map`` gives the table columns to fill and an SQL expression for each, over a
     ready row's typed values. ``max_failed_share`` is the highest share of failed
@@ -70,7 +70,8 @@ class FeedLoader:
                  hot_group_rows: int | None = None, in_place: bool = False,
                  column_map: dict[str, str] | None = None, max_failed_share: float | None = None):
         if column_map is not None:  # an unknown column or expression stops here, not within a load
-            project_typed(warehouse.spark.createDataFrame([], TYPED_SCHEMA), column_map)
+            no_rows = warehouse.spark.createDataFrame([], warehouse.schemas["votes"])
+            project_typed(no_rows.select(*warehouse.columns), column_map, warehouse.columns)
         self.wh = warehouse
         self.spark = warehouse.spark
         self.strict = strict
@@ -91,9 +92,9 @@ class FeedLoader:
         """
         batch = feed_lines.where(F.col("file_name").isin(files))
         lines = batch.select("file_name").count()
-        audited = audit_batch(scan_feed(batch), ["file_name"], ["line_no"], strict=self.strict,
-                              hot_group_rows=self.hot_group_rows, total_rows=lines)
-        stored = audit_view(audited, ["file_name", "line_no"], extra=["is_malformed"])
+        audited = audit_batch(scan_feed(batch, self.wh.columns), ["file_name"], ["line_no"], strict=self.strict,
+                              hot_group_rows=self.hot_group_rows, total_rows=lines, columns=self.wh.columns)
+        stored = audit_view(audited, ["file_name", "line_no"], extra=["is_malformed", *self.wh.layout.added])
         self.wh.write_partitioned("staging_votes", stored, "file_name")
 
     def audit_of(self, file_name: str) -> DataFrame:
@@ -116,7 +117,7 @@ class FeedLoader:
         if held:
             self.wh.append("held_files", self.spark.createDataFrame(
                 [(f.file_name, f.landed_at, *held[f.file_name]) for f in files if f.file_name in held],
-                TABLE_SCHEMAS["held_files"]))
+                self.wh.schemas["held_files"]))
         return [f for f in files if f.file_name not in held]
 
     # ---- phase 2 ---------------------------------------------------------
@@ -124,9 +125,10 @@ class FeedLoader:
         """Upsert one staged file and record the attempt in the load log."""
         started = dt.datetime.now()
         try:
-            ready = ready_rows(add_typed_values(self.audit_of(f.file_name)))
+            columns = self.wh.columns
+            ready = ready_rows(add_typed_values(self.audit_of(f.file_name), columns), columns=columns)
             if self.column_map is not None:
-                ready = mapped_rows(ready, self.column_map)
+                ready = mapped_rows(ready, self.column_map, columns)
             store = self.wh.upsert if self.in_place else self.wh.append_load
             store(ready, stamp=f.landed_at, source=f.file_name)
         except Exception as exc:

@@ -31,6 +31,7 @@ broadcast, they are folded: the key ranges they touch are written anew.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from itertools import groupby
@@ -47,27 +48,34 @@ from tallyforge.plans.views import merged_votes_sql
 from tallyforge.schema import COLUMN_NAMES, DEFAULT_RANGE_WIDTH, KEY, VOTE_COLUMNS
 from tallyforge.session import file_system, list_dir_names, path_exists, write_text
 
-VOTES_TABLE_COLUMNS = COLUMN_NAMES + ["DW_INSERT"]
-STORED_COLUMNS = VOTES_TABLE_COLUMNS + ["loaded_from"]
 LOAD_LOG_SCHEMA = ("run_id bigint, file_name string, started_at timestamp_ntz, "
                    "ended_at timestamp_ntz, status string, message string")
-_RAW = ", ".join(f"{c} string" for c in COLUMN_NAMES)
-_TYPED = ("Id bigint, PostId bigint, VoteTypeId bigint, CreationDate timestamp_ntz, UserId bigint, "
-          "BountyAmount decimal(18,3), DW_INSERT timestamp_ntz, loaded_from string")
-_AUDIT_COLS = f"line_no bigint, {_RAW}, rn bigint, staging_status string, error_description string"
-# Declared schemas of the stored tables (partition columns last), so a table
-# that a batch left without data files still reads as empty.
-TABLE_SCHEMAS = {
-    "votes": f"{_TYPED}, part bigint, id_range bigint",
-    "loads": f"{_TYPED}, change string, load_seq bigint",
-    "staging_votes": f"{_AUDIT_COLS}, is_malformed boolean, file_name string",
-    "malformed_lines": "line_no bigint, landed_at timestamp_ntz, line string, file_name string",
-    "held_files": "file_name string, landed_at timestamp_ntz, failed bigint, total bigint",
-    "id_sketches": "ids binary, load_seq bigint",
-    "archive_lines_load": (f"member_name string, line_no bigint, {_RAW}, is_malformed boolean, "
-                           "archive_name string"),
-    "archive_audit": f"member_name string, {_AUDIT_COLS}, archive_name string",
-}
+# Columns that describe a stored row's load, and names that merged loads need.
+LOAD_COLUMNS = {"DW_INSERT": T.TimestampNTZType(), "loaded_from": T.StringType()}
+MERGE_NAMES = {"last_seq", "found"}
+
+
+def table_schemas(columns: dict[str, T.DataType]) -> dict[str, str]:
+    """Declared schemas of the stored tables (partition columns last) for votes with ``columns``.
+
+    With them, a table that a batch left without data files reads as empty, and files
+    written before a column was added have nulls there.
+    """
+    typed = ", ".join(f"{c} {kind.simpleString()}" for c, kind in (columns | LOAD_COLUMNS).items())
+    raw = ", ".join(f"{c} string" for c in columns)
+    audit = f"line_no bigint, {raw}, rn bigint, staging_status string, error_description string"
+    return {
+        "votes": f"{typed}, part bigint, id_range bigint",
+        "loads": f"{typed}, change string, load_seq bigint",
+        "staging_votes": f"{audit}, is_malformed boolean, file_name string",
+        "malformed_lines": "line_no bigint, landed_at timestamp_ntz, line string, file_name string",
+        "held_files": "file_name string, landed_at timestamp_ntz, failed bigint, total bigint",
+        "id_sketches": "ids binary, load_seq bigint",
+        "archive_lines_load": f"member_name string, line_no bigint, {raw}, is_malformed boolean, archive_name string",
+        "archive_audit": f"member_name string, {audit}, archive_name string",
+    }
+
+
 # Catalog name of each stored table.
 CATALOG_TABLES = {"votes": "votes_files", "loads": "votes_loads", "staging_votes": "staging_votes",
                   "load_log": "load_log", "malformed_lines": "malformed_lines", "held_files": "held_files"}
@@ -100,7 +108,8 @@ class Layout:
     """The folders that make up the votes table.
 
     ``parts`` gives the part that holds each key range, ``first_part`` the one that the
-    table was created with, and ``folded`` the last load that the parts include.
+    table was created with, and ``folded`` the last load that the parts include. ``added``
+    are the columns that votes have besides the declared ones, with their types.
     """
 
     number: int = 0
@@ -109,6 +118,7 @@ class Layout:
     parts: dict[int, int] = field(default_factory=dict)
     loads: tuple[Load, ...] = ()
     folded: int = 0
+    added: dict[str, str] = field(default_factory=dict)
 
     def waiting(self) -> list[Load]:
         """Loads to merge when the votes are read."""
@@ -156,6 +166,15 @@ class Warehouse:
     def range_width(self) -> int:
         return self.layout.range_width
 
+    @property
+    def columns(self) -> dict[str, T.DataType]:
+        """The columns of a vote with their types, added ones last."""
+        return VOTE_COLUMNS | {name: T.DataType.fromDDL(kind) for name, kind in self.layout.added.items()}
+
+    @property
+    def schemas(self) -> dict[str, str]:
+        return table_schemas(self.columns)
+
     # ---- namespace -------------------------------------------------------
     @classmethod
     def open(cls, spark: SparkSession, root: str, **kw) -> Warehouse:
@@ -183,19 +202,22 @@ class Warehouse:
 
     def _publish(self, **changes) -> None:
         """Make a changed layout the current one, and the catalog's ``votes`` a view of it."""
-        self.layout = replace(self.layout, number=self.layout.number + 1, **changes)
-        write_text(self.spark, f"{self.path('_layout')}/{self.layout.number}.json", self.layout.to_json())
+        self._store_layout(**changes)
         if self.spark.catalog.tableExists(f"{self.database}.{CATALOG_TABLES['loads']}"):
             self._refresh("votes")
             self._refresh("loads")
             self._define_votes_view()
 
+    def _store_layout(self, **changes) -> None:
+        self.layout = replace(self.layout, number=self.layout.number + 1, **changes)
+        write_text(self.spark, f"{self.path('_layout')}/{self.layout.number}.json", self.layout.to_json())
+
     def _define_votes_view(self) -> None:
         stored = f"(SELECT * FROM {self.table_name(CATALOG_TABLES['votes'])} WHERE {self.layout.stored_sql()})"
         numbers = ", ".join(str(load.number) for load in self.layout.waiting())
         loads = numbers and (f"(SELECT * FROM {self.table_name(CATALOG_TABLES['loads'])} "
                              f"WHERE load_seq IN ({numbers}))")
-        self._create_view("votes", merged_votes_sql(stored, loads, VOTES_TABLE_COLUMNS))
+        self._create_view("votes", merged_votes_sql(stored, loads, [*self.columns, "DW_INSERT"]))
 
     def ensure_namespace(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
@@ -228,14 +250,14 @@ class Warehouse:
             done = (self.has_votes() if table in ("votes", "loads")
                     else path_exists(self.spark, self.path(table)))
             if done:
-                schema = TABLE_SCHEMAS.get(table, LOAD_LOG_SCHEMA)
+                schema = self.schemas.get(table, LOAD_LOG_SCHEMA)
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
                 self.spark.sql(f"CREATE TABLE {self.table_name(name)} ({schema}) "
                                f"USING parquet LOCATION '{self.path(table)}'")
         if self.has_votes():
             self._define_votes_view()
         if path_exists(self.spark, self.path("staging_votes")):
-            raw = ", ".join(["file_name", "line_no", *COLUMN_NAMES, "is_malformed"])
+            raw = ", ".join(["file_name", "line_no", *self.columns, "is_malformed"])
             self.define_view("staging_votes_load",
                              f"SELECT {raw} FROM {self.table_name('staging_votes')}")
 
@@ -262,6 +284,11 @@ class Warehouse:
         exact = F.col(id_col).cast("decimal(20,0)") / F.lit(self.range_width).cast("decimal(20,0)")
         return F.coalesce(F.floor(exact).cast("bigint"), F.lit(0).cast("bigint"))
 
+    def _stored_form(self, rows: DataFrame, *further: str) -> DataFrame:
+        """The stored columns of ``rows`` in their types; those that ``rows`` lacks are null."""
+        return rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c)
+                             for c, kind in (self.columns | LOAD_COLUMNS).items()], *further)
+
     def _laid_out(self, df: DataFrame, full: bool = False) -> DataFrame:
         """Rows with id_range, grouped into write tasks by range and sorted by date.
 
@@ -270,7 +297,7 @@ class Warehouse:
         are sorted. Otherwise the rebalance hint is used: no sampling pass, and
         adaptive execution still splits a crowded range; each file is sorted.
         """
-        df = _stored_form(df).withColumn("id_range", self.id_range())
+        df = self._stored_form(df).withColumn("id_range", self.id_range())
         grouped = (df.repartitionByRange("id_range", "CreationDate", "Id") if full
                    else df.hint("rebalance", "id_range"))
         return grouped.sortWithinPartitions("id_range", "CreationDate", "Id")
@@ -300,6 +327,28 @@ class Warehouse:
         self._publish(first_part=part, parts=dict.fromkeys(ranges, part))
         self.register_tables()
 
+    def add_columns(self, columns: dict[str, str]) -> None:
+        """Add columns to the votes, each a name with an SQL type: null in every row so far.
+
+        No stored file is written anew. Later loads read the JSON key of the same name,
+        which may be missing; a value that isn't valid for the type fails its line. Adding
+        a column again does nothing, unless its type differs.
+        """
+        added = {name: T.DataType.fromDDL(kind).simpleString() for name, kind in columns.items()}
+        fields = T.StructType.fromDDL(", ".join(table_schemas(VOTE_COLUMNS).values()))
+        taken = {name.lower() for name in (*fields.fieldNames(), *MERGE_NAMES, *self.layout.added)}
+        for name, kind in added.items():
+            if self.layout.added.get(name) == kind:
+                continue
+            if name.lower() in taken or not re.fullmatch(r"(?!typed_|valid_)[A-Za-z][A-Za-z0-9_]*", name):
+                raise ValueError(f"the votes can't have a further column {name!r} of type {kind}")
+            taken.add(name.lower())
+        if not self.has_votes():
+            self.layout = replace(self.layout, added=self.layout.added | added)
+        elif added.items() - self.layout.added.items():
+            self._store_layout(added=self.layout.added | added)
+            self.register_tables()
+
     def stored(self) -> DataFrame:
         """The current key ranges, without the loads that wait to be folded."""
         return self.read("votes").where(self.layout.stored_sql())
@@ -309,8 +358,8 @@ class Warehouse:
         parts = self.layout.parts if parts is None else parts
         paths = [f"{self.votes_path}/part={parts[r]}/id_range={r}" for r in sorted(set(ranges)) if r in parts]
         if not paths:
-            return self.spark.createDataFrame([], TABLE_SCHEMAS["votes"])
-        return (self.spark.read.schema(TABLE_SCHEMAS["votes"]).option("basePath", self.votes_path)
+            return self.spark.createDataFrame([], self.schemas["votes"])
+        return (self.spark.read.schema(self.schemas["votes"]).option("basePath", self.votes_path)
                 .parquet(*paths))
 
     def touched_ranges(self, rows: DataFrame) -> list[int]:
@@ -319,13 +368,13 @@ class Warehouse:
 
     def votes(self, stamped: bool = False) -> DataFrame:
         """The current votes: stored rows with all loads since applied."""
-        cols = VOTES_TABLE_COLUMNS if stamped else COLUMN_NAMES
+        cols = [*self.columns, "DW_INSERT"] if stamped else self.columns
         return self._with_loads(self.stored(), self.loads()).select(*cols)
 
     def votes_replaced_by(self, ready: DataFrame) -> DataFrame:
         """Current votes whose Id has a row in ``ready``, reading only their key ranges."""
         stored = replaced_rows(self.read_ranges(self.touched_ranges(ready)), ready)
-        return self._with_loads(stored, replaced_rows(self.loads(), ready)).select(*VOTES_TABLE_COLUMNS)
+        return self._with_loads(stored, replaced_rows(self.loads(), ready)).select(*self.columns, "DW_INSERT")
 
     def lookup(self, ids: DataFrame | Iterable[int]) -> DataFrame:
         """The votes of the given Ids, and one row with ``found`` false for each Id without any.
@@ -338,28 +387,28 @@ class Warehouse:
         stored, loads = self.read_ranges(self.touched_ranges(ids)), self.loads()
         if len(listed) <= FILTERED_IDS:
             stored, loads = (rows.where(F.col(KEY).isin(listed)) for rows in (stored, loads))
-        votes = self._with_loads(stored, loads).select(*COLUMN_NAMES, F.lit(True).alias("found"))
-        return ids.join(votes, KEY, "left").select(*COLUMN_NAMES, F.coalesce("found", F.lit(False)).alias("found"))
+        votes = self._with_loads(stored, loads).select(*self.columns, F.lit(True).alias("found"))
+        return ids.join(votes, KEY, "left").select(*self.columns, F.coalesce("found", F.lit(False)).alias("found"))
 
     def point_lookup(self, key: int) -> DataFrame:
         """Rows with Id = key; of the stored ranges, only the one that can hold it is read."""
         found = F.col(KEY) == F.lit(key)
         stored = self.read_ranges([int(key) // self.range_width]).where(found)
-        return self._with_loads(stored, self.loads().where(found)).select(*COLUMN_NAMES)
+        return self._with_loads(stored, self.loads().where(found)).select(*self.columns)
 
     # ---- loads -----------------------------------------------------------
     def loads(self, loads: list[Load] | None = None) -> DataFrame:
         """Rows of ``loads``, by default of all that wait to be folded, with the number of their load."""
         loads = self.layout.waiting() if loads is None else loads
         if not loads:
-            return self.spark.createDataFrame([], TABLE_SCHEMAS["loads"]).limit(0)
-        return (self.spark.read.schema(TABLE_SCHEMAS["loads"]).option("basePath", self.path("loads"))
+            return self.spark.createDataFrame([], self.schemas["loads"]).limit(0)
+        return (self.spark.read.schema(self.schemas["loads"]).option("basePath", self.path("loads"))
                 .parquet(*[f"{self.path('loads')}/load_seq={load.number}" for load in loads]))
 
     def _with_loads(self, stored: DataFrame, loads: DataFrame, broadcast: bool = True) -> DataFrame:
         """``stored`` rows with ``loads`` applied one after another. An Id's rows depend
         on no other Id, so both sides may be cut to the same Ids first."""
-        return self.spark.sql(merged_votes_sql("{stored}", "{loads}", STORED_COLUMNS, broadcast),
+        return self.spark.sql(merged_votes_sql("{stored}", "{loads}", [*self.columns, *LOAD_COLUMNS], broadcast),
                               stored=stored, loads=loads)
 
     def append_load(self, ready: DataFrame, stamp=None, source: str | None = None) -> None:
@@ -373,8 +422,8 @@ class Warehouse:
         number = _next_number(list_dir_names(self.spark, self.path("loads")))
         change = F.col("change") if "change" in ready.columns else F.lit(REPLACE)
         counted = Observation()
-        (_stored_form(ready.withColumns({"DW_INSERT": naive_timestamp(stamp), "loaded_from": F.lit(source),
-                                         "change": change}), "change")
+        (self._stored_form(ready.withColumns({"DW_INSERT": naive_timestamp(stamp), "loaded_from": F.lit(source),
+                                              "change": change}), "change")
          .observe(counted, F.count(F.lit(1)).alias("rows"))
          .write.mode("errorifexists").parquet(f"{self.path('loads')}/load_seq={number}"))
         self._publish(loads=(*self.layout.loads, Load(number, source, counted.get.get("rows", 0))))
@@ -384,7 +433,7 @@ class Warehouse:
     def delete_votes(self, ids: DataFrame | Iterable[int]) -> None:
         """Remove the votes with the given Ids. They stay away until a later load brings them back."""
         ids = _id_table(self.spark, ids).distinct().withColumn("change", F.lit(DELETE))
-        self.append_load(ids.select(*[F.col(c) if c == KEY else F.lit(None).alias(c) for c in COLUMN_NAMES],
+        self.append_load(ids.select(*[F.col(c) if c == KEY else F.lit(None).alias(c) for c in self.columns],
                                     "change"), source="deletion")
 
     def upsert(self, ready: DataFrame, stamp=None, source: str | None = None) -> None:
@@ -446,7 +495,7 @@ class Warehouse:
         """Every row the votes table ever held, with the loads that wrote and replaced it."""
         first = self.read("votes").where(F.col("part") == self.layout.first_part)
         loads = self.loads([load for load in self.layout.loads if not load.retracted])
-        return row_versions(first, loads).select(*COLUMN_NAMES, *VERSION_COLUMNS)
+        return row_versions(first, loads).select(*self.columns, *VERSION_COLUMNS)
 
     def summarise_loads(self, sketch_bits: int = 16) -> None:
         """Store a sketch of the distinct Ids of each load, and of the first rows as load 0.
@@ -480,15 +529,15 @@ class Warehouse:
         prefix = f"{column}="
         for name in list_dir_names(self.spark, self.path(table)):
             if name.startswith(prefix) and unquote(name[len(prefix):]) == value:
-                return (self.spark.read.schema(TABLE_SCHEMAS[table])
+                return (self.spark.read.schema(self.schemas[table])
                         .option("basePath", self.path(table))
                         .parquet(f"{self.path(table)}/{name}"))
-        return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
+        return self.spark.createDataFrame([], self.schemas[table])
 
     def read(self, table: str) -> DataFrame:
         reader = self.spark.read
-        if table in TABLE_SCHEMAS:
-            reader = reader.schema(TABLE_SCHEMAS[table])
+        if table in self.schemas:
+            reader = reader.schema(self.schemas[table])
         elif table == "load_log":
             reader = reader.schema(LOAD_LOG_STRUCT)
         return reader.parquet(self.path(table))
@@ -507,13 +556,6 @@ def _next_number(names: list[str]) -> int:
     return max(_numbers(names), default=0) + 1
 
 
-def _stored_form(rows: DataFrame, *further: str) -> DataFrame:
-    """The stored columns of ``rows`` in their declared types; those about its load may be missing."""
-    kinds = VOTE_COLUMNS | {"DW_INSERT": T.TimestampNTZType(), "loaded_from": T.StringType()}
-    return rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(kinds[c]).alias(c)
-                         for c in STORED_COLUMNS], *further)
-
-
 def _id_table(spark: SparkSession, ids: DataFrame | Iterable[int]) -> DataFrame:
     """One column ``Id`` without nulls."""
     if not isinstance(ids, DataFrame):

@@ -17,11 +17,13 @@ of texts, and these marks are taken off the values again.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyforge.schema import RAW_SCHEMA
+from tallyforge.schema import COLUMN_NAMES, RAW_SCHEMA
 
 # Strict JSON: no single quotes, no NaN/Infinity, no comments, no unquoted names.
 JSON_OPTIONS = {
@@ -82,9 +84,10 @@ def parse_records(lines: DataFrame, line_col: str = "line",
                          "is_malformed")
 
 
-def scan_feed(feed_lines: DataFrame) -> DataFrame:
-    """Parse landed feed lines: file_name, line_no, six raw strings, is_malformed."""
+def scan_feed(feed_lines: DataFrame, columns: Iterable[str] = COLUMN_NAMES) -> DataFrame:
+    """Parse landed feed lines: file_name, line_no, the raw strings of ``columns``, is_malformed."""
     return parse_records(feed_lines.select("file_name", "line_no", "line"),
+                         schema=T.StructType([T.StructField(c, T.StringType()) for c in columns]),
                          keep=["file_name", "line_no"])
 
 

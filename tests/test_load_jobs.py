@@ -60,6 +60,34 @@ def test_mapped_rows_keep_types(spark):
     assert mapped_rows(ready, {"Id": "Id"}).drop("change").schema == TYPED_SCHEMA
 
 
+def test_added_columns(spark, empty_warehouse):
+    """Made-up votes with new keys: rows so far stay, nulls are fine, wrong values fail their line."""
+    wh, loader = empty_warehouse, FeedLoader(empty_warehouse)
+    loader.load(feed(spark, {"a": [(1, 10), (2, 20), (3, 30)]}))
+    wh.add_columns({"Source": "string", "Weight": "double"})
+    further = {1: '"Source":"","Weight":"0.5"', 2: '"source":"api","Weight":"heavy"', 3: '"Source":" x ","Weight":2',
+               4: '"Source":null'}
+    lines = [("b", i, f'{{"Id":{i},"CreationDate":"2024-01-02",{keys}}}') for i, keys in further.items()]
+    landed = spark.createDataFrame(lines, "file_name string, line_no bigint, line string").withColumn(
+        "landed_at", F.lit("2024-01-03").cast("timestamp_ntz"))
+    loader.load(landed)
+    want = [(1, None, "", 0.5), (2, 20, None, None), (3, None, " x ", 2.0), (4, None, None, None)]
+    for _ in range(2):
+        assert sorted(rows_of(wh.votes().select("Id", "PostId", "Source", "Weight"))) == want
+        assert sorted(rows_of(spark.table("load_jobs.votes").select("Id", "PostId", "Source", "Weight"))) == want
+        wh.fold_loads()
+    audit = wh.read("staging_votes").where("file_name = 'b' AND Id = 2").select("Weight", "error_description")
+    assert rows_of(audit) == [("heavy", "Invalid Weight")]
+    again = Warehouse.open(spark, wh.root, database="load_jobs")
+    again.add_columns({"Source": "string"})
+    assert again.layout == wh.layout
+    for name, kind in {"Source": "double", "userid": "string", "load_seq": "bigint", "a b": "string"}.items():
+        with pytest.raises(ValueError, match=name):
+            again.add_columns({name: kind})
+    again.retract_load("b")
+    assert sorted(rows_of(again.votes().select("Id", "PostId", "Source"))) == [(1, 10, None), (2, 20, None), (3, 30, None)]
+
+
 @pytest.mark.parametrize("share, held", [(0.1, ["b"]), (0.09, ["a", "b"]), (0.2, [])])
 def test_file_at_the_limit_loads(spark, empty_warehouse, share, held):
     lines = [(i, 1) for i in range(10, 19)]
