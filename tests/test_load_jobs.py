@@ -192,3 +192,27 @@ def test_repair_keeps_one_row_per_id(spark, sf_odd):
     repaired = jobs.history_dedup_repair(spark, sf_odd)
     assert repaired.count() == repaired.select("Id").distinct().count()
     assert fresh_path(spark, "a") != fresh_path(spark, "a")
+
+
+def test_many_files_take_few_jobs(spark, empty_warehouse):
+    """The number of Spark jobs doesn't grow with the number of landed files."""
+    def jobs_for(first, count):
+        group = f"load-{first}"
+        spark.sparkContext.setJobGroup(group, "load")
+        FeedLoader(empty_warehouse).load(feed(spark, {f"{i:03d}": [(1, i), (i, i)] for i in range(first, first + count)}))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    few, many = jobs_for(2, 2), jobs_for(4, 6)
+    assert many <= few + 5
+    assert sorted(rows_of(empty_warehouse.votes().select("Id", "PostId"))) == [(1, 9), *((i, i) for i in range(2, 10))]
+
+
+def test_broken_file_leaves_the_files_before_it(spark, empty_warehouse):
+    """An expression that fails on one row of file c: a and b are stored, and the log names c."""
+    loader = FeedLoader(empty_warehouse, column_map={"Id": "Id", "PostId": "assert_true(PostId < 9) IS NULL"})
+    with pytest.raises(Exception, match="PostId"):
+        loader.load(feed(spark, {"a": [(1, 1)], "b": [(2, 1)], "c": [(3, 9)], "d": [(4, 1)]}))
+    assert sorted(r[0] for r in rows_of(empty_warehouse.votes())) == [1, 2]
+    log = rows_of(empty_warehouse.read("load_log").select("file_name", "status"))
+    assert sorted(log) == [("a", "SUCCEEDED"), ("b", "SUCCEEDED"), ("c", "FAILED")]

@@ -173,3 +173,32 @@ def test_lookup_skips_files_without_the_ids(spark, tmp_path):
     assert wh.lookup([]).collect() == []
     many = wh.lookup(spark.range(399_000, 401_000).withColumnRenamed("id", "Id"))
     assert many.where("found").count() == 501 and many.count() == 2000
+
+
+def test_files_written_together_count_in_turn(spark, tmp_path, monkeypatch):
+    """Many files take one write, and a stop between two of them leaves the first ones stored."""
+    wh = Warehouse.open(spark, str(tmp_path), database="in_turn", range_width=10)
+    wh.create_votes(votes(spark, [1, 2, 3], post=0))
+    day = dt.datetime(2024, 6, 1)
+    rows = [votes(spark, ids, post=n).withColumn("file_name", F.lit(name))
+            for n, (name, ids) in enumerate({"a": [1, 2], "b": [2, 4], "d": [1, 4]}.items(), 1)]
+    ready, names = rows[0].unionByName(rows[1]).unionByName(rows[2]), ["a", "b", "none", "d"]
+
+    def stop(self, **changes):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            wh.append_loads(ready, [(name, day) for name in names])
+    (tmp_path / "_layout" / f"{wh.layout.number}.load=4").unlink()
+    (tmp_path / "_layout" / f"{wh.layout.number}.load=3").unlink()
+    again = Warehouse.open(spark, str(tmp_path), database="in_turn")
+    want = [(1, 1), (2, 2), (3, 0), (4, 2)]
+    assert posts(again.votes()) == posts(spark.table("in_turn.votes")) == want
+    assert [load.source for load in again.layout.loads] == ["a", "b"]
+    again.append_loads(ready, [("none", day), ("d", day)])
+    want = [(1, 3), (2, 2), (3, 0), (4, 3)]
+    assert posts(again.votes()) == posts(spark.table("in_turn.votes")) == want
+    again.fold_loads()
+    assert posts(Warehouse.open(spark, str(tmp_path), database="in_turn").votes()) == want
