@@ -4,6 +4,8 @@ import pytest
 
 import brute_force as bf
 from tallyforge.functions.values import parse_amount, parse_bigint, parse_timestamp
+from tallyforge.operators import audit
+from tallyforge.schema import COLUMN_NAMES
 
 TEXTS = [
     None, "", " ", "7", "007", "+7", "-7", " 7 ", "\t7\r", "7a", "x7", "7.0", "1e3", "１２",
@@ -25,3 +27,22 @@ def test_parsers_agree_with_plain_python(spark, parser, reference):
     got = [r[0] for r in df.select(parser(df["raw"])).collect()]
     want = [reference(t) for t in TEXTS]
     assert got == want
+
+
+def test_each_text_is_parsed_once_for_its_value_and_its_flag(spark):
+    lines = spark.createDataFrame([["7", "1", "2", "2022-01-02", None, "x"]],
+                                  ", ".join(f"{c} string" for c in COLUMN_NAMES))
+    typed = audit.add_typed_values(lines)
+    assert typed.select("id_ok", "date_ok", "user_ok", "bounty_ok").first()[:] == (True, True, True, False)
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("as timestamp_ntz)") <= 1
+
+
+def test_no_group_is_taken_as_larger_than_its_file(spark, monkeypatch):
+    bounds = []
+    ranked = audit.row_number_in_groups
+    monkeypatch.setattr(audit, "row_number_in_groups",
+                        lambda *args, **more: bounds.append(more["total_rows"]) or ranked(*args, **more))
+    lines = spark.createDataFrame([(f, n, None, None, None, None, None, None) for f, n in ("a1", "a2", "a3", "b1")],
+                                  "file_name string, line_no string, " + ", ".join(f"{c} string" for c in COLUMN_NAMES))
+    assert audit.audit_batch(lines, ["file_name"], ["line_no"]).count() == 4
+    assert bounds == [3]
