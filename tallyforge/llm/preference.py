@@ -6,19 +6,23 @@ difference, so the weights come from a logistic regression on the feature
 differences of pairs (good, bad). A quantile of the labelled documents' scores
 then becomes the limit between good and bad.
 
-The pairs are drawn from at most ``sample_rows`` labelled documents. Only their
-features, some twenty numbers each, reach the driver; scoring covers every text.
+Every labelled document is in at least one pair, and the limit is set by the scores of
+all of them. Only sums over documents and pairs reach the driver.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Few documents are paired several times each, to have about so many pairs.
+LEAST_PAIRS = 20_000
+LIMIT_STEPS = 10_000
 LIMIT = 0.3  # documents that score at least this are taken as good
 BYTE_CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789",
                 b" ", b"\n", b".", b",", b"!?", b"|", b"#*$%&<>", b"\"'()-:;/@_=+[]{}~^`\\")
@@ -61,34 +65,85 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(shifted, -500, 500)))
 
 
-def fit_pairs(features: np.ndarray, good: np.ndarray, pairs: int = 20_000,
-              penalty: float = 1e-3, seed: int = 7) -> QualityModel:
-    """Fit the weights on random pairs of one good and one bad document.
-
-    Without both kinds there is nothing to prefer: every text then scores ``LIMIT``.
-    """
-    n = features.shape[1] if features.ndim == 2 else FEATURES
-    if not good.any() or good.all():
-        return QualityModel(np.zeros(n), np.ones(n), np.zeros(n), 0.0)
-    mean, spread = features.mean(0), features.std(0) + 1e-3
-    scaled = (features - mean) / spread
-    random = np.random.default_rng(seed)
-    better, worse = (scaled[random.choice(np.flatnonzero(kind), pairs)] for kind in (good, ~good))
-    difference, weights = better - worse, np.zeros(n)
-    for _ in range(25):  # Newton steps on the logistic loss
-        wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
-        slope = difference.T @ wrong / pairs - penalty * weights
-        curve = (difference * (wrong * (1 - wrong))[:, None]).T @ difference / pairs
-        step = np.linalg.solve(curve + penalty * np.eye(n), slope)
+def _numbered(labelled: DataFrame) -> DataFrame:
+    """Number the documents of each kind from 0, in an order that has nothing to do with their texts."""
+    order = F.xxhash64("doc_id")
+    rows = labelled.withColumn("slice", F.pmod(order, F.lit(1024)))
+    sizes = rows.groupBy("good", "slice").count()  # at most 2,048 rows
+    earlier = Window.partitionBy("good").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("good", "slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("good", "slice").orderBy(order, "doc_id"))
+    return (rows.withColumn("place", place).join(F.broadcast(before), ["good", "slice"])
+            .select("good", "features", (F.col("before") + F.col("place") - 1).alias("number")))
+
+
+def _pairs(labelled: DataFrame, n_good: int, n_bad: int) -> DataFrame:
+    """The features of a good and a bad document in each row; every document is in one at least."""
+    numbered = _numbered(labelled)
+    many, few = max(n_good, n_bad), min(n_good, n_bad)
+    times = min(few, -(-LEAST_PAIRS // many))
+    more, fewer = numbered.where(F.col("good") == (n_good >= n_bad)), numbered.where(F.col("good") != (n_good >= n_bad))
+    more = (more.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(times - 1))))
+            .select(F.col("features").alias("more"), ((F.col("number") + F.col("shift")) % few).alias("number")))
+    pairs = more.join(fewer.select("number", F.col("features").alias("fewer")), "number")
+    names = ("more", "fewer") if n_good >= n_bad else ("fewer", "more")
+    return pairs.select(*[F.col(name).alias(kind) for name, kind in zip(names, ("better", "worse"))])
+
+
+def _matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    return batch[column].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), FEATURES)
+
+
+def _total(rows: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum of ``compute`` over all batches of ``rows``; one array of each task reaches the driver."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if len(batch):
+                part = compute(batch)
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], names=["total"])
+    return np.sum([r[0] for r in rows.mapInArrow(add_up, "total array<double>").collect()], axis=0)
+
+
+def _fit_weights(pairs: DataFrame, spread: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+    """Newton steps on the logistic loss of all pairs."""
+    n, weights = FEATURES, np.zeros(FEATURES)
+    for _ in range(25):
+        def slopes(batch: pa.RecordBatch, weights: np.ndarray = weights) -> np.ndarray:
+            difference = (_matrix(batch, "better") - _matrix(batch, "worse")) / spread
+            wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
+            curve = (difference * (wrong * (1 - wrong))[:, None]).T @ difference
+            return np.concatenate([[len(batch)], difference.T @ wrong, curve.ravel()])
+        count, *sums = _total(pairs, slopes)
+        slope, curve = np.array(sums[:n]) / count, np.array(sums[n:]).reshape(n, n) / count
+        step = np.linalg.solve(curve + penalty * np.eye(n), slope - penalty * weights)
         weights = weights + step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-4:
             break
-    raw = scaled @ weights
-    # The quantile that parts the labelled scores best, each kind counting alike.
-    limits = np.quantile(raw, np.linspace(0, 1, 1001))
-    right = [(raw[good] >= x).mean() + (raw[~good] < x).mean() for x in limits]
-    best = np.flatnonzero(np.isclose(right, max(right)))
-    return QualityModel(mean, spread, weights, float(limits[best].mean()))
+    return weights
+
+
+def _best_limit(labelled: DataFrame, model: QualityModel) -> float:
+    """The score that parts the labelled documents best, each kind counting alike."""
+    def raw(batch: pa.RecordBatch) -> np.ndarray:
+        return model.raw(_matrix(batch, "features"))
+
+    # Nearly all scores lie within ten spreads of their mean; the outer steps take the rest.
+    count, total, squares = _total(labelled, lambda b: np.array([len(b), raw(b).sum(), (raw(b) ** 2).sum()]))
+    centre = total / count
+    reach = 10 * np.sqrt(max(squares / count - centre ** 2, 0)) + 1e-9
+    limits = np.linspace(centre - reach, centre + reach, LIMIT_STEPS)
+
+    def below(batch: pa.RecordBatch) -> np.ndarray:
+        good = batch["good"].to_numpy(zero_copy_only=False).astype(bool)
+        steps = np.searchsorted(limits, raw(batch), side="right")
+        return np.concatenate([np.bincount(steps[kind], minlength=LIMIT_STEPS + 1) for kind in (good, ~good)])
+
+    good, bad = _total(labelled, below).reshape(2, -1)
+    right = 1 - np.cumsum(good)[:-1] / good.sum() + np.cumsum(bad)[:-1] / bad.sum()
+    return float(limits[np.isclose(right, right.max())].mean())
 
 
 def _features(text: Column) -> Column:
@@ -98,22 +153,27 @@ def _features(text: Column) -> Column:
     return compute(text.cast("binary"))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000) -> QualityModel:
-    """Learn from ``labels`` (doc_id, quality 0 or 1) of ``docs`` (doc_id, text).
+def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all ``labels`` (doc_id, quality 0 or 1) of ``docs`` (doc_id, text).
 
-    Takes up to half of ``sample_rows`` labels of each kind, by a hash of doc_id.
-    Labels that are null or have no document are left out. Without good and bad ones every
-    text scores ``LIMIT``.
+    Labels that are null or have no document are left out. Without good and bad ones
+    there is nothing to prefer: every text then scores ``LIMIT``.
     """
-    order = F.xxhash64("doc_id")
-    kinds = [labels.where((F.col("quality") == kind) & F.col("doc_id").isNotNull())
-             .select("doc_id", "quality").orderBy(order, "doc_id").limit(sample_rows // 2)
-             for kind in (0, 1)]
-    sample = F.broadcast(kinds[0].unionByName(kinds[1]))  # at most sample_rows rows
-    rows = (docs.select("doc_id", "text").join(sample, "doc_id")
-            .select("quality", _features(F.col("text")).alias("features")).toPandas())
-    features = np.array(rows["features"].tolist()).reshape(len(rows), FEATURES)
-    return fit_pairs(features, rows["quality"].to_numpy() == 1)
+    kinds = labels.where(F.col("quality").isin(0, 1)).select("doc_id", (F.col("quality") == 1).alias("good"))
+    labelled = docs.select("doc_id", _features(F.col("text")).alias("features")).join(kinds, "doc_id").persist()
+    counts = dict(labelled.groupBy("good").count().collect())
+    if len(counts) < 2:
+        labelled.unpersist()
+        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 0.0)
+    n = sum(counts.values())
+    mean = _total(labelled, lambda b: _matrix(b, "features").sum(0)) / n
+    spread = np.sqrt(_total(labelled, lambda b: ((_matrix(b, "features") - mean) ** 2).sum(0)) / n) + 1e-3
+    pairs = _pairs(labelled, counts[True], counts[False]).persist()
+    model = QualityModel(mean, spread, _fit_weights(pairs, spread), 0.0)
+    model = replace(model, limit=_best_limit(labelled, model))
+    pairs.unpersist()
+    labelled.unpersist()
+    return model
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyforge.llm import preference
 from tallyforge.llm.page_text import extract_pages, main_text
 from tallyforge.llm.preference import fit_quality_model, quality_score
 from tallyforge.llm.secret_scan import find_secrets, redact, scan_secrets
@@ -141,3 +142,14 @@ def test_quality_model_on_held_out_texts(spark):
         if sample is labels:
             right = [(got[i] >= 0.3) == bool(q) for i, _, q in rows if i >= 200]
             assert np.mean(right) > 0.97
+
+
+def test_every_labelled_document_is_in_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(preference, "LEAST_PAIRS", 1)
+    for n_good, n_bad in ((60, 7), (7, 60)):
+        rows = [(i, i < n_good, [float(i)]) for i in range(n_good + n_bad)]
+        labelled = spark.createDataFrame(rows, "doc_id long, good boolean, features array<double>")
+        pairs = [(int(better[0]), int(worse[0])) for better, worse in preference._pairs(labelled, n_good, n_bad).collect()]
+        assert len(pairs) == 60
+        assert {b for b, _ in pairs} == set(range(n_good))
+        assert {w for _, w in pairs} == set(range(n_good, n_good + n_bad))
