@@ -1,5 +1,6 @@
 """Column maps, held-back files, archives on disk and counts by load."""
 
+import datetime as dt
 import gzip
 import io
 import tarfile
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_bag, duck_rows, rows_of
 from tallyforge.operators import result_sql
 from tallyforge.operators.audit import mapped_rows
-from tallyforge.plans import jobs, load_jobs
+from tallyforge.plans import ingest, jobs, load_jobs
 from tallyforge.plans.ingest import FeedLoader, ingest_jsonl_path
 from tallyforge.plans.warehouse import Warehouse
 from tallyforge.schema import TYPED_SCHEMA
@@ -216,3 +217,18 @@ def test_broken_file_leaves_the_files_before_it(spark, empty_warehouse):
     assert sorted(r[0] for r in rows_of(empty_warehouse.votes())) == [1, 2]
     log = rows_of(empty_warehouse.read("load_log").select("file_name", "status"))
     assert sorted(log) == [("a", "SUCCEEDED"), ("b", "SUCCEEDED"), ("c", "FAILED")]
+
+
+def test_load_knows_the_length_of_its_longest_file(spark, empty_warehouse, monkeypatch):
+    """The lines are counted with the list of files, so no further pass counts them."""
+    bounds = []
+    audited = ingest.audit_batch
+    monkeypatch.setattr(ingest, "audit_batch",
+                        lambda *args, **more: bounds.append(more["total_rows"]) or audited(*args, **more))
+    # Made-up landed files with three votes in all.
+    lines = spark.createDataFrame(
+        [(f, n, dt.datetime(2026, 1, 1), f'{{"Id":"{i}","CreationDate":"2026-01-01"}}')
+         for f, n, i in [("b", 1, -1), ("a", 1, 2), ("a", 2, 3)]],
+        "file_name string, line_no bigint, landed_at timestamp_ntz, line string")
+    assert [(f.file_name, f.lines) for f in FeedLoader(empty_warehouse).load(lines)] == [("a", 2), ("b", 1)]
+    assert bounds == [2] and sorted(r["Id"] for r in empty_warehouse.votes().collect()) == [-1, 2, 3]
