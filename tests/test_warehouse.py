@@ -114,3 +114,20 @@ def test_clustered_layout_sorts_each_range_by_date_then_id(spark, sf_odd):
         assert keys == sorted(keys)
         checked += 1
     assert checked > 1
+
+
+def test_files_change_weekly_counts(spark):
+    """A row counts for its week until a later load replaces or deletes the rows of its Id."""
+    from tallyforge.operators.outliers import weekly_changes
+    # Made-up votes in the weeks 10 (March 2), 11 (March 9) and 12 (March 16) of 2026.
+    versions = spark.sql("""
+        SELECT Id, CAST(day AS TIMESTAMP_NTZ) AS CreationDate, change, CAST(load_seq AS BIGINT) AS load_seq FROM VALUES
+          (1L, '2026-03-02', 'insert', 0), (1L, '2026-03-02', 'insert', 0), (2L, '2026-03-02', 'insert', 0),
+          (2L, '2026-03-09', 'replace', 4), (3L, '2026-03-02', 'insert', 0), (3L, NULL, 'delete', 5)
+          AS t(Id, day, change, load_seq)""")
+    ready = spark.sql("""
+        SELECT Id, CAST(day AS TIMESTAMP_NTZ) AS CreationDate, CAST(place AS BIGINT) AS place FROM VALUES
+          (1L, '2026-03-09', 1), (1L, '2026-03-16', 2), (2L, '2026-03-16', 2), (3L, '2026-03-16', 1)
+          AS t(Id, day, place)""")
+    changes = {tuple(r) for r in weekly_changes(versions, ready).where("VoteCount <> 0").collect()}
+    assert changes == {(1, 2026, 10, -2), (1, 2026, 11, 1), (1, 2026, 12, 1), (2, 2026, 11, -2), (2, 2026, 12, 2)}
